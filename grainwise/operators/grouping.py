@@ -93,7 +93,11 @@ def rollup_ratio(
         meta = summary.schema[c].metadata
         if meta.get("additive") is False:
             raise ValueError(f"column {c!r} does not add up and cannot be rolled up")
-    sums = [F.sum(c).alias(c) for c in sorted(parts, key=list(summary.columns).index)]
+    # A rolled-up part keeps the part's type: it is the same total the rows give.
+    sums = [
+        F.sum(c).cast(summary.schema[c].dataType).alias(c)
+        for c in sorted(parts, key=list(summary.columns).index)
+    ]
     grouped = summary.groupBy(*dims).agg(*sums) if dims else summary.agg(*sums)
     return grouped.select(
         *dims,

@@ -113,16 +113,17 @@ def variance_metrics(
     budget_value: str,
     actual_name: str = "actual",
     budget_name: str = "budget",
+    money_type: str = "decimal(28,2)",
 ) -> DataFrame:
     """Actual, budget, difference and percentage per key.
 
     Both sides are aggregated to the key first, so the join matches one row
     to one row; a full outer join with NULL-safe keys keeps cells found on
-    either side.
+    either side. Amounts are reported as ``money_type``.
     """
-    a = actual.groupBy(*keys).agg(F.sum(actual_value).alias(actual_name))
+    a = actual.groupBy(*keys).agg(F.sum(actual_value).cast(money_type).alias(actual_name))
     b = budget.groupBy(*[F.col(k).alias(f"__b_{k}") for k in keys]).agg(
-        F.sum(budget_value).alias(budget_name)
+        F.sum(budget_value).cast(money_type).alias(budget_name)
     )
     cond = [F.col(k).eqNullSafe(F.col(f"__b_{k}")) for k in keys]
     joined = a.join(b, cond, "full")
@@ -131,7 +132,7 @@ def variance_metrics(
         *[F.coalesce(F.col(k), F.col(f"__b_{k}")).alias(k) for k in keys],
         F.col(actual_name),
         F.col(budget_name),
-        variance.alias("variance"),
+        variance.cast(money_type).alias("variance"),
         (variance.cast("double") / F.nullif(F.col(budget_name).cast("double"), F.lit(0.0))).alias(
             "variance_pct"
         ),
@@ -185,12 +186,13 @@ def trend_metrics(
     )
     w = Window.partitionBy(dim).orderBy("month")
     prior = F.lag(value_name, 1).over(w)
+    value_type = monthly.schema[value_name].dataType
     return full.select(
         dim,
         "month",
         value_name,
         prior.alias("prior_month_revenue"),
-        (F.col(value_name) - prior).alias("change"),
+        (F.col(value_name) - prior).cast(value_type).alias("change"),
         F.avg(F.col(value_name).cast("double")).over(w.rowsBetween(-2, 0)).alias("three_month_avg"),
     )
 
