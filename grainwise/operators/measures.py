@@ -88,8 +88,13 @@ def measure_count(name: str, **meta) -> Measure:
 
 
 def measure_avg(name: str, col: str, dtype: str | None = "double", **meta) -> Measure:
-    """Mean of non-NULL values."""
-    return Measure(name, agg="avg", input=col, dtype=dtype, additive=False, **meta)
+    """Mean of non-NULL values.
+
+    With ``dtype='double'`` the values are averaged as DOUBLE, so a decimal
+    mean is not first rounded to the decimal result's scale.
+    """
+    value = f"CAST(({col}) AS DOUBLE)" if dtype == "double" else col
+    return Measure(name, agg="avg", input=value, dtype=dtype, additive=False, **meta)
 
 
 def measure_distinct(name: str, col: str, additive: bool | str = False, **meta) -> Measure:
