@@ -307,7 +307,10 @@ class MetricModel:
             raise ValueError(f"unknown grouping {grouping!r}")
         if level_column and group_cols:
             aggs.append(F.grouping_id().cast("int").alias(level_column))
-        if not aggs:
+        distinct = [m for m in base if m.distinct]
+        if grouping is None and len(distinct) >= 2 and all(m.agg == "count" for m in distinct):
+            result = _staged_aggregate(rows, groups, group_cols, base, inputs, filters, aggs)
+        elif not aggs:
             result = rows.select(*group_cols).distinct()
         elif not group_cols:
             result = rows.agg(*aggs)
@@ -404,6 +407,82 @@ class MetricModel:
             raise ValueError(f"lookups with repeated keys: {[r.join_name for r in bad]}")
 
 
+def _staged_aggregate(
+    rows: DataFrame,
+    groups: list[tuple[str, str | None]],
+    group_cols: list[Column],
+    base: list[Measure],
+    inputs: dict[str, str],
+    filters: dict[str, str],
+    plain_aggs: list[Column],
+) -> DataFrame:
+    """Aggregate several exact distinct counts without one row copy per count.
+
+    Spark evaluates k distinct aggregates by copying every row k times before
+    the shuffle. Here distinct counts over the same column share one copy:
+    each row is copied once per distinct column (a "branch"), stage one groups
+    by (grain, branch, key) and records, per key, whether any of its rows
+    matched each measure's filter, and stage two counts keys per grain.
+    Additive measures ride along in the first branch as partial aggregates,
+    so they cost nothing extra. Results and types equal the one-stage plan.
+    """
+    names = [n for n, _ in groups]
+    result_types = {
+        f.name: f.dataType
+        for f in (rows.groupBy(*group_cols) if group_cols else rows.groupBy()).agg(*plain_aggs).schema
+    }
+    distinct = [m for m in base if m.distinct]
+    plain = [m for m in base if not m.distinct]
+    key_order: list[str] = []
+    for m in distinct:
+        if inputs[m.input] not in key_order:
+            key_order.append(inputs[m.input])
+    key_order.sort(key=lambda k: -sum(1 for m in distinct if inputs[m.input] == k))
+    branch_of = {k: i for i, k in enumerate(key_order)}
+
+    private = sorted({*inputs.values(), *filters.values()})
+    pre = rows.select(*group_cols, *private)
+    if len(key_order) > 1:
+        pre = pre.withColumn("__b", F.explode(F.array(*[F.lit(i) for i in range(len(key_order))])))
+    else:
+        pre = pre.withColumn("__b", F.lit(0))
+    keys = [F.when(F.col("__b") == i, F.col(k)).alias(f"__k{i}") for i, k in enumerate(key_order)]
+
+    def first_branch(cond: str | None) -> str:
+        return "__b = 0" + (f" AND `{cond}`" if cond else "")
+
+    stage1: list[Column] = []
+    stage2: list[Column] = []
+    for j, m in enumerate(plain):
+        arg = "1" if m.input == "1" else f"`{inputs[m.input]}`"
+        where = first_branch(filters.get(m.where) if m.where else None)
+        rtype = result_types[m.name]
+        if m.agg == "avg":
+            stage1.append(F.expr(f"sum({arg}) FILTER (WHERE {where})").alias(f"__p{j}s"))
+            stage1.append(F.expr(f"count({arg}) FILTER (WHERE {where})").alias(f"__p{j}c"))
+            total = F.sum(f"__p{j}s") / F.nullif(F.sum(f"__p{j}c"), F.lit(0))
+            stage2.append(total.cast(rtype).alias(m.name))
+            continue
+        stage1.append(F.expr(f"{m.agg}({arg}) FILTER (WHERE {where})").alias(f"__p{j}"))
+        if m.agg == "sum":
+            stage2.append(F.sum(f"__p{j}").cast(rtype).alias(m.name))
+        elif m.agg == "count":
+            stage2.append(F.coalesce(F.sum(f"__p{j}"), F.lit(0)).cast(rtype).alias(m.name))
+        else:
+            stage2.append(getattr(F, m.agg)(f"__p{j}").cast(rtype).alias(m.name))
+    for j, m in enumerate(distinct):
+        k = f"__k{branch_of[inputs[m.input]]}"
+        if m.where:
+            stage1.append(F.max(F.col(filters[m.where])).alias(f"__f{j}"))
+            stage2.append(F.count_if(F.col(k).isNotNull() & F.col(f"__f{j}")).alias(m.name))
+        else:
+            stage2.append(F.count(F.col(k)).alias(m.name))
+    per_key = pre.groupBy(*names, "__b", *keys).agg(*stage1) if stage1 else (
+        pre.select(*names, "__b", *keys).distinct()
+    )
+    return per_key.groupBy(*names).agg(*stage2) if names else per_key.agg(*stage2)
+
+
 def _sort_col(spec: str | tuple[str, str]) -> Column:
     if isinstance(spec, tuple):
         name, direction = spec
