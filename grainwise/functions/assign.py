@@ -89,6 +89,27 @@ def keyed_date(key: str | Column, origin: str, multiplier: int, modulus: int) ->
     return F.date_add(F.to_date(F.lit(origin)), key_mod(key, multiplier, modulus).cast("int"))
 
 
+def piecewise_date(
+    key: str | Column, origin: str, segments: Sequence[tuple[int | None, float, float, int]]
+) -> Column:
+    """Stand-in date on a piecewise-linear schedule of the key.
+
+    Each segment is (last key or None for the rest, offset days, days per key,
+    first key); the date is origin + offset + rate * (key - first key), the
+    day count truncated toward zero. The first segment whose last key is not
+    exceeded wins.
+    """
+    k = _col(key)
+    out = None
+    for last, offset, rate, first in segments:
+        days = (F.lit(offset) + F.lit(rate) * (k - F.lit(first))).cast("int")
+        value = F.date_add(F.to_date(F.lit(origin)), days)
+        if last is None:
+            return value if out is None else out.otherwise(value)
+        out = F.when(k <= last, value) if out is None else out.when(k <= last, value)
+    return out
+
+
 def billing_base(key: str | Column) -> Column:
     """Base amount: round(50 + 0.5 * (31k mod 5000) + 10 * (7k mod 100), 2)."""
     amount = (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from grainwise.operators.measures import ratio_sql
 from grainwise.operators.model import MetricModel
+from grainwise.sources.tables import write_table
 
 
 def metric_total(model: MetricModel, measures: Sequence[str]) -> DataFrame:
@@ -65,6 +66,22 @@ def metric_subtotals(
     )
 
 
+def materialize_summary(
+    model: MetricModel,
+    dims: Sequence,
+    measures: Sequence,
+    path: str,
+    partition_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store a model query as a table, replacing it whole, and return it read back.
+
+    Column metadata (display names, formats, additivity) is kept in the
+    Parquet schema, so a later roll-up can still refuse parts that do not
+    add up.
+    """
+    return write_table(model.query(dims, measures), path, partition_by)
+
+
 def reaggregate(dataset: DataFrame, dims: Sequence[str], aggs: dict[str, str]) -> DataFrame:
     """Second-level aggregates taken literally over a dataset's columns.
 

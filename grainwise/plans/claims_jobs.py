@@ -16,16 +16,16 @@ from grainwise.functions.assign import key_mod, key_rate, stay_days, weighted_as
 from grainwise.functions.dates import age_band, age_years, fiscal_quarter, fiscal_year
 from grainwise.functions.dates import month_name, quarter_label
 from grainwise.operators.audit import LookupRef, assert_keys_pass, key_uniqueness, orphan_audit
-from grainwise.operators.grouping import measure_aware_agg, rollup_ratio
+from grainwise.operators.grouping import materialize_summary, measure_aware_agg, rollup_ratio
 from grainwise.operators.masking import PATIENT_MASKS
 from grainwise.operators.ordering import with_position
 from grainwise.operators.periods import date_role_metrics, metric_table, mtd_metrics
 from grainwise.operators.periods import projection_metrics, reporting_period
 from grainwise.operators.reports import formatted_metrics
 from grainwise.plans.claims import CLAIMS_MEASURE_NAMES, claim_detail, claims_model
-from grainwise.plans.claims import claims_summary, load_claims
+from grainwise.plans.claims import SUMMARY_DIMENSIONS, SUMMARY_MEASURES, claims_summary, load_claims
 from grainwise.session import work_path
-from grainwise.sources.tables import publish_view, row_count_audit, table_scan, write_table
+from grainwise.sources.tables import publish_view, row_count_audit, table_scan
 
 # The exempt group: its members read protected patient columns unmasked.
 EXEMPT = ("admins",)
@@ -95,7 +95,9 @@ def claims_summary_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def claims_summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the claims summary, replacing it whole, and return it read back."""
     m = claims_model(load_claims(spark, base_dir), groups=EXEMPT)
-    return write_table(claims_summary(m), work_path(spark, "claims_summary"))
+    return materialize_summary(
+        m, SUMMARY_DIMENSIONS, SUMMARY_MEASURES, work_path(spark, "claims_summary")
+    )
 
 
 def masked_claim_detail(spark: SparkSession, base_dir: str) -> DataFrame:

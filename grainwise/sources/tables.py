@@ -87,6 +87,31 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
+def save_table(
+    df: DataFrame,
+    name: str,
+    partition_by: Sequence[str] | None = None,
+    comment: str | None = None,
+) -> DataFrame:
+    """Replace the catalog table ``[database.]name`` with ``df`` as zstd Parquet.
+
+    The database is created first when missing. The table lives under the
+    session's warehouse folder; the overwrite replaces it whole.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        database = name.rsplit(".", 1)[0]
+        ddl = f"CREATE DATABASE IF NOT EXISTS {database}"
+        if comment:
+            ddl += " COMMENT '" + comment.replace("'", "''") + "'"
+        spark.sql(ddl)
+    writer = df.write.mode("overwrite").format("parquet").option("compression", "zstd")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return spark.table(name)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` under ``name`` and return the view; views may stack on views."""
     df.createOrReplaceTempView(name)
