@@ -42,6 +42,21 @@ def parse_iso_timestamp(c: str | Column, trim: bool = False) -> Column:
     )
 
 
+def parse_text_date(c: str | Column) -> Column:
+    """DATE from 'YYYY-MM-DD', 'YYYY-MM-DDTHH:MM:SS[Z]', 'MM/DD/YYYY' or
+    'YYYY/MM/DD' text (spaces trimmed); anything else, impossible dates
+    included, gives NULL."""
+    t = F.trim(_col(c))
+    us = F.regexp_replace(t, r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2")
+    slashed = F.regexp_replace(t, r"^(\d{4})/(\d{2})/(\d{2})$", "$1-$2-$3")
+    return (
+        F.when(t.rlike(ISO_DATE), t.try_cast("date"))
+        .when(t.rlike(ISO_DATETIME), F.substring(t, 1, 10).try_cast("date"))
+        .when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), us.try_cast("date"))
+        .when(t.rlike(r"^\d{4}/\d{2}/\d{2}$"), slashed.try_cast("date"))
+    )
+
+
 def parse_ticket_timestamp(c: str | Column) -> Column:
     """Like ``parse_iso_timestamp`` on trimmed text, also reading 'MM/DD/YYYY HH:MM'."""
     t = F.trim(_col(c))

@@ -300,6 +300,22 @@ def claims_summary(model: MetricModel) -> DataFrame:
     return model.query(SUMMARY_DIMENSIONS, SUMMARY_MEASURES)
 
 
+def latest_claim_versions(claims: DataFrame) -> DataFrame:
+    """One row per claim: its latest received version.
+
+    Resubmissions are exact copies and corrections arrive later with a new
+    status and amount, so the row with the greatest ``received_at`` is the
+    claim as it stands; ties are broken by the rest of the row, so the choice
+    is deterministic. A ``max`` over a struct combines map-side, so a claim
+    with very many rows never gathers them in one task.
+    """
+    others = [c for c in claims.columns if c not in ("claim_id", "received_at")]
+    latest = claims.groupBy("claim_id").agg(F.max(F.struct("received_at", *others)).alias("__v"))
+    return latest.select(
+        *[F.col("claim_id") if c == "claim_id" else F.col(f"__v.{c}").alias(c) for c in claims.columns]
+    )
+
+
 DETAIL_COLUMNS = [
     "claim_id",
     "claim_date",

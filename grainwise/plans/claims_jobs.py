@@ -23,6 +23,7 @@ from grainwise.operators.periods import date_role_metrics, metric_table, mtd_met
 from grainwise.operators.periods import projection_metrics, reporting_period
 from grainwise.operators.reports import formatted_metrics
 from grainwise.plans.claims import CLAIMS_MEASURE_NAMES, claim_detail, claims_model
+from grainwise.plans.claims import latest_claim_versions
 from grainwise.plans.claims import SUMMARY_DIMENSIONS, SUMMARY_MEASURES, claims_summary, load_claims
 from grainwise.session import work_path
 from grainwise.sources.tables import publish_view, row_count_audit, table_scan
@@ -37,6 +38,41 @@ def claims_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.query(["claim_month"], CLAIMS_MEASURE_NAMES)
 
 
+def claims_latest_version_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All twenty claims measures by month, counting each claim's latest version only.
+
+    Corrected claims replace the rows they correct, and exact resubmissions
+    collapse to one row, so sums are not inflated by repeats.
+    """
+    t = load_claims(spark, base_dir)
+    t.claims = latest_claim_versions(t.claims)
+    return claims_model(t).query(["claim_month"], CLAIMS_MEASURE_NAMES)
+
+
+# Claims received more than this many days after their claim date count as late.
+LATE_AFTER_DAYS = 90
+
+
+def claims_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per claim month: rows, late rows and billed amount arriving late, and the longest lag.
+
+    The lag is whole days from the claim date to the UTC day of receipt,
+    computed from epoch values so it does not depend on the session time zone.
+    """
+    claims = table_scan(spark, base_dir, "claims", ["claim_date", "received_at", "billed_amount"])
+    lag = F.floor(
+        (F.unix_seconds("received_at") - F.unix_date("claim_date").cast("long") * 86400) / 86400
+    ).cast("int")
+    late = lag > LATE_AFTER_DAYS
+    return claims.groupBy(F.trunc("claim_date", "MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("claim_rows"),
+        F.count_if(late).alias("late_rows"),
+        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+        F.sum(F.when(late, F.col("billed_amount"))).alias("late_billed"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
 def claims_grand_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """One grand-total row with all twenty claims measures, even over no claims."""
     m = claims_model(load_claims(spark, base_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainwise.functions.assign import divisibility_rules
+from grainwise.functions.text import parse_text_date
 from grainwise.operators.grouping import metric_subtotals, pivot_matrix
 from grainwise.operators.measures import ratio_sql
 from grainwise.operators.periods import trend_metrics, variance_metrics
@@ -237,6 +238,56 @@ def variance_to_budget(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def rep_quota_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue against annual quota per rep and order year.
+
+    Only orders exactly 'Completed' count toward quota; attainment is
+    completed revenue over the rep's annual quota, NULL when the quota is 0.
+    """
+    t = load_retail(spark, base_dir)
+    priced = priced_orders_with_products(t.orders, t.products)
+    reps = t.reps.select("rep_id", "rep_name", "annual_quota")
+    per_year = priced.join(reps, "rep_id", "inner").groupBy(
+        "rep_id", "rep_name", F.year("order_date").alias("year"), "annual_quota"
+    ).agg(
+        F.sum(F.when(F.col("order_status") == "Completed", F.col("revenue"))).alias(
+            "revenue_completed"
+        ),
+        F.count(F.lit(1)).alias("order_count"),
+    )
+    return per_year.select(
+        "rep_id",
+        "rep_name",
+        "year",
+        "annual_quota",
+        "revenue_completed",
+        "order_count",
+        F.expr(ratio_sql("revenue_completed", "annual_quota")).alias("attainment"),
+    )
+
+
+def account_signup_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Star revenue and buyers by customer signup month and order year.
+
+    Signup dates arrive as text in several layouts; unreadable ones form a
+    NULL cohort rather than being dropped.
+    """
+    t = load_retail(spark, base_dir)
+    cohorts = t.accounts.select(
+        "customer_id", F.trunc(parse_text_date("signup_date"), "MM").alias("cohort_month")
+    )
+    # The star's rows: priced orders with a known rep and a known account.
+    priced = priced_orders_with_products(t.orders, t.products)
+    joined = priced.join(t.reps.select("rep_id"), "rep_id", "inner").join(
+        cohorts, "customer_id", "inner"
+    )
+    return joined.groupBy("cohort_month", F.year("order_date").alias("year")).agg(
+        F.sum("revenue").alias("total_revenue"),
+        F.count_distinct("customer_id").alias("buyers"),
+        F.count(F.lit(1)).alias("order_count"),
+    )
+
+
 # Order stand-in rules: (divisor, value), first divisor of the key wins.
 QUANTITY_RULES = [(7, 5), (5, 3), (3, 2)]
 DISCOUNT_RULES = [(10, "0.20"), (7, "0.15"), (4, "0.10"), (3, "0.05")]

@@ -148,6 +148,26 @@ def clean_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_tickets_frame(_tickets(spark, base_dir))
 
 
+def ticket_resolution_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from creation to resolution per cleaned priority: mean, median, 90th percentile.
+
+    Only tickets whose two timestamps both parse, with resolution not before
+    creation, are measured. Percentiles use Spark's bounded-memory sketch
+    (relative rank error 1/10000), so no priority's values are gathered in
+    one task. The recorded ``resolution_hours`` mean is shown beside them.
+    """
+    tickets = clean_tickets_frame(_tickets(spark, base_dir))
+    hours = F.expr("timestampdiff(SECOND, created_ts, resolved_ts)") / F.lit(3600.0)
+    measured = tickets.withColumn("hours", hours).filter(F.col("hours") >= 0)
+    return measured.groupBy("priority").agg(
+        F.count(F.lit(1)).alias("resolved_tickets"),
+        F.avg("hours").alias("mean_hours"),
+        F.percentile_approx("hours", 0.5, 10000).alias("median_hours"),
+        F.percentile_approx("hours", 0.9, 10000).alias("p90_hours"),
+        F.avg(F.col("resolution_hours").cast("double")).alias("recorded_mean_hours"),
+    )
+
+
 def tickets_by_clean_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticket counts per folded priority, with the number of raw spellings merged."""
     tickets = _tickets(spark, base_dir).select("priority")

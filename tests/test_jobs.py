@@ -223,3 +223,37 @@ def test_stream_keeps_month_totals_current_and_survives_restart(spark, sf_small)
         compare(read_monthly_totals(spark, state), sf_small, sql)
     finally:
         shutil.rmtree(work)
+
+
+def test_resolution_percentiles_against_exact_ranks(spark, sf_small):
+    out = {r.priority: r for r in support.ticket_resolution_hours(spark, sf_small).collect()}
+    tickets = support.clean_tickets(spark, sf_small)
+    hours = tickets.select(
+        "priority", (F.expr("timestampdiff(SECOND, created_ts, resolved_ts)") / 3600.0).alias("h")
+    ).filter("h >= 0").collect()
+    by_priority = {}
+    for r in hours:
+        by_priority.setdefault(r.priority, []).append(r.h)
+    assert set(by_priority) == set(out)
+    for priority, values in by_priority.items():
+        values.sort()
+        n = len(values)
+        row = out[priority]
+        assert row.resolved_tickets == n
+        assert row.mean_hours == pytest.approx(sum(values) / n)
+        for q, got in [(0.5, row.median_hours), (0.9, row.p90_hours)]:
+            rank = sum(1 for v in values if v <= got) / n
+            assert q - 0.01 <= rank <= q + 0.01 + 1.0 / n, (priority, q, rank)
+
+
+def test_latest_versions_keep_one_row_per_claim(spark, odd_dir):
+    from grainwise.plans.claims import latest_claim_versions
+    from grainwise.sources.tables import table_scan
+
+    claims = table_scan(spark, odd_dir, "claims")
+    latest = latest_claim_versions(claims)
+    assert latest.columns == claims.columns
+    assert latest.count() == claims.select("claim_id").distinct().count()
+    newest = claims.groupBy("claim_id").agg(F.max("received_at").alias("m"))
+    joined = latest.join(newest, "claim_id")
+    assert joined.filter(F.col("received_at") != F.col("m")).count() == 0
