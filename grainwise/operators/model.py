@@ -45,13 +45,19 @@ def referenced_names(sql: str | None) -> set[str]:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A named row-level expression that can be grouped, filtered and sorted."""
+    """A named row-level expression that can be grouped, filtered and sorted.
+
+    ``derived_from`` = (parent dimension, SQL over the parent's name) declares
+    that this dimension is a function of another, e.g. a year label of a
+    month. When a query groups by both, only the parent is a grouping key.
+    """
 
     name: str
     expr: str
     display_name: str | None = None
     synonyms: tuple[str, ...] = ()
     description: str | None = None
+    derived_from: tuple[str, str] | None = None
 
 
 @dataclass(eq=False)
@@ -109,6 +115,9 @@ class MetricModel:
                 if alias and alias not in self._dims and alias not in self._measures:
                     self._aliases.setdefault(alias, f.name)
                     self._aliases.setdefault(alias.lower(), f.name)
+        for d in self.dimensions:
+            if d.derived_from and d.derived_from[0] not in self._dims:
+                raise ValueError(f"dimension {d.name!r} derives from unknown {d.derived_from[0]!r}")
         for m in self.measures:
             for used in m.uses:
                 if used not in self._measures:
@@ -193,6 +202,29 @@ class MetricModel:
                 df = df.join(lookup, on=F.expr(j.on), how=j.how)
         return df
 
+    def _late_dimensions(self, groups: list[tuple[str, str | None]]) -> dict[str, str]:
+        """Requested dimensions that are functions of another requested one.
+
+        They add no groups, so they are computed after aggregation from
+        their parent's value instead of widening the shuffle key. Returned in
+        the order they can be computed, parents first.
+        """
+        plain = [n for n, e in groups if e is None]
+        candidates = [
+            n for n in plain
+            if self._dims[n].derived_from and self._dims[n].derived_from[0] in plain
+        ]
+        late: dict[str, str] = {}
+        progress = True
+        while progress:
+            progress = False
+            for n in candidates:
+                parent, expr = self._dims[n].derived_from
+                if n not in late and (parent not in candidates or parent in late):
+                    late[n] = expr
+                    progress = True
+        return late
+
     def _resolve_group(self, spec: GroupSpec) -> tuple[str, str | None]:
         """(output name, expression over dimensions or None for a plain dimension)."""
         if isinstance(spec, tuple):
@@ -245,9 +277,11 @@ class MetricModel:
         outs = [self._resolve_measure(m) for m in measures]
         if not outs and not groups:
             raise ValueError("a query needs at least one dimension or measure")
+        late = self._late_dimensions(groups) if grouping is None else {}
+        key_groups = [(n, e) for n, e in groups if n not in late]
 
         needed_dims: set[str] = set()
-        for name, expr in groups:
+        for name, expr in key_groups:
             if expr is None:
                 needed_dims.add(name)
             else:
@@ -293,7 +327,7 @@ class MetricModel:
         if where:
             rows = rows.filter(F.expr(where))
 
-        group_cols = [F.col(n) if e is None else F.expr(e).alias(n) for n, e in groups]
+        group_cols = [F.col(n) if e is None else F.expr(e).alias(n) for n, e in key_groups]
         aggs = [
             F.expr(
                 m.aggregate_sql(
@@ -309,7 +343,7 @@ class MetricModel:
             aggs.append(F.grouping_id().cast("int").alias(level_column))
         distinct = [m for m in base if m.distinct]
         if grouping is None and len(distinct) >= 2 and all(m.agg == "count" for m in distinct):
-            result = _staged_aggregate(rows, groups, group_cols, base, inputs, filters, aggs)
+            result = _staged_aggregate(rows, key_groups, group_cols, base, inputs, filters, aggs)
         elif not aggs:
             result = rows.select(*group_cols).distinct()
         elif not group_cols:
@@ -320,6 +354,8 @@ class MetricModel:
             result = rows.rollup(*group_cols).agg(*aggs)
         else:
             result = rows.groupBy(*group_cols).agg(*aggs)
+        for name, expr in late.items():
+            result = result.withColumn(name, F.expr(expr))
 
         for m in composed:
             result = result.withColumn(m.name, F.expr(m.expr))

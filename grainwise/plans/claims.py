@@ -43,7 +43,7 @@ class ClaimsTables:
 def load_claims(spark: SparkSession, base_dir: str) -> ClaimsTables:
     """Lazy scans of the claims source tables under ``base_dir``."""
     return ClaimsTables(
-        claims=table_scan(spark, base_dir, "claims"),
+        claims=table_scan(spark, base_dir, "claims", spread=True),
         patients=table_scan(spark, base_dir, "patients"),
         providers=table_scan(spark, base_dir, "providers"),
         procedures=table_scan(spark, base_dir, "procedures"),
@@ -54,16 +54,26 @@ def load_claims(spark: SparkSession, base_dir: str) -> ClaimsTables:
 def _dims() -> list[Dimension]:
     d = "claim_date"
     age = age_sql(d, "patient.dob")
+
+    def of_month(name: str, template: str, label: str) -> Dimension:
+        # A function of the claim's month: computed per group when the month is grouped too.
+        return Dimension(
+            name, template.format(d=d), label, derived_from=("claim_month", template.format(d="claim_month"))
+        )
+
     return [
         # time
         Dimension("claim_date", d, "Claim Date"),
-        Dimension("claim_month", f"trunc({d}, 'MM')", "Claim Month"),
-        Dimension("claim_year", f"year({d})", "Claim Year"),
-        Dimension("quarter", f"quarter({d})", "Quarter"),
-        Dimension("quarter_label", f"concat('Q', quarter({d}), ' ', year({d}))", "Quarter Label"),
-        Dimension("fiscal_year", fiscal_year_sql(d), "Fiscal Year"),
-        Dimension("fiscal_quarter", fiscal_quarter_sql(d), "Fiscal Quarter"),
-        Dimension("month_name", f"date_format({d}, 'MMMM')", "Month"),
+        Dimension(
+            "claim_month", f"trunc({d}, 'MM')", "Claim Month",
+            derived_from=("claim_date", "trunc(claim_date, 'MM')"),
+        ),
+        of_month("claim_year", "year({d})", "Claim Year"),
+        of_month("quarter", "quarter({d})", "Quarter"),
+        of_month("quarter_label", "concat('Q', quarter({d}), ' ', year({d}))", "Quarter Label"),
+        of_month("fiscal_year", fiscal_year_sql("{d}"), "Fiscal Year"),
+        of_month("fiscal_quarter", fiscal_quarter_sql("{d}"), "Fiscal Quarter"),
+        of_month("month_name", "date_format({d}, 'MMMM')", "Month"),
         Dimension("day_name", "dt.day_name", "Day of Week"),
         Dimension("is_weekend", "dt.is_weekend", "Weekend"),
         # clinical

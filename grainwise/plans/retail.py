@@ -236,11 +236,27 @@ STAR_DIMENSIONS = [
 ]
 
 
+# Calendar attributes of the order date: when the date is grouped too, they
+# are computed per group rather than added to the grouping key.
+ORDER_DATE_PARTS = {
+    "month_name": "date_format(order_date, 'MMMM')",
+    "quarter": "quarter(order_date)",
+    "year": "year(order_date)",
+    "day_of_week": "dayofweek(order_date)",
+}
+
+
 def sales_model_full(star: DataFrame) -> MetricModel:
     """Sales model over the flattened star: 15 dimensions, 8 measures."""
+    dims = [
+        Dimension(n, f"`{n}`", derived_from=("order_date", ORDER_DATE_PARTS[n]))
+        if n in ORDER_DATE_PARTS
+        else Dimension(n, f"`{n}`")
+        for n in STAR_DIMENSIONS
+    ]
     return MetricModel(
         source=star,
-        dimensions=_plain(STAR_DIMENSIONS),
+        dimensions=dims,
         measures=[
             *_sales_measures(),
             measure_sum("total_quantity", "quantity", display_name="Total Quantity", format="n0"),

@@ -26,17 +26,20 @@ def table_scan(
     base_dir: str,
     name: str,
     columns: Sequence[str] | Mapping[str, str] | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Read a source table with its declared schema, then project and rename.
 
     ``columns`` is a list of names to keep, or a mapping of source name to
     output name. The projection reaches the Parquet scan, so only the named
-    columns are read.
+    columns are read. ``spread`` applies ``spread_partitions`` (for facts).
     """
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
     df = reader.parquet(table_path(base_dir, name))
+    if spread:
+        df = spread_partitions(df)
     if columns is None:
         return df
     if isinstance(columns, Mapping):
@@ -44,6 +47,20 @@ def table_scan(
     return df.select(*columns)
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Spread a fact read in fewer partitions than the cluster has cores.
+
+    A table held in one file with one row group is scanned by one task, which
+    then does every join and partial aggregate alone. Such a table is dealt
+    round-robin over the default parallelism; a table already split at least
+    that finely (any large table) is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def conform_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Give a table its declared column order and types.
 
