@@ -23,7 +23,7 @@ def fold_priority(c: str | Column) -> Column:
 
 # Accepted text timestamp layouts.
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$"
 US_DATETIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
 
 

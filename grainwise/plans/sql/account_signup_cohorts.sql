@@ -7,7 +7,7 @@ WITH priced AS (
 ), cohorts AS (
   SELECT customer_id, CAST(date_trunc('month', CASE
       WHEN regexp_full_match(trim(signup_date), '\d{4}-\d{2}-\d{2}') THEN try_strptime(trim(signup_date), '%Y-%m-%d')
-      WHEN regexp_full_match(trim(signup_date), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?')
+      WHEN regexp_full_match(trim(signup_date), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)')
         THEN try_strptime(left(trim(signup_date), 10), '%Y-%m-%d')
       WHEN regexp_full_match(trim(signup_date), '\d{2}/\d{2}/\d{4}') THEN try_strptime(trim(signup_date), '%m/%d/%Y')
       WHEN regexp_full_match(trim(signup_date), '\d{4}/\d{2}/\d{2}') THEN try_strptime(trim(signup_date), '%Y/%m/%d')
