@@ -182,8 +182,13 @@ def pivot_matrix(
     """
     key = F.col(column) if isinstance(column, str) else column
     keyed = df.withColumn("__pivot", key)
-    return (
+    out = (
         keyed.groupBy(*rows)
         .pivot("__pivot", list(values))
         .agg(*[F.sum(src).alias(name) for name, src in sums.items()])
     )
+    if len(sums) == 1:
+        # Spark names single-aggregate pivot columns by value alone.
+        (name,) = sums
+        out = out.withColumnsRenamed({v: f"{v}_{name}" for v in values})
+    return out

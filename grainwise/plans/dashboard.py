@@ -11,6 +11,7 @@ second-level arithmetic only to reproduce legacy tiles.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,11 +100,15 @@ def _widgets(spark: SparkSession, base_dir: str, ds: dict[str, DataFrame]) -> di
     return widgets
 
 
-def executive_dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def executive_dashboard_refresh(
+    spark: SparkSession, base_dir: str, parallel_jobs: int = 4
+) -> DataFrame:
     """Store the three datasets and all eighteen widget results; report their sizes.
 
-    Returns one row per stored result: page ('dataset' for the datasets),
-    name and the row count read back from the stored table.
+    The datasets are written first, then the widgets, up to ``parallel_jobs``
+    Spark jobs at a time so small widget jobs share the cluster. Returns one
+    row per stored result: page ('dataset' for the datasets), name and the
+    row count read back from the stored table.
     """
     root = ("dashboard",)
     datasets = {
@@ -111,10 +116,19 @@ def executive_dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame
         "ds_support": support.support_dataset(spark, base_dir),
         "ds_support_detail": support.support_ticket_list(spark, base_dir),
     }
-    stored = {n: write_table(df, work_path(spark, *root, n)) for n, df in datasets.items()}
-    results = [("dataset", n, df) for n, df in stored.items()]
-    for (page, name), build in _widgets(spark, base_dir, stored).items():
-        results.append((page, name, write_table(build(), work_path(spark, *root, page, name))))
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        stored = dict(
+            zip(
+                datasets,
+                pool.map(lambda n: write_table(datasets[n], work_path(spark, *root, n)), datasets),
+            )
+        )
+        widgets = _widgets(spark, base_dir, stored)
+        written = pool.map(
+            lambda key: write_table(widgets[key](), work_path(spark, *root, *key)), widgets
+        )
+        results = [("dataset", n, df) for n, df in stored.items()]
+        results += [(page, name, df) for (page, name), df in zip(widgets, written)]
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(page).alias("page"), F.lit(name).alias("name"), "row_count"

@@ -93,15 +93,25 @@ def _batch_writer(partials_path: str, result_path: str):
 
 
 def run_monthly_stream(
-    spark: SparkSession, source_path: str, state_root: str, once: bool = True
+    spark: SparkSession,
+    source_path: str,
+    state_root: str,
+    once: bool = True,
+    max_files_per_batch: int = 1000,
 ):
     """Start (or resume) the stream over ``source_path``; state lives under ``state_root``.
 
     With ``once`` the stream processes everything available and stops, which
     is how a scheduled refresh runs it; otherwise it keeps running and the
-    query handle is returned.
+    query handle is returned. Each micro-batch reads at most
+    ``max_files_per_batch`` new files, so a large backlog is worked off in
+    bounded batches.
     """
-    stream = spark.readStream.schema(DECLARED["claims"]).parquet(stream_source_path(source_path))
+    stream = (
+        spark.readStream.schema(DECLARED["claims"])
+        .option("maxFilesPerTrigger", max_files_per_batch)
+        .parquet(stream_source_path(source_path))
+    )
     writer = (
         stream.select("claim_id", "claim_date", "claim_status", "billed_amount")
         .writeStream.foreachBatch(_batch_writer(f"{state_root}/partials", f"{state_root}/result"))
