@@ -7,6 +7,8 @@ deterministic, so a build stopped midway and rerun leaves the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grainwise.functions.dates import calendar_dim, fiscal_calendar_dim
@@ -22,9 +24,10 @@ RETAIL_CALENDAR_START = "2023-01-01"
 
 
 def _write_all(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> dict:
-    return {
-        name: write_table(df, work_path(spark, folder, name)) for name, df in tables.items()
-    }
+    """Write the tables as concurrent Spark jobs; return each one read back."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        written = pool.map(lambda n: write_table(tables[n], work_path(spark, folder, n)), tables)
+        return dict(zip(tables, written))
 
 
 def retail_tables_build(spark: SparkSession, base_dir: str) -> DataFrame:

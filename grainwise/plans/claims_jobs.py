@@ -25,7 +25,7 @@ from grainwise.operators.reports import formatted_metrics
 from grainwise.plans.claims import CLAIMS_MEASURE_NAMES, claim_detail, claims_model
 from grainwise.plans.claims import latest_claim_versions
 from grainwise.plans.claims import SUMMARY_DIMENSIONS, SUMMARY_MEASURES, claims_summary, load_claims
-from grainwise.session import work_path
+from grainwise.session import checkpoint_dir, work_path
 from grainwise.sources.tables import publish_view, row_count_audit, table_scan
 
 # The exempt group: its members read protected patient columns unmasked.
@@ -220,7 +220,9 @@ def key_uniqueness_check(spark: SparkSession, base_dir: str) -> DataFrame:
     there. Fact keys are reported only: resubmitted rows repeat them.
     """
     checks = [(t, k, table_scan(spark, base_dir, t, [k])) for t, k, _ in KEY_CHECKS]
-    report = key_uniqueness(checks)
+    # Checkpointed to the shared folder: the check and the caller read one computation.
+    checkpoint_dir(spark)
+    report = key_uniqueness(checks).checkpoint(eager=True)
     assert_keys_pass(report, [t for t, _, lookup in KEY_CHECKS if lookup])
     return report
 
