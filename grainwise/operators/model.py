@@ -406,6 +406,31 @@ class MetricModel:
             meta["description"] = f.description
         return meta
 
+    def describe(self) -> DataFrame:
+        """The model's fields as rows: name, kind, display name, format,
+        synonyms, additivity and definition (for catalogs and tools)."""
+        rows = [
+            ("dimension", d.name, d.display_name, None, list(d.synonyms), None, d.expr)
+            for d in self.dimensions
+        ]
+        for m in self.measures:
+            if m.is_composed:
+                definition = m.expr
+            else:
+                definition = m.aggregate_sql(None if m.input == "1" else m.input, None)
+                definition = definition.replace("`", "")
+                if m.where:
+                    definition += f" FILTER (WHERE {m.where})"
+            additive = None if m.additive is None else str(m.additive).lower()
+            rows.append(
+                ("measure", m.name, m.display_name, m.format, list(m.synonyms), additive, definition)
+            )
+        schema = (
+            "kind string, name string, display_name string, format string, "
+            "synonyms array<string>, additive string, definition string"
+        )
+        return self.source.sparkSession.createDataFrame(rows, schema)
+
     # -- checks --------------------------------------------------------------
 
     def lookup_key_report(self) -> DataFrame | None:

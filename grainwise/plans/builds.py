@@ -17,7 +17,8 @@ from grainwise.plans.claims import CALENDAR_END, CALENDAR_START, load_claims
 from grainwise.plans.retail import SALES_AS_OF, load_retail, price_orders
 from grainwise.session import work_path
 from grainwise.sources.schemas import DECLARED
-from grainwise.sources.tables import conform_schema, publish_view, row_count_audit, write_table
+from grainwise.sources.tables import conform_schema, publish_view, row_count_audit, save_table
+from grainwise.sources.tables import write_table
 
 # Calendar span of the retail star.
 RETAIL_CALENDAR_START = "2023-01-01"
@@ -50,26 +51,56 @@ def retail_tables_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return row_count_audit(written)
 
 
-def claims_tables_build(spark: SparkSession, base_dir: str) -> DataFrame:
+# Catalog database of the claims star, and the join key its two largest
+# tables are bucketed on.
+CLAIMS_DATABASE = "claims_star"
+CLAIMS_BUCKET_KEY = ("patient_id",)
+
+
+def claims_tables_build(
+    spark: SparkSession,
+    base_dir: str,
+    database: str = CLAIMS_DATABASE,
+    buckets: int | None = None,
+) -> DataFrame:
     """Write claims, patients, providers, procedures, facilities and the fiscal calendar.
 
+    Tables are external catalog tables in ``database`` with their files under
+    the shared folder. Claims and patients are bucketed alike on
+    ``patient_id`` (``buckets`` defaults to the session's shuffle partition
+    count), so a claims-to-patients join read from the catalog shuffles
+    neither side; each is hash-partitioned first so every bucket is one file.
     Patients are stored unmasked. The published ``claims_patients`` view
     binds the masks for readers outside the exempt group; the exempt group
     reads the stored table.
     """
     t = load_claims(spark, base_dir)
-    written = _write_all(
-        spark,
-        "claims",
-        {
-            "claims": conform_schema(t.claims, DECLARED["claims"]),
-            "patients": conform_schema(t.patients, DECLARED["patients"]),
-            "providers": conform_schema(t.providers, DECLARED["providers"]),
-            "procedures": conform_schema(t.procedures, DECLARED["procedures"]),
-            "facilities": conform_schema(t.facilities, DECLARED["facilities"]),
-            "calendar": fiscal_calendar_dim(spark, CALENDAR_START, CALENDAR_END),
-        },
-    )
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    location = work_path(spark, "claims", "_database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    tables = {
+        "claims": conform_schema(t.claims, DECLARED["claims"]),
+        "patients": conform_schema(t.patients, DECLARED["patients"]),
+        "providers": conform_schema(t.providers, DECLARED["providers"]),
+        "procedures": conform_schema(t.procedures, DECLARED["procedures"]),
+        "facilities": conform_schema(t.facilities, DECLARED["facilities"]),
+        "calendar": fiscal_calendar_dim(spark, CALENDAR_START, CALENDAR_END),
+    }
+    bucketed = {"claims", "patients"}
+
+    def write(name: str) -> DataFrame:
+        df = tables[name]
+        if name in bucketed:
+            df = df.repartition(n, *CLAIMS_BUCKET_KEY)
+        return save_table(
+            df,
+            f"{database}.{name}",
+            path=work_path(spark, "claims", name),
+            bucket_by=(n, CLAIMS_BUCKET_KEY) if name in bucketed else None,
+        )
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        written = dict(zip(tables, pool.map(write, tables)))
     for name, df in written.items():
         view = PATIENT_MASKS.apply(df) if name == "patients" else df
         publish_view(view, f"claims_{name}")

@@ -51,6 +51,21 @@ def load_claims(spark: SparkSession, base_dir: str) -> ClaimsTables:
     )
 
 
+def load_claims_catalog(spark: SparkSession, database: str) -> ClaimsTables:
+    """The claims star as written to the catalog by the claims build.
+
+    Claims and patients read from there keep their bucketing on
+    ``patient_id``, so joining them needs no shuffle.
+    """
+    return ClaimsTables(
+        claims=spark.table(f"{database}.claims"),
+        patients=spark.table(f"{database}.patients"),
+        providers=spark.table(f"{database}.providers"),
+        procedures=spark.table(f"{database}.procedures"),
+        facilities=spark.table(f"{database}.facilities"),
+    )
+
+
 def _dims() -> list[Dimension]:
     d = "claim_date"
     age = age_sql(d, "patient.dob")

@@ -109,11 +109,18 @@ def save_table(
     name: str,
     partition_by: Sequence[str] | None = None,
     comment: str | None = None,
+    path: str | None = None,
+    database_path: str | None = None,
+    bucket_by: tuple[int, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Replace the catalog table ``[database.]name`` with ``df`` as zstd Parquet.
 
-    The database is created first when missing. The table lives under the
-    session's warehouse folder; the overwrite replaces it whole.
+    The database is created first when missing, at ``database_path`` when
+    given. With ``path`` the table's files live there (shared storage)
+    instead of the warehouse folder. ``bucket_by = (buckets, columns)``
+    hashes rows into that many buckets per column values and sorts each
+    bucket: two tables bucketed alike on a join key are then joined without
+    shuffling either side. The overwrite replaces the table whole.
     """
     spark = df.sparkSession
     if "." in name:
@@ -121,10 +128,17 @@ def save_table(
         ddl = f"CREATE DATABASE IF NOT EXISTS {database}"
         if comment:
             ddl += " COMMENT '" + comment.replace("'", "''") + "'"
+        if database_path:
+            ddl += f" LOCATION '{database_path}'"
         spark.sql(ddl)
     writer = df.write.mode("overwrite").format("parquet").option("compression", "zstd")
+    if path:
+        writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, cols = bucket_by
+        writer = writer.bucketBy(buckets, *cols).sortBy(*cols)
     writer.saveAsTable(name)
     return spark.table(name)
 

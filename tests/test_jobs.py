@@ -257,3 +257,24 @@ def test_latest_versions_keep_one_row_per_claim(spark, odd_dir):
     newest = claims.groupBy("claim_id").agg(F.max("received_at").alias("m"))
     joined = latest.join(newest, "claim_id")
     assert joined.filter(F.col("received_at") != F.col("m")).count() == 0
+
+
+def test_bucketed_claims_join_patients_without_a_shuffle(spark, sf_small):
+    from grainwise.plans.builds import claims_tables_build
+    from grainwise.plans.claims import load_claims_catalog
+
+    counts = {r.table_name: r.row_count for r in claims_tables_build(spark, sf_small, "claims_test_star", 4).collect()}
+    assert counts["claims"] == spark.read.parquet(os.path.join(sf_small, "claims.parquet")).count()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        catalog = claims_model(load_claims_catalog(spark, "claims_test_star"))
+        df = catalog.query(["insurance_type"], ["total_billed", "claim_count", "unique_patients"])
+        plan = _plan(df)
+        join_part = plan[plan.index("SortMergeJoin"):]
+        assert "Exchange" not in join_part and "Bucketed: true" in join_part
+        direct = claims_model(load_claims(spark, sf_small)).query(
+            ["insurance_type"], ["total_billed", "claim_count", "unique_patients"])
+        assert _rows(df) == _rows(direct)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -293,3 +293,13 @@ def test_time_grain_query(spark):
     )
     out = {r[0]: r[1] for r in metric_by_time(m, "d", "MM", ["total"], "month").collect()}
     assert out == {dt.date(2024, 1, 1): 3, dt.date(2024, 2, 1): 3}
+
+
+def test_describe_lists_every_field(spark):
+    m = _model(spark, ROWS)
+    rows = {r.name: r for r in m.describe().collect()}
+    assert len(rows) == 3 + 9
+    assert rows["region"].kind == "dimension" and rows["region"].synonyms == ["area"]
+    assert rows["revenue"].definition == "sum(amount)" and rows["revenue"].additive == "true"
+    assert rows["done_customers"].definition == "count(DISTINCT cust) FILTER (WHERE status = 'Done')"
+    assert "NULLIF" in rows["revenue_per_customer"].definition
