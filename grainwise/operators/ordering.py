@@ -42,7 +42,11 @@ def with_position(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # A row id taken before the sort breaks ties last, so even a huge group of
+    # identical rows is range-split over many partitions instead of one.
+    keyed = df.withColumn("__tie", F.monotonically_increasing_id())
+    full_order = [*order, F.col("__tie").asc()]
+    ranged = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("__part"),

@@ -278,3 +278,17 @@ def test_bucketed_claims_join_patients_without_a_shuffle(spark, sf_small):
         assert _rows(df) == _rows(direct)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_positions_split_a_huge_group_of_identical_rows(spark):
+    # One made-up ticket copied many times, beside a few others.
+    rows = [("2024-01-01", 7)] * 3000 + [("2024-01-02", i) for i in range(20)]
+    df = spark.createDataFrame(rows, "created_at string, ticket_id bigint").repartition(6)
+    order = [F.col("created_at").desc_nulls_last(), F.col("ticket_id").asc_nulls_last()]
+    out = with_position(df, order, num_partitions=6)
+    per_part = out.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_part) < 3000
+    got = sorted((r.position, r.created_at, r.ticket_id) for r in out.collect())
+    want = [(i + 1, "2024-01-02", i) for i in range(20)] + [
+        (20 + i + 1, "2024-01-01", 7) for i in range(3000)]
+    assert got == want
