@@ -12,7 +12,7 @@ Expressions are Spark SQL text over the model's source and joined columns
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 _AGGS = {"sum", "count", "avg", "min", "max"}
 
@@ -42,7 +42,6 @@ class Measure:
     synonyms: tuple[str, ...] = ()
     additive: bool | str | None = None
     description: str | None = None
-    metadata: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self):
         if (self.agg is None) == (self.expr is None):
@@ -63,9 +62,6 @@ class Measure:
             sql += f" FILTER (WHERE `{filter_col}`)"
         return sql
 
-    def with_meta(self, **kwargs) -> Measure:
-        return replace(self, **kwargs)
-
 
 def ratio_sql(numerator: str, denominator: str) -> str:
     """Double ratio of two measure columns; NULL on a zero or NULL denominator."""

@@ -139,6 +139,57 @@ def variance_metrics(
     )
 
 
+def fill_gaps(
+    totals: DataFrame,
+    members: DataFrame,
+    dim: str,
+    period: str,
+    first: dt.date,
+    last: dt.date,
+    step_months: int,
+    zero_columns: Sequence[str],
+    present: str,
+) -> DataFrame:
+    """Give every member every period from ``first`` to ``last``.
+
+    ``totals`` holds one row per (member, period) that had rows, with a
+    non-NULL ``present`` column; ``members`` one row per member. Each
+    member's periods come from ``sequence`` and ``explode`` of its own row,
+    so the grid is generated in parallel and no task holds more than one
+    member's periods. Missing periods get 0 in ``zero_columns``; a period
+    that had rows keeps its values, NULL sums included.
+    """
+    step = F.expr(f"INTERVAL {step_months} MONTH")
+    grid = members.select(
+        dim, F.explode(F.sequence(F.lit(first), F.lit(last), step)).alias(period)
+    )
+    g, t = grid.alias("g"), totals.alias("t")
+    cond = F.col(f"g.{dim}").eqNullSafe(F.col(f"t.{dim}")) & (
+        F.col(f"g.{period}") == F.col(f"t.{period}")
+    )
+    values = [
+        c for c in totals.columns if c not in (dim, period, present)
+    ]
+    out = [F.col(f"g.{dim}").alias(dim), F.col(f"g.{period}").alias(period)]
+    for c in values:
+        if c in zero_columns:
+            zero = F.lit(0).cast(totals.schema[c].dataType)
+            out.append(F.when(F.col(f"t.{present}").isNull(), zero).otherwise(F.col(f"t.{c}")).alias(c))
+        else:
+            out.append(F.col(f"t.{c}").alias(c))
+    return g.join(t, cond, "left").select(*out)
+
+
+def _bounds(df: DataFrame, date: str, unit: str) -> tuple[dt.date, dt.date] | None:
+    """First and last period start over all rows (one row fetched)."""
+    row = df.agg(
+        F.trunc(F.min(date), unit).alias("first"), F.trunc(F.max(date), unit).alias("last")
+    ).first()
+    if row is None or row["first"] is None:
+        return None
+    return row["first"], row["last"]
+
+
 def trend_metrics(
     df: DataFrame,
     date: str,
@@ -149,44 +200,23 @@ def trend_metrics(
     """Gap-free monthly series per member with prior month, change and 3-month mean.
 
     The month range is the earliest to the latest month over all rows, and
-    every member gets every month; a month without rows has total 0. Each
-    member's series is generated with ``sequence`` and ``explode`` from one
-    row per member, and the windows are partitioned by member, so no group
-    holds more than the number of months.
+    every member gets every month; a month without rows has total 0. The
+    windows are partitioned by member, so no group holds more than the
+    number of months.
     """
     monthly = df.groupBy(F.col(dim), F.trunc(F.col(date), "MM").alias("month")).agg(
         F.sum(value).alias(value_name), F.count(F.lit(1)).alias("__rows")
     )
-    bounds = df.agg(
-        F.trunc(F.min(date), "MM").alias("__first"), F.trunc(F.max(date), "MM").alias("__last")
-    ).first()
-    if bounds is None or bounds["__first"] is None:
-        return monthly.select(
-            dim,
-            "month",
-            value_name,
-            F.col(value_name).alias("prior_month_revenue"),
-            F.col(value_name).alias("change"),
-            F.col(value_name).cast("double").alias("three_month_avg"),
-        ).limit(0)
-    members = df.select(dim).distinct()
-    grid = members.select(
-        dim,
-        F.explode(
-            F.sequence(F.lit(bounds["__first"]), F.lit(bounds["__last"]), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month"),
-    )
-    g, m = grid.alias("g"), monthly.alias("m")
-    cond = F.col(f"g.{dim}").eqNullSafe(F.col(f"m.{dim}")) & (F.col("g.month") == F.col("m.month"))
-    zero = F.lit(0).cast(monthly.schema[value_name].dataType)
-    full = g.join(m, cond, "left").select(
-        F.col(f"g.{dim}").alias(dim),
-        F.col("g.month").alias("month"),
-        F.when(F.col("m.__rows").isNull(), zero).otherwise(F.col(f"m.{value_name}")).alias(value_name),
-    )
+    value_type = monthly.schema[value_name].dataType
+    bounds = _bounds(df, date, "MM")
+    if bounds is None:
+        full = monthly.select(dim, "month", value_name).limit(0)
+    else:
+        members = df.select(dim).distinct()
+        full = fill_gaps(monthly, members, dim, "month", *bounds, 1, [value_name], "__rows")
+        full = full.select(dim, "month", value_name)
     w = Window.partitionBy(dim).orderBy("month")
     prior = F.lag(value_name, 1).over(w)
-    value_type = monthly.schema[value_name].dataType
     return full.select(
         dim,
         "month",
@@ -197,6 +227,42 @@ def trend_metrics(
     )
 
 
+def share_trend(
+    df: DataFrame,
+    date: str,
+    dim: str,
+    values: Mapping[str, str],
+    step_months: int = 3,
+) -> DataFrame:
+    """Gap-free totals per member and period with each member's share of the period.
+
+    Periods are ``step_months`` long, aligned like ``trunc(date, 'quarter')``
+    for 3 or ``'MM'`` for 1. ``values`` maps an output total to its source
+    column; each total gets a ``<name>_share`` of the period's total over all
+    members (NULL when that is 0 or NULL). The share window is partitioned by
+    period, so it holds one row per member.
+    """
+    unit = {1: "MM", 3: "quarter", 12: "year"}[step_months]
+    totals = df.groupBy(F.col(dim), F.trunc(F.col(date), unit).alias("period_start")).agg(
+        *[F.sum(src).alias(name) for name, src in values.items()],
+        F.count(F.lit(1)).alias("__rows"),
+    )
+    bounds = _bounds(df, date, unit)
+    if bounds is None:
+        full = totals.select(dim, "period_start", *values).limit(0)
+    else:
+        members = df.select(dim).distinct()
+        full = fill_gaps(totals, members, dim, "period_start", *bounds, step_months, list(values), "__rows")
+    w = Window.partitionBy("period_start")
+    shares = [
+        (F.col(name).cast("double") / F.nullif(F.sum(F.col(name).cast("double")).over(w), F.lit(0.0))).alias(
+            f"{name}_share"
+        )
+        for name in values
+    ]
+    return full.select(dim, "period_start", *values, *shares)
+
+
 def date_role_metrics(
     df: DataFrame,
     roles: Mapping[str, str],

@@ -98,6 +98,7 @@ def _dims() -> list[Dimension]:
         Dimension("is_surgical", "proc.is_surgical", "Surgical"),
         Dimension("primary_diagnosis_code", "primary_diagnosis_code", "Diagnosis Code"),
         # provider
+        Dimension("provider_id", "provider_id", "Provider ID"),
         Dimension("provider_name", "provider.provider_name", "Provider", ("doctor",)),
         Dimension("specialty", "provider.specialty", "Specialty"),
         Dimension("provider_title", "provider.title", "Provider Title"),

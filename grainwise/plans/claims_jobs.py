@@ -20,7 +20,7 @@ from grainwise.operators.grouping import materialize_summary, measure_aware_agg,
 from grainwise.operators.masking import PATIENT_MASKS
 from grainwise.operators.ordering import with_position
 from grainwise.operators.periods import date_role_metrics, metric_table, mtd_metrics
-from grainwise.operators.periods import projection_metrics, reporting_period
+from grainwise.operators.periods import projection_metrics, reporting_period, share_trend
 from grainwise.operators.reports import formatted_metrics
 from grainwise.plans.claims import CLAIMS_MEASURE_NAMES, claim_detail, claims_model
 from grainwise.plans.claims import latest_claim_versions
@@ -73,6 +73,89 @@ def claims_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# A provider is an outlier with at least this many claims and a denial rate at
+# least this many times its specialty's.
+OUTLIER_MIN_CLAIMS = 30
+OUTLIER_RATE_FACTOR = 1.5
+
+
+def provider_denial_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Providers whose denial rate is far above their specialty's, with enough claims."""
+    return denial_outliers(claims_model(load_claims(spark, base_dir)))
+
+
+def denial_outliers(
+    m,
+    min_claims: int = OUTLIER_MIN_CLAIMS,
+    factor: float = OUTLIER_RATE_FACTOR,
+) -> DataFrame:
+    """Providers with at least ``min_claims`` claims whose denial rate is above,
+    and at least ``factor`` times, their specialty's.
+
+    Both rates are the model's denial rate, each at its own grain (provider,
+    specialty), so the comparison is of ratios of totals. Claims without a
+    provider id are not a provider and are left out.
+    """
+    keep = "provider_id IS NOT NULL"
+    per_provider = m.query(
+        ["provider_id", "provider_name", "specialty"],
+        ["claim_count", "denied_claims", "denial_rate"],
+        where=keep,
+    ).alias("p")
+    per_specialty = m.query(["specialty"], ["denial_rate"], where=keep).alias("s")
+    joined = per_provider.join(
+        per_specialty, F.col("p.specialty").eqNullSafe(F.col("s.specialty")), "inner"
+    )
+    provider_rate, specialty_rate = F.col("p.denial_rate"), F.col("s.denial_rate")
+    outliers = joined.filter(
+        (F.col("p.claim_count") >= min_claims)
+        & (provider_rate > specialty_rate)
+        & (provider_rate >= specialty_rate * F.lit(factor))
+    )
+    return outliers.select(
+        "p.provider_id",
+        "p.provider_name",
+        "p.specialty",
+        "p.claim_count",
+        "p.denied_claims",
+        provider_rate.alias("denial_rate"),
+        specialty_rate.alias("specialty_denial_rate"),
+        (provider_rate / F.nullif(specialty_rate, F.lit(0.0))).alias("rate_ratio"),
+    )
+
+
+def claims_payer_mix_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Billed and paid per insurance type and fiscal quarter, gap-free, with shares.
+
+    Fiscal quarters start in October, January, April and July, so each one
+    starts on a calendar quarter's first day. Every insurance type present
+    gets every quarter from the first to the last claim; a quarter without
+    its claims has totals 0. Shares are of the quarter's total over all types.
+    """
+    t = load_claims(spark, base_dir)
+    rows = t.claims.select("patient_id", "claim_date", "billed_amount", "paid_amount").join(
+        t.patients.select("patient_id", "insurance_type"), "patient_id", "left"
+    )
+    mix = share_trend(
+        rows,
+        "claim_date",
+        "insurance_type",
+        {"total_billed": "billed_amount", "total_paid": "paid_amount"},
+        step_months=3,
+    )
+    start = F.col("period_start")
+    return mix.select(
+        start.alias("fiscal_quarter_start"),
+        fiscal_year(start).alias("fiscal_year"),
+        fiscal_quarter(start).alias("fiscal_quarter"),
+        "insurance_type",
+        "total_billed",
+        "total_paid",
+        F.col("total_billed_share").alias("billed_share"),
+        F.col("total_paid_share").alias("paid_share"),
+    )
+
+
 def claims_grand_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """One grand-total row with all twenty claims measures, even over no claims."""
     m = claims_model(load_claims(spark, base_dir))

@@ -292,3 +292,34 @@ def test_positions_split_a_huge_group_of_identical_rows(spark):
     want = [(i + 1, "2024-01-02", i) for i in range(20)] + [
         (20 + i + 1, "2024-01-01", 7) for i in range(3000)]
     assert got == want
+
+
+def test_denial_outliers_find_a_planted_provider(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from grainwise.plans.claims import ClaimsTables
+    from grainwise.plans.claims_jobs import denial_outliers
+    from grainwise.sources.schemas import DECLARED
+
+    # Made-up claims: provider 1 denies 8 of 10, providers 2 and 3 deny 1 of 10,
+    # provider 4 denies 5 of 5 but has too few claims, NULL providers are ignored.
+    plan = {1: (10, 8), 2: (10, 1), 3: (10, 1), 4: (5, 5), None: (10, 10)}
+    rows, key = [], 0
+    for provider, (n, denied) in plan.items():
+        for i in range(n):
+            key += 1
+            rows.append((key, 1, provider, 1, 1, dt.date(2024, 1, 1), "Denied" if i < denied else "Paid",
+                         Decimal("10.00"), None, None, Decimal("0.00"), None, 0, False, None,
+                         dt.date(2024, 1, 2), dt.datetime(2024, 1, 2), None))
+    claims = spark.createDataFrame(rows, DECLARED["claims"])
+    providers = spark.createDataFrame(
+        [(1, "A", "Cardiology", None, "MD"), (2, "B", "Cardiology", None, "MD"),
+         (3, "C", "Cardiology", None, "MD"), (4, "D", "Cardiology", None, "MD")],
+        DECLARED["providers"])
+    empty = {t: spark.createDataFrame([], DECLARED[t]) for t in ("patients", "procedures", "facilities")}
+    tables = ClaimsTables(claims, empty["patients"], providers, empty["procedures"], empty["facilities"])
+    out = denial_outliers(claims_model(tables), min_claims=10, factor=1.5).collect()
+    assert [(r.provider_id, r.claim_count, r.denied_claims) for r in out] == [(1, 10, 8)]
+    assert out[0].specialty_denial_rate == pytest.approx(15 / 35)
+    assert out[0].rate_ratio == pytest.approx(0.8 / (15 / 35))
