@@ -323,3 +323,34 @@ def test_denial_outliers_find_a_planted_provider(spark):
     assert [(r.provider_id, r.claim_count, r.denied_claims) for r in out] == [(1, 10, 8)]
     assert out[0].specialty_denial_rate == pytest.approx(15 / 35)
     assert out[0].rate_ratio == pytest.approx(0.8 / (15 / 35))
+
+
+def test_dashboard_refresh_stores_every_widget_correctly(spark, sf_small):
+    from grainwise.plans import reference_sql
+    from grainwise.plans.dashboard import executive_dashboard_refresh
+    from grainwise.session import work_path
+
+    report = {(r.page, r.name): r.row_count for r in executive_dashboard_refresh(spark, sf_small).collect()}
+    assert len(report) == 21 and sum(1 for p, _ in report if p != "dataset") == 18
+
+    def stored(*parts):
+        return spark.read.parquet(work_path(spark, "dashboard", *parts))
+
+    compare(stored("ds_sales"), sf_small, reference_sql("sales_dataset"))
+    compare(stored("ds_support"), sf_small, reference_sql("support_dataset"))
+    compare(stored("ds_support_detail"), sf_small, reference_sql("support_ticket_list"))
+    compare(stored("executive", "w_line").toDF("month", "total_revenue"), sf_small,
+            reference_sql("revenue_by_month"))
+    compare(stored("sales", "w_bar_rep").toDF("rep_name", "total_revenue"), sf_small,
+            reference_sql("revenue_by_rep"))
+    compare(stored("executive", "w_slicer"), sf_small, reference_sql("year_slicer_options"))
+    compare(stored("sales", "w_scatter"), sf_small, reference_sql("region_scatter"))
+    compare(stored("sales", "w_cust_tbl"), sf_small, reference_sql("customer_rows"))
+    compare(stored("sales", "w_matrix"), sf_small, reference_sql("rep_quarter_subtotals"))
+    compare(stored("support", "w_bar_pri").toDF("priority", "ticket_count"), sf_small,
+            reference_sql("tickets_by_priority"))
+    kpis = stored("executive", "c_marg").first()[0]
+    assert kpis == pytest.approx(sales_jobs.executive_kpis(spark, sf_small).first().profit_margin)
+    support_kpis = support.support_kpis(spark, sf_small).first()
+    assert stored("support", "c_open").first()[0] == support_kpis.open_tickets
+    assert stored("support", "c_csat").first()[0] == pytest.approx(support_kpis.avg_csat)
