@@ -11,10 +11,10 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql(name: str) -> str:
-    """Independent SQL for a job, over views named like the source tables."""
+def expected_sql(name: str) -> str:
+    """Independent SQL statement of a job's expected result, over views named like the source tables."""
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -326,7 +326,7 @@ def test_denial_outliers_find_a_planted_provider(spark):
 
 
 def test_dashboard_refresh_stores_every_widget_correctly(spark, sf_small):
-    from grainwise.plans import reference_sql
+    from grainwise.plans import expected_sql
     from grainwise.plans.dashboard import executive_dashboard_refresh
     from grainwise.session import work_path
 
@@ -336,19 +336,19 @@ def test_dashboard_refresh_stores_every_widget_correctly(spark, sf_small):
     def stored(*parts):
         return spark.read.parquet(work_path(spark, "dashboard", *parts))
 
-    compare(stored("ds_sales"), sf_small, reference_sql("sales_dataset"))
-    compare(stored("ds_support"), sf_small, reference_sql("support_dataset"))
-    compare(stored("ds_support_detail"), sf_small, reference_sql("support_ticket_list"))
+    compare(stored("ds_sales"), sf_small, expected_sql("sales_dataset"))
+    compare(stored("ds_support"), sf_small, expected_sql("support_dataset"))
+    compare(stored("ds_support_detail"), sf_small, expected_sql("support_ticket_list"))
     compare(stored("executive", "w_line").toDF("month", "total_revenue"), sf_small,
-            reference_sql("revenue_by_month"))
+            expected_sql("revenue_by_month"))
     compare(stored("sales", "w_bar_rep").toDF("rep_name", "total_revenue"), sf_small,
-            reference_sql("revenue_by_rep"))
-    compare(stored("executive", "w_slicer"), sf_small, reference_sql("year_slicer_options"))
-    compare(stored("sales", "w_scatter"), sf_small, reference_sql("region_scatter"))
-    compare(stored("sales", "w_cust_tbl"), sf_small, reference_sql("customer_rows"))
-    compare(stored("sales", "w_matrix"), sf_small, reference_sql("rep_quarter_subtotals"))
+            expected_sql("revenue_by_rep"))
+    compare(stored("executive", "w_slicer"), sf_small, expected_sql("year_slicer_options"))
+    compare(stored("sales", "w_scatter"), sf_small, expected_sql("region_scatter"))
+    compare(stored("sales", "w_cust_tbl"), sf_small, expected_sql("customer_rows"))
+    compare(stored("sales", "w_matrix"), sf_small, expected_sql("rep_quarter_subtotals"))
     compare(stored("support", "w_bar_pri").toDF("priority", "ticket_count"), sf_small,
-            reference_sql("tickets_by_priority"))
+            expected_sql("tickets_by_priority"))
     kpis = stored("executive", "c_marg").first()[0]
     assert kpis == pytest.approx(sales_jobs.executive_kpis(spark, sf_small).first().profit_margin)
     support_kpis = support.support_kpis(spark, sf_small).first()
