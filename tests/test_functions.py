@@ -197,3 +197,22 @@ def test_piecewise_order_dates(spark):
     got = [r[0] for r in df.select(piecewise_date("k", "2023-01-01", segments)).collect()]
     assert got == [dt.date(2023, 1, 25), dt.date(2023, 12, 17), dt.date(2024, 1, 3),
                    dt.date(2025, 10, 27)]
+
+
+def test_sql_mask_functions_match_the_column_masks(spark):
+    from grainwise.operators.masking import mask_function_sql
+
+    for ddl in mask_function_sql().values():
+        spark.sql(ddl)
+    # Made-up people for the test.
+    df = spark.createDataFrame(
+        [(" Avery Ashdown", "207 33 2031", dt.date(2006, 12, 1)), ("Single", None, None)],
+        "name string, ssn string, dob date",
+    )
+    df.createOrReplaceTempView("people_for_masks")
+    masked = spark.sql(
+        "SELECT mask_name(name, false) n, mask_identifier(ssn, false) s, mask_birth_date(dob, false) d, "
+        "mask_name(name, true) raw FROM people_for_masks"
+    ).collect()
+    expected = df.select(mask_name("name"), mask_identifier("ssn"), mask_birth_date("dob"), "name").collect()
+    assert [tuple(r) for r in masked] == [tuple(r) for r in expected]
