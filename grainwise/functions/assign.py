@@ -71,6 +71,16 @@ def cyclic_value(key: str | Column, values: Sequence[object]) -> Column:
     return F.element_at(arr, (F.pmod(_col(key), F.lit(len(values))) + 1).cast("int"))
 
 
+def keyed_name(
+    key: str | Column, first_names: Sequence[str], last_names: Sequence[str]
+) -> Column:
+    """Stand-in numbered name: '<first> <last> <key>', the names picked
+    round-robin by the key from each list."""
+    return F.concat_ws(
+        " ", cyclic_value(key, first_names), cyclic_value(key, last_names), _col(key).cast("string")
+    )
+
+
 def padded_number(value: Column, width: int) -> Column:
     return F.lpad(value.cast("string"), width, "0")
 

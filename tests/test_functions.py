@@ -216,3 +216,11 @@ def test_sql_mask_functions_match_the_column_masks(spark):
     ).collect()
     expected = df.select(mask_name("name"), mask_identifier("ssn"), mask_birth_date("dob"), "name").collect()
     assert [tuple(r) for r in masked] == [tuple(r) for r in expected]
+
+
+def test_keyed_names_cycle_through_both_lists(spark):
+    from grainwise.functions.assign import keyed_name
+
+    # Made-up name lists for the test.
+    names = [r[0] for r in spark.range(0, 4).select(keyed_name("id", ["Ada", "Bo"], ["Cruz", "Diaz", "Eng"])).collect()]
+    assert names == ["Ada Cruz 0", "Bo Diaz 1", "Ada Eng 2", "Bo Cruz 3"]
