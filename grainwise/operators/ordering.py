@@ -40,13 +40,17 @@ def with_position(
     unspecified order, so ``order`` should end with a unique key when the
     tied rows can differ.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A row id taken before the sort breaks ties last, so even a huge group of
     # identical rows is range-split over many partitions instead of one.
     keyed = df.withColumn("__tie", F.monotonically_increasing_id())
     full_order = [*order, F.col("__tie").asc()]
-    ranged = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
+    # Without an explicit count, adaptive execution may merge small
+    # neighbouring ranges, which keeps the order.
+    if num_partitions:
+        ranged = keyed.repartitionByRange(num_partitions, *full_order)
+    else:
+        ranged = keyed.repartitionByRange(*full_order)
+    ranged = ranged.sortWithinPartitions(*full_order)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("__part"),
