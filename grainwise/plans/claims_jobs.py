@@ -18,6 +18,7 @@ from grainwise.functions.dates import month_name, quarter_label
 from grainwise.operators.audit import LookupRef, assert_keys_pass, key_uniqueness, orphan_audit
 from grainwise.operators.grouping import materialize_summary, measure_aware_agg, rollup_ratio
 from grainwise.operators.masking import PATIENT_MASKS
+from grainwise.operators.model import MetricModel
 from grainwise.operators.ordering import with_position
 from grainwise.operators.periods import date_role_metrics, metric_table, mtd_metrics
 from grainwise.operators.periods import projection_metrics, reporting_period, share_trend
@@ -85,7 +86,7 @@ def provider_denial_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def denial_outliers(
-    m,
+    m: MetricModel,
     min_claims: int = OUTLIER_MIN_CLAIMS,
     factor: float = OUTLIER_RATE_FACTOR,
 ) -> DataFrame:
