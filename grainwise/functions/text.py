@@ -21,6 +21,12 @@ def fold_priority(c: str | Column) -> Column:
     return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
 
 
+def fold_status(c: str | Column) -> Column:
+    """Trim, then capitalise each word and lower-case the rest: 'under review'
+    and ' UNDER REVIEW' both give 'Under Review'. NULL stays NULL."""
+    return F.initcap(F.lower(F.trim(_col(c))))
+
+
 # Accepted text timestamp layouts.
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$"

@@ -15,6 +15,7 @@ from grainwise.functions.assign import keyed_date, keyed_identifier
 from grainwise.functions.assign import key_mod, key_rate, stay_days, weighted_assign
 from grainwise.functions.dates import age_band, age_years, fiscal_quarter, fiscal_year
 from grainwise.functions.dates import month_name, quarter_label
+from grainwise.functions.text import fold_status
 from grainwise.operators.audit import LookupRef, assert_keys_pass, key_uniqueness, orphan_audit
 from grainwise.operators.grouping import materialize_summary, measure_aware_agg, rollup_ratio
 from grainwise.operators.masking import PATIENT_MASKS
@@ -157,6 +158,24 @@ def claims_payer_mix_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def claim_status_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim statuses after trimming and case folding, with the raw spellings they merge.
+
+    The claims measures match statuses exactly (only 'Denied' is a denial),
+    so this report shows how many rows and claims arrive under variant
+    spellings and how much is billed under them.
+    """
+    claims = table_scan(spark, base_dir, "claims", ["claim_id", "claim_status", "billed_amount"])
+    folded = fold_status("claim_status")
+    return claims.groupBy(folded.alias("status")).agg(
+        F.count(F.lit(1)).alias("claim_rows"),
+        F.count_distinct("claim_id").alias("claim_count"),
+        F.count_distinct("claim_status").alias("spellings"),
+        F.count_if(F.col("claim_status") != folded).alias("variant_rows"),
+        F.sum(F.when(F.col("claim_status") != folded, F.col("billed_amount"))).alias("variant_billed"),
+    )
+
+
 def claims_grand_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """One grand-total row with all twenty claims measures, even over no claims."""
     m = claims_model(load_claims(spark, base_dir))

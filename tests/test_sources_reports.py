@@ -142,3 +142,16 @@ def test_counts_and_sums_over_a_model_without_lookups(orders):
     )
     out = {r.region: (r.n, r.revenue) for r in m.query(["region"], ["n", "revenue"]).collect()}
     assert out[None] == (2, Decimal("20.00"))
+
+
+def test_command_line_resolves_jobs():
+    from grainwise.__main__ import resolve
+    from grainwise.plans.claims_jobs import claims_metrics
+    from grainwise.streaming.claims_stream import claims_monthly_stream
+
+    assert resolve("claims_jobs.claims_metrics") is claims_metrics
+    assert resolve("streaming.claims_stream.claims_monthly_stream") is claims_monthly_stream
+    with pytest.raises(SystemExit):
+        resolve("claims_jobs.no_such_job")
+    with pytest.raises(SystemExit):
+        resolve("claims_metrics")
