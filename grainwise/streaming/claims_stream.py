@@ -75,12 +75,15 @@ def _batch_writer(partials_path: str, result_path: str):
             .partitionBy("month", "batch_id")
             .parquet(partials_path)
         )
-        # The months this batch touched: at most one row per calendar month.
-        months = batch.select(F.trunc("claim_date", "MM").alias("month")).distinct().collect()
+        # The months this batch touched, read from its own partials partitions
+        # (pruned by batch id) rather than from the source files again: at most
+        # one row per calendar month.
+        stored = spark.read.parquet(partials_path)
+        months = stored.filter(F.col("batch_id") == batch_id).select("month").distinct().collect()
         touched = [r.month for r in months if r.month is not None]
         if not touched:
             return
-        stored = spark.read.parquet(partials_path).filter(F.col("month").isin(touched))
+        stored = stored.filter(F.col("month").isin(touched))
         (
             monthly_totals(stored)
             .write.mode("overwrite")
