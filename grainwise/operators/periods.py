@@ -239,8 +239,8 @@ def share_trend(
     Periods are ``step_months`` long, aligned like ``trunc(date, 'quarter')``
     for 3 or ``'MM'`` for 1. ``values`` maps an output total to its source
     column; each total gets a ``<name>_share`` of the period's total over all
-    members (NULL when that is 0 or NULL). The share window is partitioned by
-    period, so it holds one row per member.
+    members (NULL when that is 0 or NULL). Period totals come from a
+    ``groupBy`` and are joined back, so no task ever holds a whole period.
     """
     unit = {1: "MM", 3: "quarter", 12: "year"}[step_months]
     totals = df.groupBy(F.col(dim), F.trunc(F.col(date), unit).alias("period_start")).agg(
@@ -250,17 +250,28 @@ def share_trend(
     bounds = _bounds(df, date, unit)
     if bounds is None:
         full = totals.select(dim, "period_start", *values).limit(0)
+        period_totals = full.select("period_start", *values)
     else:
         members = df.select(dim).distinct()
         full = fill_gaps(totals, members, dim, "period_start", *bounds, step_months, list(values), "__rows")
-    w = Window.partitionBy("period_start")
+        # One row per period, and the number of periods is known from the
+        # bounds, so this side is safe to broadcast whatever the member count.
+        period_totals = F.broadcast(
+            totals.groupBy("period_start").agg(
+                *[F.sum(F.col(name).cast("double")).alias(name) for name in values]
+            )
+        )
+    p = period_totals.select(
+        F.col("period_start").alias("__p"), *[F.col(n).alias(f"__all_{n}") for n in values]
+    )
     shares = [
-        (F.col(name).cast("double") / F.nullif(F.sum(F.col(name).cast("double")).over(w), F.lit(0.0))).alias(
+        (F.col(name).cast("double") / F.nullif(F.col(f"__all_{name}"), F.lit(0.0))).alias(
             f"{name}_share"
         )
         for name in values
     ]
-    return full.select(dim, "period_start", *values, *shares)
+    joined = full.join(p, full["period_start"] == p["__p"], "left")
+    return joined.select(dim, "period_start", *values, *shares)
 
 
 def date_role_metrics(
