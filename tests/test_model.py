@@ -303,3 +303,9 @@ def test_describe_lists_every_field(spark):
     assert rows["revenue"].definition == "sum(amount)" and rows["revenue"].additive == "true"
     assert rows["done_customers"].definition == "count(DISTINCT cust) FILTER (WHERE status = 'Done')"
     assert "NULLIF" in rows["revenue_per_customer"].definition
+
+
+def test_subtotals_over_no_rows_have_no_grand_total(spark):
+    m = _model(spark, [])
+    assert metric_subtotals(m, ["region"], ["status"], ["orders", "revenue"]).count() == 0
+    assert m.query([], ["orders"]).count() == 1
