@@ -27,31 +27,37 @@ class LookupRef:
 def orphan_audit(fact: DataFrame, refs: Sequence[LookupRef], amount: str) -> DataFrame:
     """Per lookup: total rows, NULL keys, unmatched keys and the amount at stake.
 
-    The fact is read once: each lookup's distinct keys are left-joined with a
-    match flag, and a single aggregate counts every lookup at once before the
-    result is stacked into one row per lookup.
+    For each lookup the fact is first reduced to one row per key value (rows
+    and amount, combined map-side), and only those per-key totals are matched
+    against the lookup's distinct keys. The fact itself is never shuffled for
+    a join, and a key holding a third of all rows is one row by then.
     """
-    df = fact
-    for i, ref in enumerate(refs):
-        keys = ref.lookup.select(F.col(ref.lookup_key).alias(f"__k{i}")).distinct()
-        keys = keys.withColumn(f"__hit{i}", F.lit(True))
-        df = df.join(keys, F.col(ref.fact_key) == F.col(f"__k{i}"), "left")
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
-    for i, ref in enumerate(refs):
-        missing = F.col(ref.fact_key).isNotNull() & F.col(f"__hit{i}").isNull()
-        aggs += [
-            F.count_if(F.col(ref.fact_key).isNull()).alias(f"null{i}"),
-            F.count_if(missing).alias(f"unmatched{i}"),
-            F.sum(F.when(missing, F.col(amount))).alias(f"amount{i}"),
-        ]
-    totals = df.agg(*aggs)
-    rows = ", ".join(
-        f"'{ref.label}', null{i}, unmatched{i}, amount{i}" for i, ref in enumerate(refs)
-    )
-    return totals.select(
-        F.col("total_rows"),
-        F.expr(f"stack({len(refs)}, {rows}) AS (lookup_name, null_key_rows, unmatched_rows, unmatched_amount)"),
-    ).select("lookup_name", "total_rows", "null_key_rows", "unmatched_rows", "unmatched_amount")
+    parts = []
+    for ref in refs:
+        per_key = fact.groupBy(F.col(ref.fact_key).alias("__key")).agg(
+            F.count(F.lit(1)).alias("__rows"), F.sum(amount).alias("__amount")
+        )
+        keys = ref.lookup.select(F.col(ref.lookup_key).alias("__key")).distinct()
+        keys = keys.withColumn("__hit", F.lit(True))
+        matched = per_key.join(keys, "__key", "left")
+        missing = F.col("__key").isNotNull() & F.col("__hit").isNull()
+        parts.append(
+            matched.agg(
+                F.coalesce(F.sum("__rows"), F.lit(0)).alias("total_rows"),
+                F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("__rows"))), F.lit(0)).alias(
+                    "null_key_rows"
+                ),
+                F.coalesce(F.sum(F.when(missing, F.col("__rows"))), F.lit(0)).alias("unmatched_rows"),
+                # The same total as one sum over the rows, so it keeps that type.
+                F.sum(F.when(missing, F.col("__amount")))
+                .cast(per_key.schema["__amount"].dataType)
+                .alias("unmatched_amount"),
+            ).select(F.lit(ref.label).alias("lookup_name"), "*")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def key_report(df: DataFrame, table_name: str, key: str) -> DataFrame:
