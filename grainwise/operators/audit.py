@@ -32,32 +32,55 @@ def orphan_audit(fact: DataFrame, refs: Sequence[LookupRef], amount: str) -> Dat
     against the lookup's distinct keys. The fact itself is never shuffled for
     a join, and a key holding a third of all rows is one row by then.
     """
-    parts = []
-    for ref in refs:
-        per_key = fact.groupBy(F.col(ref.fact_key).alias("__key")).agg(
-            F.count(F.lit(1)).alias("__rows"), F.sum(amount).alias("__amount")
+    integral = {"tinyint", "smallint", "int", "bigint"}
+    fact_types = {fact.schema[r.fact_key].dataType.simpleString() for r in refs}
+    key_type = "bigint" if fact_types <= integral else "string"
+    # One (lookup, key) pair per fact row and lookup, from a single scan.
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("__ref"), F.col(r.fact_key).cast(key_type).alias("__key"))
+                for i, r in enumerate(refs)
+            ]
         )
-        keys = ref.lookup.select(F.col(ref.lookup_key).alias("__key")).distinct()
-        keys = keys.withColumn("__hit", F.lit(True))
-        matched = per_key.join(keys, "__key", "left")
-        missing = F.col("__key").isNotNull() & F.col("__hit").isNull()
-        parts.append(
-            matched.agg(
-                F.coalesce(F.sum("__rows"), F.lit(0)).alias("total_rows"),
-                F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("__rows"))), F.lit(0)).alias(
-                    "null_key_rows"
-                ),
-                F.coalesce(F.sum(F.when(missing, F.col("__rows"))), F.lit(0)).alias("unmatched_rows"),
-                # The same total as one sum over the rows, so it keeps that type.
-                F.sum(F.when(missing, F.col("__amount")))
-                .cast(per_key.schema["__amount"].dataType)
-                .alias("unmatched_amount"),
-            ).select(F.lit(ref.label).alias("lookup_name"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    per_key = (
+        fact.select(pairs.alias("__p"), F.col(amount).alias("__value"))
+        .groupBy(F.col("__p.__ref").alias("__ref"), F.col("__p.__key").alias("__key"))
+        .agg(F.count(F.lit(1)).alias("__rows"), F.sum("__value").alias("__amount"))
+    )
+    known = [
+        r.lookup.select(F.lit(i).alias("__ref"), F.col(r.lookup_key).cast(key_type).alias("__key"))
+        for i, r in enumerate(refs)
+    ]
+    keys = known[0]
+    for k in known[1:]:
+        keys = keys.unionByName(k)
+    keys = keys.distinct().withColumn("__hit", F.lit(True))
+    matched = per_key.join(keys, ["__ref", "__key"], "left")
+    missing = F.col("__key").isNotNull() & F.col("__hit").isNull()
+    labels = F.element_at(F.array(*[F.lit(r.label) for r in refs]), F.col("__ref") + 1)
+    totals = matched.groupBy("__ref").agg(
+        F.sum("__rows").alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("__rows"))), F.lit(0)).alias(
+            "null_key_rows"
+        ),
+        F.coalesce(F.sum(F.when(missing, F.col("__rows"))), F.lit(0)).alias("unmatched_rows"),
+        # The same total as one sum over the rows, so it keeps that type.
+        F.sum(F.when(missing, F.col("__amount")))
+        .cast(per_key.schema["__amount"].dataType)
+        .alias("unmatched_amount"),
+    )
+    # Every lookup gets its row, even over an empty fact.
+    every = fact.sparkSession.range(len(refs)).select(F.col("id").cast("int").alias("__ref"))
+    report = every.join(totals, "__ref", "left")
+    return report.select(
+        labels.alias("lookup_name"),
+        F.coalesce(F.col("total_rows"), F.lit(0).cast("long")).alias("total_rows"),
+        F.coalesce(F.col("null_key_rows"), F.lit(0).cast("long")).alias("null_key_rows"),
+        F.coalesce(F.col("unmatched_rows"), F.lit(0).cast("long")).alias("unmatched_rows"),
+        "unmatched_amount",
+    )
 
 
 def key_report(df: DataFrame, table_name: str, key: str) -> DataFrame:
