@@ -354,3 +354,17 @@ def test_dashboard_refresh_stores_every_widget_correctly(spark, sf_small):
     support_kpis = support.support_kpis(spark, sf_small).first()
     assert stored("support", "c_open").first()[0] == support_kpis.open_tickets
     assert stored("support", "c_csat").first()[0] == pytest.approx(support_kpis.avg_csat)
+
+
+def test_time_handling_does_not_depend_on_the_session_time_zone(spark, sf_small):
+    from grainwise.plans import expected_sql
+    from grainwise.plans.claims_jobs import claims_arrival_lag
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        compare(claims_arrival_lag(spark, sf_small), sf_small, expected_sql("claims_arrival_lag"))
+        compare(support.clean_tickets(spark, sf_small), sf_small, expected_sql("clean_tickets"))
+        compare(support.tickets_by_month(spark, sf_small), sf_small, expected_sql("tickets_by_month"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
