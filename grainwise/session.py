@@ -23,7 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -58,8 +57,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     a local session that lacks the setting gets a fresh folder of its own,
     kept for the life of the application.
     """
-    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect: no local context; the setting must be present.
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set") from None
+        return configured.rstrip("/")
     if not configured:
         configured = context.getConf().get("spark.checkpoint.dir", None)
     if not configured:

@@ -55,8 +55,14 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     round-robin over the default parallelism; a table already split at least
     that finely (any large table) is returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the
+        # partitioning to the server.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 
@@ -96,8 +102,16 @@ def write_table(
     path: str,
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` as zstd Parquet, then read it back."""
-    writer = df.write.mode("overwrite").option("compression", "zstd")
+    """Replace the table at ``path`` with ``df`` as zstd Parquet, then read it back.
+
+    The overwrite is static whatever the session says, so a partitioned
+    table loses partitions the new data lacks: the table is replaced whole.
+    """
+    writer = (
+        df.write.mode("overwrite")
+        .option("compression", "zstd")
+        .option("partitionOverwriteMode", "static")
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -155,3 +155,15 @@ def test_command_line_resolves_jobs():
         resolve("claims_jobs.no_such_job")
     with pytest.raises(SystemExit):
         resolve("claims_metrics")
+
+
+def test_partitioned_write_replaces_the_whole_table(spark, orders):
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        path = os.path.join(tempfile.mkdtemp(prefix="write-"), "orders")
+        write_table(orders, path, partition_by=["region"])
+        again = write_table(orders.filter("region = 'East'"), path, partition_by=["region"])
+        assert sorted(r.id for r in again.collect()) == [3]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
