@@ -368,3 +368,26 @@ def test_time_handling_does_not_depend_on_the_session_time_zone(spark, sf_small)
         compare(support.tickets_by_month(spark, sf_small), sf_small, expected_sql("tickets_by_month"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_running_stream_picks_up_new_files(spark, sf_small):
+    import pyarrow.parquet as pq
+
+    work = tempfile.mkdtemp(prefix="claims-live-")
+    source = os.path.join(work, "claims")
+    os.makedirs(source)
+    state = os.path.join(work, "state")
+    first, second = _copy_claims_in_parts(sf_small, source, 2)
+    pq.write_table(first, os.path.join(source, "part-0.parquet"))
+    query = run_monthly_stream(spark, source, state, once=False)
+    try:
+        query.processAllAvailable()
+        partial_rows = read_monthly_totals(spark, state).agg(F.sum("claim_rows")).first()[0]
+        assert partial_rows == first.num_rows
+        pq.write_table(second, os.path.join(source, "part-1.parquet"))
+        query.processAllAvailable()
+        total = read_monthly_totals(spark, state).agg(F.sum("claim_rows")).first()[0]
+        assert total == first.num_rows + second.num_rows
+    finally:
+        query.stop()
+        shutil.rmtree(work)
