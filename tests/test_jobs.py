@@ -391,3 +391,28 @@ def test_running_stream_picks_up_new_files(spark, sf_small):
     finally:
         query.stop()
         shutil.rmtree(work)
+
+
+def test_result_types(spark, sf_small):
+    def types(df):
+        return {f.name: f.dataType.simpleString() for f in df.schema}
+
+    fact = types(sales_jobs.sales_fact_build(spark, sf_small))
+    assert {fact[c] for c in ("revenue", "cost", "profit")} == {"decimal(18,2)"}
+    assert fact["unit_price"] == "decimal(7,2)" and fact["discount_pct"] == "decimal(3,2)"
+    claims = types(claims_jobs.claims_metrics(spark, sf_small))
+    assert claims["claim_month"] == "date"
+    for c in ("total_billed", "total_paid", "surgical_revenue"):
+        assert claims[c] == "decimal(28,2)"
+    for c in ("claim_count", "unique_patients", "denied_claims", "total_los_days"):
+        assert claims[c] == "bigint"
+    for c in ("avg_claim_value", "payment_rate", "denial_rate", "avg_length_of_stay"):
+        assert claims[c] == "double"
+    tickets = types(support.support_metrics(spark, sf_small))
+    assert (tickets["ticket_count"], tickets["avg_csat"], tickets["open_tickets"]) == (
+        "bigint", "double", "bigint")
+    clean = types(support.clean_tickets(spark, sf_small))
+    assert clean["created_ts"] == clean["resolved_ts"] == "timestamp_ntz"
+    sales = types(sales_jobs.sales_metrics_full(spark, sf_small))
+    assert (sales["total_revenue"], sales["total_quantity"], sales["profit_margin"]) == (
+        "decimal(28,2)", "bigint", "double")
