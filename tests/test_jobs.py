@@ -416,3 +416,18 @@ def test_result_types(spark, sf_small):
     sales = types(sales_jobs.sales_metrics_full(spark, sf_small))
     assert (sales["total_revenue"], sales["total_quantity"], sales["profit_margin"]) == (
         "decimal(28,2)", "bigint", "double")
+
+
+def test_run_rate_refuses_measures_that_do_not_scale(spark, sf_small):
+    from grainwise.operators.periods import projection_metrics, reporting_period
+
+    t = load_claims(spark, sf_small)
+    m = claims_model(t)
+    period = reporting_period(t.claims, "claim_date", anchor="2025-06-10")
+    for name in ("claim_count", "payment_rate", "unique_patients"):
+        with pytest.raises(ValueError, match="not additive"):
+            projection_metrics(m, period, "claim_date", [], {name: ("a", "b")})
+    row = projection_metrics(
+        m, period, "claim_date", [], {"total_billed": ("mtd", "projected")}
+    ).first()
+    assert row.projected == pytest.approx(float(row.mtd) * 30 / 10)
