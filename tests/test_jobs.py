@@ -431,3 +431,14 @@ def test_run_rate_refuses_measures_that_do_not_scale(spark, sf_small):
         m, period, "claim_date", [], {"total_billed": ("mtd", "projected")}
     ).first()
     assert row.projected == pytest.approx(float(row.mtd) * 30 / 10)
+
+
+def test_month_labels_are_not_shuffle_keys_when_the_month_is_grouped(spark, sf_small):
+    m = claims_model(load_claims(spark, sf_small))
+    both = m.query(["claim_month", "claim_year", "quarter_label"], ["total_billed"])
+    alone = m.query(["claim_year", "quarter_label"], ["total_billed"])
+    shuffle = [line for line in _plan(both).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffle and all("quarter_label" not in line and "claim_year" not in line for line in shuffle)
+    assert any("quarter_label" in line for line in _plan(alone).splitlines() if "hashpartitioning" in line)
+    per_year = both.groupBy("claim_year", "quarter_label").agg(F.sum("total_billed").alias("t"))
+    assert _rows(per_year) == _rows(alone.withColumnRenamed("total_billed", "t"))
