@@ -309,3 +309,37 @@ def test_subtotals_over_no_rows_have_no_grand_total(spark):
     m = _model(spark, [])
     assert metric_subtotals(m, ["region"], ["status"], ["orders", "revenue"]).count() == 0
     assert m.query([], ["orders"]).count() == 1
+
+
+def test_staged_plan_carries_averages_minimums_and_maximums(spark):
+    rng = random.Random(11)
+    rows = [
+        (rng.randint(1, 40), rng.choice([None, *range(1, 9)]), rng.choice(["West", "East", None]),
+         rng.choice(["Done", "Open"]), rng.choice([None, Decimal(rng.randint(0, 500)) / 10]),
+         rng.choice([None, *range(0, 7)]))
+        for _ in range(300)
+    ]
+    fact = spark.createDataFrame(rows, FACT)
+    m = MetricModel(
+        source=fact,
+        dimensions=[Dimension("region", "region")],
+        measures=[
+            measure_distinct("customers", "cust"),
+            measure_distinct("orders", "order_id"),
+            measure_avg("avg_qty", "qty"),
+            Measure("low", agg="min", input="amount"),
+            Measure("high", agg="max", input="amount", where="status = 'Done'"),
+        ],
+    )
+    got = {r.region: r for r in m.query(["region"], ["customers", "orders", "avg_qty", "low", "high"]).collect()}
+    for region in {r[2] for r in rows}:
+        part = [r for r in rows if r[2] == region]
+        qty = [r[5] for r in part if r[5] is not None]
+        amounts = [r[4] for r in part if r[4] is not None]
+        done = [r[4] for r in part if r[4] is not None and r[3] == "Done"]
+        g = got[region]
+        assert g.customers == len({r[1] for r in part if r[1] is not None})
+        assert g.orders == len({r[0] for r in part})
+        assert g.avg_qty == (pytest.approx(sum(qty) / len(qty)) if qty else None)
+        assert g.low == (min(amounts) if amounts else None)
+        assert g.high == (max(done) if done else None)
