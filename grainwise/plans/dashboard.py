@@ -60,18 +60,43 @@ def dashboard_literal_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Counter tiles of each page, computed together in one aggregation per page.
+EXECUTIVE_TILES = {
+    "c_rev": "total_revenue",
+    "c_prof": "total_profit",
+    "c_ord": "order_count",
+    "c_marg": "profit_margin",
+}
+SUPPORT_TILES = {"c_open": "open_tickets", "c_csat": "avg_csat", "c_reshrs": "avg_resolution_hours"}
+
+
+def _tile_rows(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """One row of every counter per page: the measures over all rows at once."""
+    t = load_retail(spark, base_dir)
+    return {
+        "executive_tiles": kpi_cards(
+            sales_model_full(sales_star(t)), list(EXECUTIVE_TILES.values())
+        ),
+        "support_tiles": kpi_cards(support_model(t.tickets), list(SUPPORT_TILES.values())),
+    }
+
+
 def _widgets(spark: SparkSession, base_dir: str, ds: dict[str, DataFrame]) -> dict:
-    """Page and widget name -> a function building its result."""
+    """Page and widget name -> a function building its result.
+
+    ``ds`` holds the stored datasets and the stored tile rows; counters are
+    read from the tile rows, additive charts from the datasets, and charts of
+    ratios go back to the model.
+    """
     t = load_retail(spark, base_dir)
     sales = sales_model_full(sales_star(t))
-    tickets = support_model(t.tickets)
     ds_sales, ds_support, ds_detail = ds["ds_sales"], ds["ds_support"], ds["ds_support_detail"]
     created = parse_iso_timestamp("created_at")
     widgets: dict[tuple[str, str], Callable[[], DataFrame]] = {
-        ("executive", "c_rev"): lambda: kpi_cards(sales, ["total_revenue"]),
-        ("executive", "c_prof"): lambda: kpi_cards(sales, ["total_profit"]),
-        ("executive", "c_ord"): lambda: kpi_cards(sales, ["order_count"]),
-        ("executive", "c_marg"): lambda: kpi_cards(sales, ["profit_margin"]),
+        ("executive", name): (lambda c=col: ds["executive_tiles"].select(c))
+        for name, col in EXECUTIVE_TILES.items()
+    }
+    widgets.update({
         ("executive", "w_line"): lambda: monthly_series(
             ds_sales, "order_date", "total_revenue", "month"
         ),
@@ -90,13 +115,16 @@ def _widgets(spark: SparkSession, base_dir: str, ds: dict[str, DataFrame]) -> di
         ("sales", "w_cust_tbl"): lambda: detail_table(
             ds_sales, ["customer_name", "total_revenue", "order_count", "profit_margin"]
         ),
-        ("support", "c_open"): lambda: kpi_cards(tickets, ["open_tickets"]),
-        ("support", "c_csat"): lambda: kpi_cards(tickets, ["avg_csat"]),
-        ("support", "c_reshrs"): lambda: kpi_cards(tickets, ["avg_resolution_hours"]),
         ("support", "w_bar_pri"): lambda: category_breakdown(ds_support, "priority", "ticket_count"),
         ("support", "w_col_month"): lambda: monthly_series(ds_support, created, "ticket_count", "month"),
         ("support", "w_tbl_detail"): lambda: ds_detail,
-    }
+    })
+    widgets.update(
+        {
+            ("support", name): (lambda c=col: ds["support_tiles"].select(c))
+            for name, col in SUPPORT_TILES.items()
+        }
+    )
     return widgets
 
 
@@ -116,18 +144,19 @@ def executive_dashboard_refresh(
         "ds_support": support.support_dataset(spark, base_dir),
         "ds_support_detail": support.support_ticket_list(spark, base_dir),
     }
+    inputs = {**datasets, **_tile_rows(spark, base_dir)}
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         stored = dict(
             zip(
-                datasets,
-                pool.map(lambda n: write_table(datasets[n], work_path(spark, *root, n)), datasets),
+                inputs,
+                pool.map(lambda n: write_table(inputs[n], work_path(spark, *root, n)), inputs),
             )
         )
         widgets = _widgets(spark, base_dir, stored)
         written = pool.map(
             lambda key: write_table(widgets[key](), work_path(spark, *root, *key)), widgets
         )
-        results = [("dataset", n, df) for n, df in stored.items()]
+        results = [("dataset", n, stored[n]) for n in datasets]
         results += [(page, name, df) for (page, name), df in zip(widgets, written)]
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
