@@ -98,27 +98,38 @@ def rollup_ratio(
     dims: Sequence[str],
     ratios: dict[str, tuple[str, str]],
     carry: Sequence[str] = (),
+    cube: bool = False,
+    level_column: str = "grouping_level",
 ) -> DataFrame:
     """Correct ratios at a coarser grain from stored additive parts.
 
     ``ratios`` maps an output name to (numerator column, denominator column).
     Parts whose column metadata marks them non-additive are refused, since
     their sum is not the total. ``carry`` lists additive columns to sum along.
+    With ``cube`` every subtotal of ``dims`` is produced too, tagged with a
+    ``grouping_id()`` level column.
     """
     parts = {c for pair in ratios.values() for c in pair} | set(carry)
     for c in parts:
         meta = summary.schema[c].metadata
         if meta.get("additive") is False:
             raise ValueError(f"column {c!r} does not add up and cannot be rolled up")
+    ordered = sorted(parts, key=list(summary.columns).index)
     # A rolled-up part keeps the part's type: it is the same total the rows give.
-    sums = [
-        F.sum(c).cast(summary.schema[c].dataType).alias(c)
-        for c in sorted(parts, key=list(summary.columns).index)
-    ]
-    grouped = summary.groupBy(*dims).agg(*sums) if dims else summary.agg(*sums)
+    sums = [F.sum(c).cast(summary.schema[c].dataType).alias(c) for c in ordered]
+    levels: list[Column] = []
+    if cube and dims:
+        sums.append(F.grouping_id().cast("int").alias(level_column))
+        levels = [F.col(level_column)]
+        grouped = summary.cube(*dims).agg(*sums)
+    elif dims:
+        grouped = summary.groupBy(*dims).agg(*sums)
+    else:
+        grouped = summary.agg(*sums)
     return grouped.select(
         *dims,
-        *[F.col(c) for c in sorted(parts, key=list(summary.columns).index)],
+        *levels,
+        *[F.col(c) for c in ordered],
         *[F.expr(ratio_sql(n, d)).alias(name) for name, (n, d) in ratios.items()],
     )
 

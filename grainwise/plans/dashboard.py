@@ -1,11 +1,13 @@
 """The three-page dashboard: its datasets, its widgets and a one-run refresh.
 
-A refresh stores the three datasets once. Widgets that only add up additive
-columns (revenue by month, tickets by priority, ...) read the stored dataset,
-which is far smaller than the star. Widgets that show a ratio or an average
-go back to the model at their own grain, since re-aggregating a dataset's
-ratios would be wrong. ``dashboard_literal_totals`` keeps that wrong
-second-level arithmetic only to reproduce legacy tiles.
+A refresh stores the three datasets once and builds every widget from them,
+so the sales star is scanned once. Widgets that add up additive columns
+(revenue by month, tickets by priority, ...) sum the stored dataset; widgets
+that show a ratio divide summed additive parts (margin = total profit over
+total revenue), which is the measure at the widget's grain. Stored ratios
+are never summed or averaged, except by ``dashboard_literal_totals``, which
+keeps that wrong second-level arithmetic only to reproduce legacy tiles. The
+support averages need the ticket rows and come from the model.
 """
 
 from __future__ import annotations
@@ -17,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainwise.functions.text import parse_iso_timestamp
-from grainwise.operators.grouping import reaggregate
+from grainwise.operators.grouping import reaggregate, rollup_ratio
 from grainwise.operators.reports import category_breakdown, detail_table, kpi_cards
 from grainwise.operators.reports import monthly_series, slicer_options
 from grainwise.plans import sales_jobs, support
-from grainwise.plans.retail import load_retail, sales_model_full, sales_star
+from grainwise.plans.retail import load_retail, sales_star
 from grainwise.plans.support import support_model
 from grainwise.session import work_path
 from grainwise.sources.tables import write_table
@@ -70,26 +72,33 @@ EXECUTIVE_TILES = {
 SUPPORT_TILES = {"c_open": "open_tickets", "c_csat": "avg_csat", "c_reshrs": "avg_resolution_hours"}
 
 
-def _tile_rows(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """One row of every counter per page: the measures over all rows at once."""
+def _tile_rows(spark: SparkSession, base_dir: str, ds_sales: DataFrame) -> dict[str, DataFrame]:
+    """One row of every counter per page: the measures over all rows at once.
+
+    Sales counters are rolled up from the stored sales dataset's additive
+    parts (the margin as total profit over total revenue), so the star is not
+    scanned again; the support averages need the ticket rows.
+    """
     t = load_retail(spark, base_dir)
+    executive = rollup_ratio(
+        ds_sales,
+        [],
+        {"profit_margin": ("total_profit", "total_revenue")},
+        carry=["order_count"],
+    )
     return {
-        "executive_tiles": kpi_cards(
-            sales_model_full(sales_star(t)), list(EXECUTIVE_TILES.values())
-        ),
+        "executive_tiles": executive.select(*EXECUTIVE_TILES.values()),
         "support_tiles": kpi_cards(support_model(t.tickets), list(SUPPORT_TILES.values())),
     }
 
 
-def _widgets(spark: SparkSession, base_dir: str, ds: dict[str, DataFrame]) -> dict:
+def _widgets(ds: dict[str, DataFrame]) -> dict:
     """Page and widget name -> a function building its result.
 
-    ``ds`` holds the stored datasets and the stored tile rows; counters are
-    read from the tile rows, additive charts from the datasets, and charts of
-    ratios go back to the model.
+    ``ds`` holds the stored datasets and the stored tile rows. Counters are
+    read from the tile rows; charts sum the datasets' additive columns, and
+    ratio charts divide summed parts (never sum or average stored ratios).
     """
-    t = load_retail(spark, base_dir)
-    sales = sales_model_full(sales_star(t))
     ds_sales, ds_support, ds_detail = ds["ds_sales"], ds["ds_support"], ds["ds_support_detail"]
     created = parse_iso_timestamp("created_at")
     widgets: dict[tuple[str, str], Callable[[], DataFrame]] = {
@@ -107,11 +116,16 @@ def _widgets(spark: SparkSession, base_dir: str, ds: dict[str, DataFrame]) -> di
             ds_sales, "product_category", "total_revenue"
         ),
         ("executive", "w_slicer"): lambda: slicer_options(ds_sales, "year", "year"),
-        ("sales", "w_matrix"): lambda: sales_jobs.rep_quarter_subtotals(spark, base_dir),
+        ("sales", "w_matrix"): lambda: rollup_ratio(
+            ds_sales,
+            ["rep_name", "quarter_label"],
+            {"profit_margin": ("total_profit", "total_revenue")},
+            cube=True,
+        ).select("rep_name", "quarter_label", "grouping_level", "total_revenue", "profit_margin"),
         ("sales", "w_bar_rep"): lambda: category_breakdown(ds_sales, "rep_name", "total_revenue"),
-        ("sales", "w_scatter"): lambda: sales.query(
-            ["region"], ["order_count", "avg_order_value", "total_revenue"]
-        ),
+        ("sales", "w_scatter"): lambda: rollup_ratio(
+            ds_sales, ["region"], {"avg_order_value": ("total_revenue", "order_count")}
+        ).select("region", "order_count", "avg_order_value", "total_revenue"),
         ("sales", "w_cust_tbl"): lambda: detail_table(
             ds_sales, ["customer_name", "total_revenue", "order_count", "profit_margin"]
         ),
@@ -144,15 +158,18 @@ def executive_dashboard_refresh(
         "ds_support": support.support_dataset(spark, base_dir),
         "ds_support_detail": support.support_ticket_list(spark, base_dir),
     }
-    inputs = {**datasets, **_tile_rows(spark, base_dir)}
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         stored = dict(
             zip(
-                inputs,
-                pool.map(lambda n: write_table(inputs[n], work_path(spark, *root, n)), inputs),
+                datasets,
+                pool.map(lambda n: write_table(datasets[n], work_path(spark, *root, n)), datasets),
             )
         )
-        widgets = _widgets(spark, base_dir, stored)
+        tiles = _tile_rows(spark, base_dir, stored["ds_sales"])
+        stored.update(
+            zip(tiles, pool.map(lambda n: write_table(tiles[n], work_path(spark, *root, n)), tiles))
+        )
+        widgets = _widgets(stored)
         written = pool.map(
             lambda key: write_table(widgets[key](), work_path(spark, *root, *key)), widgets
         )
