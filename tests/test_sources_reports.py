@@ -167,3 +167,16 @@ def test_partitioned_write_replaces_the_whole_table(spark, orders):
         assert sorted(r.id for r in again.collect()) == [3]
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def test_period_shares_need_no_window_over_members(spark, orders):
+    from grainwise.operators.periods import share_trend
+
+    out = share_trend(orders, "day", "region", {"total": "amount"}, step_months=1)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    rows = {(r.region, r.period_start): r for r in out.collect()}
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert rows[("West", jan)].total == Decimal("400.00") and rows[("West", jan)].total_share == 1.0
+    assert rows[("West", feb)].total == Decimal("0.00")
+    assert rows[("East", feb)].total_share == pytest.approx(50 / 70)
