@@ -176,6 +176,38 @@ def claim_status_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def facility_bed_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inpatient stay days per facility and claim month against bed capacity.
+
+    Claims are totalled per (facility id, month) first, so only those totals
+    meet the facility table. utilization = stay days / (beds x days in the
+    month), NULL when the bed count is NULL or 0; claims without a known
+    facility are left out.
+    """
+    claims = table_scan(spark, base_dir, "claims", ["facility_id", "claim_date", "length_of_stay_days"])
+    per_month = claims.filter(F.col("facility_id").isNotNull()).groupBy(
+        "facility_id", F.trunc("claim_date", "MM").alias("month")
+    ).agg(
+        F.sum("length_of_stay_days").cast("long").alias("stay_days"),
+        F.count_if(F.col("length_of_stay_days") > 0).alias("inpatient_rows"),
+    )
+    facilities = table_scan(
+        spark, base_dir, "facilities", ["facility_id", "facility_name", "facility_type", "bed_count"]
+    )
+    joined = per_month.join(facilities, "facility_id", "inner")
+    capacity = F.col("bed_count").cast("double") * F.dayofmonth(F.last_day("month")).cast("double")
+    return joined.select(
+        "facility_id",
+        "facility_name",
+        "facility_type",
+        "month",
+        "bed_count",
+        "stay_days",
+        "inpatient_rows",
+        (F.col("stay_days").cast("double") / F.nullif(capacity, F.lit(0.0))).alias("utilization"),
+    )
+
+
 def claims_grand_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """One grand-total row with all twenty claims measures, even over no claims."""
     m = claims_model(load_claims(spark, base_dir))
