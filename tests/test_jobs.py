@@ -442,3 +442,21 @@ def test_month_labels_are_not_shuffle_keys_when_the_month_is_grouped(spark, sf_s
     assert any("quarter_label" in line for line in _plan(alone).splitlines() if "hashpartitioning" in line)
     per_year = both.groupBy("claim_year", "quarter_label").agg(F.sum("total_billed").alias("t"))
     assert _rows(per_year) == _rows(alone.withColumnRenamed("total_billed", "t"))
+
+
+def test_key_check_job_fails_on_a_repeated_patient_key(spark, sf_tiny):
+    from grainwise.plans.claims_jobs import KEY_CHECKS, key_uniqueness_check
+    from grainwise.sources.tables import table_scan, write_table
+
+    base = tempfile.mkdtemp(prefix="keys-")
+    try:
+        for table, _, _ in KEY_CHECKS:
+            df = table_scan(spark, sf_tiny, table)
+            if table == "patients":
+                df = df.unionByName(df.limit(1))  # one patient key now appears twice
+            write_table(df, os.path.join(base, f"{table}.parquet"))
+        with pytest.raises(ValueError, match="patients.patient_id"):
+            key_uniqueness_check(spark, base)
+        assert key_uniqueness_check(spark, sf_tiny).count() == len(KEY_CHECKS)
+    finally:
+        shutil.rmtree(base)
