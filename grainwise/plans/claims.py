@@ -261,14 +261,20 @@ def claims_model(
     tables: ClaimsTables,
     groups: Iterable[str] | None = None,
     calendar: DataFrame | None = None,
+    latest_versions: bool = False,
 ) -> MetricModel:
-    """The claims model as a reader in ``groups`` sees it (masked by default)."""
+    """The claims model as a reader in ``groups`` sees it (masked by default).
+
+    With ``latest_versions`` each claim counts once, as its latest received
+    version, instead of every row as received.
+    """
     spark = tables.claims.sparkSession
     cal = calendar if calendar is not None else fiscal_calendar_dim(
         spark, CALENDAR_START, CALENDAR_END
     )
+    source = latest_claim_versions(tables.claims) if latest_versions else tables.claims
     return MetricModel(
-        source=tables.claims,
+        source=source,
         joins=[
             Join("patient", PATIENT_MASKS.apply(tables.patients, groups), using=("patient_id",)),
             Join("provider", tables.providers, using=("provider_id",)),

@@ -25,7 +25,6 @@ from grainwise.operators.periods import date_role_metrics, metric_table, mtd_met
 from grainwise.operators.periods import projection_metrics, reporting_period, share_trend
 from grainwise.operators.reports import formatted_metrics
 from grainwise.plans.claims import CLAIMS_MEASURE_NAMES, claim_detail, claims_model
-from grainwise.plans.claims import latest_claim_versions
 from grainwise.plans.claims import SUMMARY_DIMENSIONS, SUMMARY_MEASURES, claims_summary, load_claims
 from grainwise.session import checkpoint_dir, work_path
 from grainwise.sources.tables import publish_view, row_count_audit, table_scan
@@ -46,9 +45,8 @@ def claims_latest_version_metrics(spark: SparkSession, base_dir: str) -> DataFra
     Corrected claims replace the rows they correct, and exact resubmissions
     collapse to one row, so sums are not inflated by repeats.
     """
-    t = load_claims(spark, base_dir)
-    t.claims = latest_claim_versions(t.claims)
-    return claims_model(t).query(["claim_month"], CLAIMS_MEASURE_NAMES)
+    m = claims_model(load_claims(spark, base_dir), latest_versions=True)
+    return m.query(["claim_month"], CLAIMS_MEASURE_NAMES)
 
 
 # Claims received more than this many days after their claim date count as late.
