@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from grainwise.session import work_path
 
@@ -24,26 +26,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_arrow(
-    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
+    df: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
+    schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for functions that yield ``{column: values}`` dictionaries."""
-    names_types = _arrow_schema(df.sparkSession, schema)
+    columns = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    arrow = to_arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[field.name], type=field.type) for field in names_types],
-                schema=names_types,
-            )
+        for values in function(batches):
+            arrays = [_array(values[field.name], field.type) for field in arrow]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, columns)
 
 
-def _arrow_schema(spark, schema: str) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    return to_arrow_schema(StructType.fromDDL(schema))
+def _array(values, kind: pa.DataType) -> pa.Array:
+    if isinstance(values, pa.Array):
+        return values if values.type == kind else values.cast(kind)
+    return pa.array(values, type=kind)
 
 
 def chunked(
