@@ -131,7 +131,7 @@ class NeighbourVote:
             votes.append(self.share(ids[rest][: self.k], scores[rest][: self.k]))
         nothing = self.share(np.zeros(0, np.int64), np.zeros(0))
         x = np.array(votes + [nothing] * len(others))[:, None]
-        self.weights = fit_logistic(x, np.concatenate([self.labels, others]), 1e-3)
+        self.weights = fit_logistic(x, np.concatenate([self.labels, others]))
 
     def score(self, ids: np.ndarray, scores: np.ndarray) -> float:
         return float(probability(logit(np.array([self.share(ids, scores)]), self.weights)))
