@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -101,13 +102,36 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(steps.ravel())
 
 
-def repeat_sketch(texts: DataFrame, size: int, bits: int) -> np.ndarray:
-    """Bitmap of the sketch cells that count two windows or more.
+class Sketch:
+    """The merged sketch: which of its ``2 * 2**bits`` cells count two windows or more.
 
-    ``texts`` has one BINARY column ``text``. The bitmap has
-    ``2 * 2**bits / 8`` bytes whatever the corpus.
+    It travels compressed, so a small corpus sends little.
     """
 
+    def __init__(self, bits: int, packed: bytes | None = None):
+        self.bits = bits
+        data = zstd.decompress(packed) if packed else bytes((ROWS << bits) // 8)
+        self.bitmap = np.frombuffer(bytearray(data), np.uint8)
+
+    def __reduce__(self):
+        return Sketch, (self.bits, zstd.compress(self.bitmap))
+
+    def put(self, block: int, cells: np.ndarray) -> None:
+        start = block << (BLOCK_BITS - 3)
+        self.bitmap[start : start + len(cells)] = cells
+
+    def repeats(self, hashes: np.ndarray) -> np.ndarray:
+        """Which windows are estimated to occur twice or more."""
+        found = np.ones(len(hashes), bool)
+        for cells in _cells(hashes, self.bits):
+            byte = self.bitmap[(cells >> np.uint64(3)).astype(np.int64)]
+            found &= (byte << (cells & np.uint64(7)).astype(np.uint8)) & np.uint8(128) != 0
+        return found
+
+
+def repeat_sketch(texts: DataFrame, size: int, bits: int) -> Sketch:
+    """Count the windows of all texts, given as one BINARY column ``text``."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held: list[np.ndarray] = []
         for batch in chunked(batches, "text"):
@@ -135,7 +159,7 @@ def repeat_sketch(texts: DataFrame, size: int, bits: int) -> np.ndarray:
             for key, once, more in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 if key != block:
                     if block is not None and twice.any():
-                        yield {"block": [block], "cells": [np.packbits(twice).tobytes()]}
+                        yield {"block": [block], "cells": [zstd.compress(np.packbits(twice))]}
                     block = key
                     seen, twice = np.zeros((2, 1 << BLOCK_BITS), bool)
                 cells = _unpacked(once)
@@ -144,25 +168,16 @@ def repeat_sketch(texts: DataFrame, size: int, bits: int) -> np.ndarray:
                 cells = _unpacked(more)
                 seen[cells] = twice[cells] = True
         if block is not None and twice.any():
-            yield {"block": [block], "cells": [np.packbits(twice).tobytes()]}
+            yield {"block": [block], "cells": [zstd.compress(np.packbits(twice))]}
 
     partial = map_arrow(texts, count, "block int, once binary, more binary")
     merged = map_arrow(
         partial.repartition("block").sortWithinPartitions("block"), merge, "block int, cells binary"
     ).toArrow()
-    bitmap = np.zeros((ROWS << (bits - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
-    for block, cells in zip(merged.column("block").to_pylist(), merged.column("cells")):
-        bitmap[block] = np.frombuffer(cells.as_buffer(), np.uint8)
-    return bitmap.ravel()
-
-
-def _estimated(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Which windows the sketch counts at least twice in every row."""
-    found = np.ones(len(hashes), bool)
-    for cells in _cells(hashes, bits):
-        byte = bitmap[(cells >> np.uint64(3)).astype(np.int64)]
-        found &= (byte << (cells & np.uint64(7)).astype(np.uint8)) & np.uint8(128) != 0
-    return found
+    sketch = Sketch(bits)
+    for block, cells in zip(merged.column("block").to_pylist(), merged.column("cells").to_pylist()):
+        sketch.put(block, np.frombuffer(zstd.decompress(cells), np.uint8))
+    return sketch
 
 
 def remove_repeats(
@@ -170,7 +185,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     window_words: int = 35,
-    sketch_bits: int = 29,
+    sketch_bits: int = 28,
 ) -> DataFrame:
     """Remove every word that a repeated window covers.
 
@@ -188,14 +203,14 @@ def remove_repeats(
     one, are texts of their own: what they have in common is repeated.
     """
     spark = docs.sparkSession
-    bits, size = sketch_bits, window_words
+    size = window_words
     text = F.col(text_col).cast("binary").alias("text")
-    sketch = spark.sparkContext.broadcast(repeat_sketch(docs.select(text), size, bits))
+    sketch = spark.sparkContext.broadcast(repeat_sketch(docs.select(text), size, sketch_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in chunked(batches, "text"):
             windows = Windows(batch.column("text").to_pylist(), size)
-            found = _estimated(sketch.value, windows.low, bits)
+            found = sketch.value.repeats(windows.low)
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             yield {
                 "low": windows.low[found].view(np.int64),
@@ -207,7 +222,7 @@ def remove_repeats(
         for batch in chunked(batches, "text"):
             texts = batch.column("text").to_pylist()
             windows = Windows(texts, size)
-            found = _estimated(sketch.value, windows.low, bits)
+            found = sketch.value.repeats(windows.low)
             # A window that is alone in the corpus needs no document beside its hash.
             alone = pc.list_flatten(batch.column("alone")).to_numpy(zero_copy_only=False)
             found &= ~np.isin(windows.low, alone.astype(np.int64).view(np.uint64))
