@@ -6,7 +6,7 @@ do this without shuffling every window:
 
 1. Every task counts its windows in a count-min sketch; the sketches are merged.
    A sketch may overestimate a count but never underestimates it.
-2. Only windows estimated to repeat are grouped exactly, by a 128-bit hash.
+2. Only windows estimated to repeat are grouped exactly, by a 96-bit hash.
    That finds the few that the sketch took for repeats although they are unique.
 3. Every document removes its estimated windows except those few.
 
@@ -87,12 +87,12 @@ def _cells(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
     """The cell of each window in every row of the sketch, counted through."""
     mask = np.uint64((1 << bits) - 1)
     rows = (hashes & mask, (hashes >> np.uint64(32)) & mask)
-    return [cells | np.uint64(row << bits) for row, cells in enumerate(rows)]
+    return [(cells | np.uint64(row << bits)).astype(np.uint32) for row, cells in enumerate(rows)]
 
 
 def _packed(cells: np.ndarray) -> bytes:
     """Ascending offsets within a block as steps, all low bytes first: these compress well."""
-    offsets = (cells & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.uint32)
+    offsets = cells & np.uint32((1 << BLOCK_BITS) - 1)
     steps = np.diff(offsets, prepend=np.uint32(0))
     return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
 
@@ -124,8 +124,8 @@ class Sketch:
         """Which windows are estimated to occur twice or more."""
         found = np.ones(len(hashes), bool)
         for cells in _cells(hashes, self.bits):
-            byte = self.bitmap[(cells >> np.uint64(3)).astype(np.int64)]
-            found &= (byte << (cells & np.uint64(7)).astype(np.uint8)) & np.uint8(128) != 0
+            byte = self.bitmap[cells >> np.uint32(3)]
+            found &= (byte << (cells & np.uint32(7)).astype(np.uint8)) & np.uint8(128) != 0
         return found
 
 
@@ -144,7 +144,7 @@ def repeat_sketch(texts: DataFrame, size: int, bits: int) -> Sketch:
 
     def emit(held: list[np.ndarray]) -> dict:
         cells, counts = np.unique(np.concatenate(held), return_counts=True)
-        blocks, starts = np.unique(cells >> np.uint64(BLOCK_BITS), return_index=True)
+        blocks, starts = np.unique(cells >> np.uint32(BLOCK_BITS), return_index=True)
         ends = [*starts[1:].tolist(), len(cells)]
         parts = [(cells[a:b], counts[a:b] > 1) for a, b in zip(starts.tolist(), ends)]
         return {
@@ -185,7 +185,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     window_words: int = 35,
-    sketch_bits: int = 28,
+    sketch_bits: int = 29,
 ) -> DataFrame:
     """Remove every word that a repeated window covers.
 
@@ -214,7 +214,7 @@ def remove_repeats(
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             yield {
                 "low": windows.low[found].view(np.int64),
-                "high": windows.high[found].view(np.int64),
+                "high": (windows.high[found] >> np.uint64(32)).astype(np.uint32).view(np.int32),
                 "key": keys[windows.doc[windows.at[found]]],
             }
 
@@ -243,7 +243,7 @@ def remove_repeats(
 
     key = F.xxhash64(F.col(id_col).cast("string"))
     alone = (
-        map_arrow(docs.select(key.alias("key"), text), suspects, "low bigint, high bigint, key bigint")
+        map_arrow(docs.select(key.alias("key"), text), suspects, "low bigint, high int, key bigint")
         .groupBy("low", "high")
         .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"))
         .where("n = 1")
