@@ -25,8 +25,10 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grainwise.operators.measures import Measure
 
@@ -323,8 +325,15 @@ class MetricModel:
             if m.where and m.where not in filters:
                 filters[m.where] = f"__flt{len(filters)}"
                 cols.append(F.expr(m.where).alias(filters[m.where]))
+        # Synonyms used inside expressions become columns beside their dimension.
+        taken = {d.name.lower() for d in dims}
+        for ident in set().union(*map(referenced_names, [where, *(e for _, e in key_groups)])):
+            if self._aliases.get(ident) in needed_dims and ident.lower() not in taken:
+                taken.add(ident.lower())
+                cols.append(F.expr(self._dims[self._aliases[ident]].expr).alias(ident))
         rows = joined.select(*cols)
         if where:
+            self._check_filter(rows, where, taken)
             rows = rows.filter(F.expr(where))
 
         group_cols = [F.col(n) if e is None else F.expr(e).alias(n) for n, e in key_groups]
@@ -389,6 +398,19 @@ class MetricModel:
             result = result.orderBy(*[_sort_col(o) for o in order_by])
         return result
 
+    @staticmethod
+    def _check_filter(rows: DataFrame, where: str, fields: set[str]) -> None:
+        """Refuse a filter that reads anything but declared dimensions.
+
+        Spark would look for other names in the columns below the dimensions, so
+        the filter is first resolved over an empty table that has none.
+        """
+        schema = StructType([f for f in rows.schema if f.name.lower() in fields])
+        try:
+            _ = rows.sparkSession.createDataFrame([], schema).filter(F.expr(where)).schema
+        except AnalysisException as error:
+            raise ValueError(f"filter {where!r} reads an unknown field: {error}") from error
+
     @staticmethod
     def _meta(f: Dimension | Measure) -> dict:
         meta: dict = {}

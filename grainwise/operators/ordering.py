@@ -1,7 +1,7 @@
 """Sorting and 1-based positions without funnelling rows through one task.
 
 ``with_position`` numbers rows in a total order the way a distributed zip with
-index does: one range-partitioned sort, a count per partition (a table with
+index does: one range-partitioned sort, stored in the shared folder, a count per partition (a table with
 one row per partition), running offsets over those counts, and a broadcast of
 that partition-sized table back onto the sorted rows. No step puts all rows in
 one task, unlike ``row_number()`` over an unpartitioned window.
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grainwise.session import checkpoint_dir
+
 
 def order_metrics(result: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Sort a result, e.g. by a measure descending or by dimensions ascending."""
@@ -56,6 +58,10 @@ def with_position(
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__mono"),
     )
+    # The counts and the numbering must see the same partitions. Planned apart,
+    # each would sort on its own, into ranges that need not agree.
+    checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
     local = F.col("__mono") - F.shiftleft(F.col("__part").cast("long"), 33)
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

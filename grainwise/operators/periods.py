@@ -127,7 +127,8 @@ def variance_metrics(
     )
     cond = [F.col(k).eqNullSafe(F.col(f"__b_{k}")) for k in keys]
     joined = a.join(b, cond, "full")
-    variance = F.col(actual_name) - F.col(budget_name)
+    # Without a budget, or with one of zero, there is nothing to vary from.
+    variance = F.col(actual_name) - F.nullif(F.col(budget_name), F.lit(0))
     return joined.select(
         *[F.coalesce(F.col(k), F.col(f"__b_{k}")).alias(k) for k in keys],
         F.col(actual_name),

@@ -15,7 +15,7 @@ from grainwise.functions.dates import calendar_dim, fiscal_calendar_dim
 from grainwise.operators.masking import PATIENT_MASKS
 from grainwise.plans.claims import CALENDAR_END, CALENDAR_START, load_claims
 from grainwise.plans.retail import SALES_AS_OF, load_retail, price_orders
-from grainwise.session import work_path
+from grainwise.session import version_path, work_path
 from grainwise.sources.schemas import DECLARED
 from grainwise.sources.tables import conform_schema, publish_view, row_count_audit, save_table
 from grainwise.sources.tables import write_table
@@ -24,10 +24,10 @@ from grainwise.sources.tables import write_table
 RETAIL_CALENDAR_START = "2023-01-01"
 
 
-def _write_all(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> dict:
+def _write_all(root: str, tables: dict[str, DataFrame]) -> dict:
     """Write the tables as concurrent Spark jobs; return each one read back."""
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        written = pool.map(lambda n: write_table(tables[n], work_path(spark, folder, n)), tables)
+        written = pool.map(lambda n: write_table(tables[n], f"{root}/{n}"), tables)
         return dict(zip(tables, written))
 
 
@@ -35,8 +35,7 @@ def retail_tables_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write accounts, products, reps, tickets, the calendar and the priced sales fact."""
     t = load_retail(spark, base_dir)
     written = _write_all(
-        spark,
-        "retail",
+        version_path(spark, base_dir, "retail"),
         {
             "accounts": conform_schema(t.accounts, DECLARED["accounts"]),
             "products": conform_schema(t.products, DECLARED["products"]),
@@ -67,15 +66,16 @@ def claims_tables_build(
 
     Tables are external catalog tables in ``database`` with their files under
     the shared folder. Claims and patients are bucketed alike on
-    ``patient_id`` (``buckets`` defaults to the session's shuffle partition
-    count), so a claims-to-patients join read from the catalog shuffles
-    neither side; each is hash-partitioned first so every bucket is one file.
+    ``patient_id`` if ``buckets`` is given, so a claims-to-patients join read
+    from the catalog shuffles neither side. Each bucket is then one file, so
+    choose a count that fits the size of the claims; without it, files follow
+    the size of the data alone.
     Patients are stored unmasked. The published ``claims_patients`` view
     binds the masks for readers outside the exempt group; the exempt group
     reads the stored table.
     """
     t = load_claims(spark, base_dir)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = version_path(spark, base_dir, "claims")
     location = work_path(spark, "claims", "_database")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     tables = {
@@ -86,17 +86,17 @@ def claims_tables_build(
         "facilities": conform_schema(t.facilities, DECLARED["facilities"]),
         "calendar": fiscal_calendar_dim(spark, CALENDAR_START, CALENDAR_END),
     }
-    bucketed = {"claims", "patients"}
+    bucketed = {"claims", "patients"} if buckets else set()
 
     def write(name: str) -> DataFrame:
         df = tables[name]
         if name in bucketed:
-            df = df.repartition(n, *CLAIMS_BUCKET_KEY)
+            df = df.repartition(buckets, *CLAIMS_BUCKET_KEY)
         return save_table(
             df,
             f"{database}.{name}",
-            path=work_path(spark, "claims", name),
-            bucket_by=(n, CLAIMS_BUCKET_KEY) if name in bucketed else None,
+            path=f"{root}/{name}",
+            bucket_by=(buckets, CLAIMS_BUCKET_KEY) if name in bucketed else None,
         )
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:

@@ -272,7 +272,7 @@ def claims_model(
     cal = calendar if calendar is not None else fiscal_calendar_dim(
         spark, CALENDAR_START, CALENDAR_END
     )
-    source = latest_claim_versions(tables.claims) if latest_versions else tables.claims
+    source = latest_claim_versions(tables.claims.drop("claim_note")) if latest_versions else tables.claims
     return MetricModel(
         source=source,
         joins=[

@@ -7,6 +7,8 @@ outside the exempt group, so protected patient columns are masked.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ from grainwise.operators.periods import date_role_metrics, metric_table, mtd_met
 from grainwise.operators.periods import projection_metrics, reporting_period, share_trend
 from grainwise.operators.reports import formatted_metrics
 from grainwise.plans.claims import CLAIMS_MEASURE_NAMES, claim_detail, claims_model
-from grainwise.plans.claims import SUMMARY_DIMENSIONS, SUMMARY_MEASURES, claims_summary, load_claims
-from grainwise.session import checkpoint_dir, work_path
+from grainwise.plans.claims import SUMMARY_DIMENSIONS, SUMMARY_MEASURES, claims_summary
+from grainwise.plans.claims import latest_claim_versions, load_claims
+from grainwise.session import checkpoint_dir, version_path
 from grainwise.sources.tables import publish_view, row_count_audit, table_scan
 
 # The exempt group: its members read protected patient columns unmasked.
@@ -177,12 +180,14 @@ def claim_status_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
 def facility_bed_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inpatient stay days per facility and claim month against bed capacity.
 
+    Each claim counts once, as its latest received version.
     Claims are totalled per (facility id, month) first, so only those totals
     meet the facility table. utilization = stay days / (beds x days in the
     month), NULL when the bed count is NULL or 0; claims without a known
     facility are left out.
     """
-    claims = table_scan(spark, base_dir, "claims", ["facility_id", "claim_date", "length_of_stay_days"])
+    columns = ["claim_id", "received_at", "facility_id", "claim_date", "length_of_stay_days"]
+    claims = latest_claim_versions(table_scan(spark, base_dir, "claims", columns))
     per_month = claims.filter(F.col("facility_id").isNotNull()).groupBy(
         "facility_id", F.trunc("claim_date", "MM").alias("month")
     ).agg(
@@ -262,10 +267,10 @@ def claims_summary_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def claims_summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the claims summary, replacing it whole, and return it read back."""
+    """Store the claims summary beside earlier versions and return it read back."""
     m = claims_model(load_claims(spark, base_dir), groups=EXEMPT)
     return materialize_summary(
-        m, SUMMARY_DIMENSIONS, SUMMARY_MEASURES, work_path(spark, "claims_summary")
+        m, SUMMARY_DIMENSIONS, SUMMARY_MEASURES, version_path(spark, base_dir, "claims_summary")
     )
 
 
@@ -451,10 +456,12 @@ def keyed_attributes_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def reporting_period_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shared reporting anchor: latest claim date, month bounds and day counts."""
+def reporting_period_claims(
+    spark: SparkSession, base_dir: str, anchor: dt.date | str | None = None
+) -> DataFrame:
+    """The shared reporting anchor (by default the latest claim date), month bounds and day counts."""
     claims = table_scan(spark, base_dir, "claims", ["claim_date"])
-    return reporting_period(claims, "claim_date")
+    return reporting_period(claims, "claim_date", anchor)
 
 
 def mtd_claims_by_region(spark: SparkSession, base_dir: str) -> DataFrame:

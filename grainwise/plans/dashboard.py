@@ -25,8 +25,8 @@ from grainwise.operators.reports import monthly_series, slicer_options
 from grainwise.plans import sales_jobs, support
 from grainwise.plans.retail import load_retail, sales_star
 from grainwise.plans.support import support_model
-from grainwise.session import work_path
-from grainwise.sources.tables import write_table
+from grainwise.session import version_path
+from grainwise.sources.tables import publish_view, write_table
 
 
 def dashboard_literal_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,11 +148,12 @@ def executive_dashboard_refresh(
     """Store the three datasets and all eighteen widget results; report their sizes.
 
     The datasets are written first, then the widgets, up to ``parallel_jobs``
-    Spark jobs at a time so small widget jobs share the cluster. Returns one
+    Spark jobs at a time so small widget jobs share the cluster. Then each is
+    published as the view ``dashboard_<page>_<name>``. Returns one
     row per stored result: page ('dataset' for the datasets), name and the
     row count read back from the stored table.
     """
-    root = ("dashboard",)
+    root = version_path(spark, base_dir, "dashboard")
     datasets = {
         "ds_sales": sales_jobs.sales_dataset(spark, base_dir),
         "ds_support": support.support_dataset(spark, base_dir),
@@ -162,19 +163,22 @@ def executive_dashboard_refresh(
         stored = dict(
             zip(
                 datasets,
-                pool.map(lambda n: write_table(datasets[n], work_path(spark, *root, n)), datasets),
+                pool.map(lambda n: write_table(datasets[n], f"{root}/{n}"), datasets),
             )
         )
         tiles = _tile_rows(spark, base_dir, stored["ds_sales"])
         stored.update(
-            zip(tiles, pool.map(lambda n: write_table(tiles[n], work_path(spark, *root, n)), tiles))
+            zip(tiles, pool.map(lambda n: write_table(tiles[n], f"{root}/{n}"), tiles))
         )
         widgets = _widgets(stored)
         written = pool.map(
-            lambda key: write_table(widgets[key](), work_path(spark, *root, *key)), widgets
+            lambda key: write_table(widgets[key](), "/".join((root, *key))), widgets
         )
         results = [("dataset", n, stored[n]) for n in datasets]
         results += [(page, name, df) for (page, name), df in zip(widgets, written)]
+    # Readers move to the new version only when all of it is there.
+    for page, name, df in results:
+        publish_view(df, f"dashboard_{page}_{name}")
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(page).alias("page"), F.lit(name).alias("name"), "row_count"

@@ -19,7 +19,7 @@ from grainwise.operators.reports import category_breakdown, kpi_cards, measure_s
 from grainwise.operators.reports import monthly_series, slicer_filter, slicer_options
 from grainwise.plans.retail import load_retail, price_orders, priced_orders_with_products
 from grainwise.plans.retail import sales_model, sales_model_full, sales_star
-from grainwise.session import work_path
+from grainwise.session import version_path
 from grainwise.sources.tables import publish_view, table_scan, write_table
 
 
@@ -37,9 +37,9 @@ def sales_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_fact_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Price orders, drop those after the cut-off and write the sales fact, replaced whole."""
+    """Price orders, drop those after the cut-off and write the sales fact as a new version."""
     t = load_retail(spark, base_dir)
-    return write_table(price_orders(t.orders, t.products), work_path(spark, "sales_fact"))
+    return write_table(price_orders(t.orders, t.products), version_path(spark, base_dir, "sales_fact"))
 
 
 def sales_enriched_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,7 +245,8 @@ def rep_quota_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
     completed revenue over the rep's annual quota, NULL when the quota is 0.
     """
     t = load_retail(spark, base_dir)
-    priced = priced_orders_with_products(t.orders, t.products)
+    # Exact copies of an order row are one order.
+    priced = priced_orders_with_products(t.orders.distinct(), t.products)
     reps = t.reps.select("rep_id", "rep_name", "annual_quota")
     per_year = priced.join(reps, "rep_id", "inner").groupBy(
         "rep_id", "rep_name", F.year("order_date").alias("year"), "annual_quota"

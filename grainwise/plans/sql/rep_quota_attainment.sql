@@ -2,7 +2,7 @@
 WITH priced AS (
   SELECT o.rep_id, o.order_date, o.order_status,
          round(o.quantity * p.list_price * (1 - o.discount_pct), 2) AS revenue
-  FROM retail_orders o JOIN products p ON o.product_id = p.product_id
+  FROM (SELECT DISTINCT * FROM retail_orders) o JOIN products p ON o.product_id = p.product_id
   WHERE o.order_date <= DATE '2025-12-31'
 )
 SELECT r.rep_id, r.rep_name, year(pr.order_date) AS year, r.annual_quota,

@@ -22,7 +22,7 @@ SELECT coalesce(a.month, b.month) AS month,
        coalesce(a.product_category, b.product_category) AS product_category,
        coalesce(a.territory, b.territory) AS territory,
        a.actual_revenue, b.budget_amount,
-       a.actual_revenue - b.budget_amount AS variance,
+       a.actual_revenue - NULLIF(b.budget_amount, 0) AS variance,
        CAST(a.actual_revenue - b.budget_amount AS DOUBLE) / NULLIF(CAST(b.budget_amount AS DOUBLE), 0) AS variance_pct
 FROM actual a FULL OUTER JOIN budget b
   ON a.month IS NOT DISTINCT FROM b.month

@@ -7,8 +7,10 @@ from the session; only a local session without it gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -87,6 +89,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), "grainwise", *parts])
 
 
+def version_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A new path under the shared folder for one refresh of a stored result.
+
+    Results of different source folders are apart, and a refresh writes beside
+    the version before it. Readers of that one are not disturbed, and a refresh
+    that stops midway leaves it whole.
+    """
+    source = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_path(spark, *parts, source, uuid.uuid4().hex)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths can be checked with ``os``."""
     return path[5:] if path.startswith("file:") else path

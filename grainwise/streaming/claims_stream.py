@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,15 @@ from grainwise.sources.schemas import DECLARED
 from grainwise.sources.tables import table_path
 
 
+def _file_columns():
+    """Which file a row came from, for the record of files read."""
+    return (
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_size").alias("size"),
+    )
+
+
 def stream_source_path(path: str) -> str:
     """A path a file stream can watch.
 
@@ -64,9 +74,40 @@ def monthly_totals(partials: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(partials_path: str, result_path: str):
+def check_files_unchanged(spark: SparkSession, source_path: str, state_root: str) -> None:
+    """Refuse to go on if a file that was already counted has been replaced or removed.
+
+    A file stream reads every path once: it would neither count the new content
+    nor take back the old.
+    """
+    try:
+        seen = spark.read.parquet(f"{state_root}/files").select("path", "modified", "size")
+    except AnalysisException:  # nothing has been read yet
+        return
+    now = spark.read.format("binaryFile").load(stream_source_path(source_path))
+    now = now.select("path", F.col("modificationTime").alias("modified"), F.col("length").alias("size"))
+    changed = [row.path for row in seen.exceptAll(now).limit(5).collect()]
+    if changed:
+        raise RuntimeError(
+            f"files already counted were replaced or removed: {changed}; "
+            f"to count everything anew, start the stream with a new state folder"
+        )
+
+
+def _batch_writer(state_root: str):
+    partials_path, result_path = f"{state_root}/partials", f"{state_root}/result"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        (
+            batch.select("path", "modified", "size")
+            .distinct()
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{state_root}/files")
+        )
         (
             _partials(batch)
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -110,14 +151,17 @@ def run_monthly_stream(
     ``max_files_per_batch`` new files, so a large backlog is worked off in
     bounded batches.
     """
+    check_files_unchanged(spark, source_path, state_root)
     stream = (
         spark.readStream.schema(DECLARED["claims"])
         .option("maxFilesPerTrigger", max_files_per_batch)
+        # By default a file much older than the newest one is never read.
+        .option("maxFileAge", "36500d")
         .parquet(stream_source_path(source_path))
     )
     writer = (
-        stream.select("claim_id", "claim_date", "claim_status", "billed_amount")
-        .writeStream.foreachBatch(_batch_writer(f"{state_root}/partials", f"{state_root}/result"))
+        stream.select("claim_id", "claim_date", "claim_status", "billed_amount", *_file_columns())
+        .writeStream.foreachBatch(_batch_writer(state_root))
         .option("checkpointLocation", f"{state_root}/checkpoint")
     )
     if once:

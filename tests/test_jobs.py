@@ -328,17 +328,16 @@ def test_denial_outliers_find_a_planted_provider(spark):
 def test_dashboard_refresh_stores_every_widget_correctly(spark, sf_small):
     from grainwise.plans import expected_sql
     from grainwise.plans.dashboard import executive_dashboard_refresh
-    from grainwise.session import work_path
 
     report = {(r.page, r.name): r.row_count for r in executive_dashboard_refresh(spark, sf_small).collect()}
     assert len(report) == 21 and sum(1 for p, _ in report if p != "dataset") == 18
 
     def stored(*parts):
-        return spark.read.parquet(work_path(spark, "dashboard", *parts))
+        return spark.table("_".join(("dashboard", *parts)))
 
-    compare(stored("ds_sales"), sf_small, expected_sql("sales_dataset"))
-    compare(stored("ds_support"), sf_small, expected_sql("support_dataset"))
-    compare(stored("ds_support_detail"), sf_small, expected_sql("support_ticket_list"))
+    compare(stored("dataset", "ds_sales"), sf_small, expected_sql("sales_dataset"))
+    compare(stored("dataset", "ds_support"), sf_small, expected_sql("support_dataset"))
+    compare(stored("dataset", "ds_support_detail"), sf_small, expected_sql("support_ticket_list"))
     compare(stored("executive", "w_line").toDF("month", "total_revenue"), sf_small,
             expected_sql("revenue_by_month"))
     compare(stored("sales", "w_bar_rep").toDF("rep_name", "total_revenue"), sf_small,
