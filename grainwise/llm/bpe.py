@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from grainwise.llm.storage import chunked, map_arrow
 from grainwise.llm.tokens import ID_TYPE, TokenIds, default_tokenizer
@@ -49,10 +50,18 @@ def chunk_ends(data: bytes, mean: int) -> list[int]:
     return [*ends, len(data)]
 
 
+def _last_split(text: str) -> int:
+    """Start of the last match of ``_SPLIT`` in a text that has one."""
+    end = text.rfind(" ")
+    while end == 0 or text[end - 1].isspace():
+        end = text.rfind(" ", 0, end)
+    return end
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk; at most ``limit`` bytes of chunks are remembered."""
 
-    def __init__(self, path: str, mean: int = 512, limit: int = 64_000_000):
+    def __init__(self, path: str, mean: int = 1_024, limit: int = 16_000_000):
         self.token_ids = TokenIds(path)
         self.mean, self.limit = mean, limit
         self.known: dict[bytes, tuple[str, bytes | None, str]] = {}
@@ -62,10 +71,10 @@ class ChunkEncoder:
         """Text before the first certain split, ids up to the last one, text after it."""
         if data not in self.known:
             text = data.decode()
-            splits = [m.start() for m in _SPLIT.finditer(text)]
-            if splits:
-                inner = self.token_ids.encode(text[splits[0] : splits[-1]])
-                found = (text[: splits[0]], inner, text[splits[-1] :])
+            first = _SPLIT.search(text)
+            if first:
+                start, end = first.start(), _last_split(text)
+                found = (text[:start], self.token_ids.encode(text[start:end]), text[end:])
             else:
                 found = (text, None, "")
             if self.held > self.limit:
@@ -122,12 +131,15 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
     path = tokenizer or default_tokenizer()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        token_ids = TokenIds(path)
+        tokenizer = Tokenizer.from_file(path)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = [x or [] for x in part.column("ids").to_pylist()]
-                texts = token_ids.tokenizer.decode_batch(ids, skip_special_tokens=False)
+                # One by one: the library would start threads of its own for a batch.
+                texts = [
+                    tokenizer.decode(ids.as_py() or [], skip_special_tokens=False)
+                    for ids in part.column("ids")
+                ]
                 yield {"doc_id": part.column("doc_id"), "ids": part.column("ids"), "text": texts}
 
     return map_arrow(encoded.select("doc_id", "ids"), run, "doc_id bigint, ids array<int>, text string")

@@ -36,7 +36,7 @@ class TokenIds(dict):
     ``limit`` words are remembered; then the memory starts afresh.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 250_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
