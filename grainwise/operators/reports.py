@@ -68,6 +68,37 @@ def slicer_options(
     return dataset.groupBy(f.alias(name)).agg(count.alias("row_count"))
 
 
+def slicer_panel(dataset: DataFrame, selections: Mapping[str, Sequence]) -> DataFrame:
+    """Options of several slicers while all of them are set.
+
+    ``selections`` maps each slicer's column to its chosen values; none chosen
+    lets every row pass. ``associated_rows`` counts an option's rows that pass the
+    other slicers. The dataset is read once and counted per combination of values.
+    """
+    counted = dataset.groupBy(*selections).agg(F.count(F.lit(1)).alias("rows"))
+    chosen = {
+        c: F.coalesce(F.col(c).isin(list(values)), F.lit(False)) for c, values in selections.items()
+    }
+    panels = []
+    for field in selections:
+        passes = F.lit(True)
+        for other, values in selections.items():
+            if other != field and values:
+                passes = passes & chosen[other]
+        panels.append(
+            F.struct(
+                F.lit(field).alias("slicer"),
+                F.col(field).cast("string").alias("option"),
+                chosen[field].alias("is_selected"),
+                F.when(passes, F.col("rows")).otherwise(0).alias("passing"),
+            )
+        )
+    options = counted.select("rows", F.inline(F.array(*panels)))
+    return options.groupBy("slicer", "option", "is_selected").agg(
+        F.sum("rows").alias("row_count"), F.sum("passing").alias("associated_rows")
+    ).select("slicer", "option", "is_selected", "row_count", "associated_rows")
+
+
 def slicer_filter(dataset: DataFrame, selections: Mapping[str | Column, object]) -> DataFrame:
     """Apply single-select (a value) and multi-select (a list) choices.
 

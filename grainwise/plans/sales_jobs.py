@@ -7,6 +7,10 @@ are always evaluated at the displayed grain from the star's rows.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +20,10 @@ from grainwise.operators.grouping import metric_subtotals, pivot_matrix
 from grainwise.operators.measures import ratio_sql
 from grainwise.operators.periods import trend_metrics, variance_metrics
 from grainwise.operators.reports import category_breakdown, kpi_cards, measure_scatter
-from grainwise.operators.reports import monthly_series, slicer_filter, slicer_options
+from grainwise.operators.reports import monthly_series, slicer_filter, slicer_options, slicer_panel
 from grainwise.plans.retail import load_retail, price_orders, priced_orders_with_products
 from grainwise.plans.retail import sales_model, sales_model_full, sales_star
-from grainwise.session import version_path
+from grainwise.session import version_path, work_path
 from grainwise.sources.tables import publish_view, table_scan, write_table
 
 
@@ -329,3 +333,72 @@ def assign_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select(
         "order_id", "region", rep.otherwise(OWNER_DEFAULT).cast("int").alias("assigned_rep_id")
     )
+
+
+def dashboard_slicer_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year, segment and region options with the sales rows left under the other selections."""
+    selections = {"year": [2024], "customer_segment": ["Enterprise", "SMB"], "region": []}
+    return slicer_panel(sales_dataset(spark, base_dir), selections)
+
+
+def scorecard(
+    orders: DataFrame, products: DataFrame, reps: DataFrame, budgets: DataFrame, anchor: dt.date
+) -> DataFrame:
+    """Month to date, run rate, budget and prior month per product category and territory.
+
+    Orders and budgets are stacked and summed once, so a cell found on one side only stays.
+    """
+    month = anchor.replace(day=1)
+    prior = (month - dt.timedelta(days=1)).replace(day=1)
+    recent = orders.where(F.col("order_date") >= F.lit(prior))
+    priced = priced_orders_with_products(recent, products, anchor)
+    sold = priced.join(reps.select("rep_id", "territory"), "rep_id").select(
+        "product_category",
+        "territory",
+        F.when(F.col("order_date") >= F.lit(month), F.col("revenue")).alias("mtd"),
+        F.when(F.col("order_date") < F.lit(month), F.col("revenue")).alias("prior"),
+    )
+    planned = budgets.where(F.col("budget_month") == F.lit(month)).select(
+        "product_category", "territory", F.col("budget_amount").alias("budget")
+    )
+    totals = (
+        sold.unionByName(planned, allowMissingColumns=True)
+        .groupBy("product_category", "territory")
+        .agg(*[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("mtd", "prior", "budget")])
+    )
+    days = calendar.monthrange(anchor.year, anchor.month)[1]
+    projected = F.col("mtd").cast("double") * days / anchor.day
+    budget = F.col("budget").cast("double")
+    return totals.select(
+        F.lit(anchor).alias("anchor_date"),
+        "product_category",
+        "territory",
+        F.col("mtd").alias("mtd_revenue"),
+        projected.alias("projected_revenue"),
+        F.col("budget").alias("budget_amount"),
+        (projected - budget).alias("projected_variance"),
+        ((projected - budget) / F.nullif(budget, F.lit(0.0))).alias("projected_variance_pct"),
+        F.col("prior").alias("prior_month_revenue"),
+    )
+
+
+def month_end_scorecard(
+    spark: SparkSession, base_dir: str, anchor: dt.date = dt.date(2025, 11, 18)
+) -> DataFrame:
+    """Store the scorecard of ``anchor`` beside those of other days, and return its rows.
+
+    The table is partitioned by anchor; a rerun replaces that partition alone.
+    """
+    t = load_retail(spark, base_dir)
+    rows = scorecard(t.orders, t.products, t.reps, t.budgets, anchor)
+    source = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    path = work_path(spark, "scorecard", source)
+    (
+        rows.coalesce(1)  # one small row per category and territory
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("anchor_date")
+        .parquet(path)
+    )
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.where(F.col("anchor_date") == F.lit(anchor)).select(*rows.columns)

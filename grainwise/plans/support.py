@@ -8,7 +8,7 @@ separate step that folds and parses them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grainwise.functions.text import fold_priority, parse_iso_timestamp, parse_ticket_timestamp
@@ -16,7 +16,7 @@ from grainwise.operators.measures import measure_avg, measure_count, measure_fil
 from grainwise.operators.model import Dimension, MetricModel
 from grainwise.operators.ordering import with_position
 from grainwise.operators.reports import kpi_cards, monthly_series
-from grainwise.sources.tables import publish_view, table_scan
+from grainwise.sources.tables import inline_lookup, publish_view, table_scan
 
 SUPPORT_MEASURE_NAMES = ["ticket_count", "avg_resolution_hours", "avg_csat", "open_tickets"]
 
@@ -175,3 +175,70 @@ def tickets_by_clean_priority(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("ticket_count"),
         F.count_distinct("priority").alias("spellings"),
     ).withColumnRenamed("clean", "priority")
+
+
+#: What separates the problem area from the rest of a description.
+AREA_SEPARATORS = r" - | -- | — | \| |: "
+#: Hours within which a ticket of each priority should be resolved.
+TARGET_HOURS = [("critical", 8), ("high", 24), ("medium", 48), ("med", 48), ("low", 96)]
+
+
+def ticket_sla_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets per problem area and the share resolved within their priority's target hours."""
+    area = F.lower(F.trim(F.split("issue_description", AREA_SEPARATORS, 2)[0]))
+    tickets = (
+        _tickets(spark, base_dir)
+        .dropDuplicates(["ticket_id"])
+        .select(
+            area.alias("issue_area"), F.lower(F.trim("priority")).alias("urgency"), "resolution_hours"
+        )
+    )
+    timed = inline_lookup(tickets, TARGET_HOURS, "urgency string, target_hours int", "urgency")
+    in_time = F.col("resolution_hours") <= F.col("target_hours")
+    counted = timed.groupBy("issue_area").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count(in_time).alias("judged_tickets"),
+        F.count_if(in_time).alias("within_target"),
+    )
+    rate = F.col("within_target") / F.nullif(F.col("judged_tickets"), F.lit(0))
+    return counted.withColumn("sla_rate", rate)
+
+
+def ticket_backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets created, resolved and still open at the end of every day.
+
+    Tickets without a creation date, or closed at an unknown time, are left out.
+    The running total is over one row per day, not over tickets.
+    """
+    created, resolved = F.col("created_ts").cast("date"), F.col("resolved_ts").cast("date")
+    closed = F.coalesce(F.lower(F.trim("status")).isin("resolved", "closed"), F.lit(False))
+    tickets = (
+        clean_tickets_frame(_tickets(spark, base_dir))
+        .dropDuplicates(["ticket_id"])
+        .where(created.isNotNull() & (resolved.isNotNull() | ~closed))
+    )
+    # ``greatest`` skips NULLs, so a ticket still open keeps no end.
+    end = F.when(resolved.isNotNull(), F.greatest(created, resolved))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    opened = F.struct(created.alias("day"), one.alias("created"), none.alias("resolved"))
+    ended = F.struct(end.alias("day"), none.alias("created"), one.alias("resolved"))
+    daily = (
+        tickets.select(F.inline(F.array(opened, ended)))
+        .where("day IS NOT NULL")
+        .groupBy("day")
+        .agg(F.sum("created").alias("created"), F.sum("resolved").alias("resolved"))
+    )
+    days = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day")
+    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        days.join(daily, "day", "left")
+        .na.fill(0, ["created", "resolved"])
+        .select(
+            "day",
+            F.col("created").alias("created_tickets"),
+            F.col("resolved").alias("resolved_tickets"),
+            F.sum(F.col("created") - F.col("resolved")).over(so_far).alias("open_tickets"),
+        )
+    )

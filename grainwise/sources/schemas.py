@@ -17,6 +17,11 @@ DECLARED = {
         "primary_diagnosis_code string, length_of_stay_days int, is_readmission boolean, "
         "discharge_date date, posted_date date, received_at timestamp, claim_note string"
     ),
+    "claim_submissions": (
+        "claim_id bigint, submission_seq bigint, payer_claim_number string, "
+        "submitted_at timestamp, submission_status string, paid_amount decimal(18,2), "
+        "denial_reason string"
+    ),
     "patients": (
         "patient_id bigint, patient_name string, ssn string, dob date, gender string, "
         "ethnicity string, insurance_type string, plan_name string, state string, "

@@ -16,6 +16,7 @@ import duckdb
 
 SOURCE_TABLES = [
     "claims",
+    "claim_submissions",
     "patients",
     "providers",
     "procedures",
