@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainwise.operators.model import MetricModel
+from grainwise.session import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -181,11 +182,15 @@ def fill_gaps(
     return g.join(t, cond, "left").select(*out)
 
 
-def _bounds(df: DataFrame, date: str, unit: str) -> tuple[dt.date, dt.date] | None:
-    """First and last period start over all rows (one row fetched)."""
-    row = df.agg(
-        F.trunc(F.min(date), unit).alias("first"), F.trunc(F.max(date), unit).alias("last")
-    ).first()
+def _kept(totals: DataFrame) -> DataFrame:
+    """Compute period totals once, so that bounds, members and shares don't read the facts again."""
+    checkpoint_dir(totals.sparkSession)
+    return totals.checkpoint()
+
+
+def _bounds(totals: DataFrame, period: str) -> tuple[dt.date, dt.date] | None:
+    """First and last period of all totals (one row fetched)."""
+    row = totals.agg(F.min(period).alias("first"), F.max(period).alias("last")).first()
     if row is None or row["first"] is None:
         return None
     return row["first"], row["last"]
@@ -208,12 +213,13 @@ def trend_metrics(
     monthly = df.groupBy(F.col(dim), F.trunc(F.col(date), "MM").alias("month")).agg(
         F.sum(value).alias(value_name), F.count(F.lit(1)).alias("__rows")
     )
+    monthly = _kept(monthly)
     value_type = monthly.schema[value_name].dataType
-    bounds = _bounds(df, date, "MM")
+    bounds = _bounds(monthly, "month")
     if bounds is None:
         full = monthly.select(dim, "month", value_name).limit(0)
     else:
-        members = df.select(dim).distinct()
+        members = monthly.select(dim).distinct()
         full = fill_gaps(monthly, members, dim, "month", *bounds, 1, [value_name], "__rows")
         full = full.select(dim, "month", value_name)
     w = Window.partitionBy(dim).orderBy("month")
@@ -248,12 +254,13 @@ def share_trend(
         *[F.sum(src).alias(name) for name, src in values.items()],
         F.count(F.lit(1)).alias("__rows"),
     )
-    bounds = _bounds(df, date, unit)
+    totals = _kept(totals)
+    bounds = _bounds(totals, "period_start")
     if bounds is None:
         full = totals.select(dim, "period_start", *values).limit(0)
         period_totals = full.select("period_start", *values)
     else:
-        members = df.select(dim).distinct()
+        members = totals.select(dim).distinct()
         full = fill_gaps(totals, members, dim, "period_start", *bounds, step_months, list(values), "__rows")
         # One row per period, and the number of periods is known from the
         # bounds, so this side is safe to broadcast whatever the member count.

@@ -40,10 +40,14 @@ class ClaimsTables:
     facilities: DataFrame
 
 
-def load_claims(spark: SparkSession, base_dir: str) -> ClaimsTables:
-    """Lazy scans of the claims source tables under ``base_dir``."""
+def load_claims(spark: SparkSession, base_dir: str, spread: bool = True) -> ClaimsTables:
+    """Lazy scans of the claims source tables under ``base_dir``.
+
+    ``spread`` deals claims held in very few files over all cores, at the price
+    of a shuffle; without it they are read as they lie.
+    """
     return ClaimsTables(
-        claims=table_scan(spark, base_dir, "claims", spread=True),
+        claims=table_scan(spark, base_dir, "claims", spread=spread),
         patients=table_scan(spark, base_dir, "patients"),
         providers=table_scan(spark, base_dir, "providers"),
         procedures=table_scan(spark, base_dir, "procedures"),

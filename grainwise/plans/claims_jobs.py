@@ -496,7 +496,8 @@ def projected_claims_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 def summary_rollup_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment and denial rates per facility region from the summary's additive parts."""
     m = claims_model(load_claims(spark, base_dir), groups=EXEMPT)
-    summary = claims_summary(m)
+    parts = ["total_billed", "total_paid", "claim_count", "denied_claims"]
+    summary = m.query(SUMMARY_DIMENSIONS, parts)
     return rollup_ratio(
         summary,
         ["facility_region"],

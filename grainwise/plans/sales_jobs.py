@@ -207,7 +207,9 @@ def customer_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_slicer_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue by category after a single-select year and a multi-select segment."""
-    star = sales_star(load_retail(spark, base_dir))
+    # The year as a date range reaches the Parquet scan; a computed year does not.
+    in_year = F.col("order_date").between(F.lit(dt.date(2024, 1, 1)), F.lit(dt.date(2024, 12, 31)))
+    star = sales_star(load_retail(spark, base_dir)).where(in_year)
     kept = slicer_filter(star, {"year": 2024, "customer_segment": ["Enterprise", "SMB"]})
     return kept.groupBy("product_category").agg(
         F.sum("revenue").alias("total_revenue"), F.count(F.lit(1)).alias("order_count")

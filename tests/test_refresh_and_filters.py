@@ -102,3 +102,13 @@ def test_stream_reads_old_files_and_refuses_replaced_ones(spark, sf_tiny, tmp_pa
     shutil.copy(part(1), source / "a.parquet")
     with pytest.raises(RuntimeError, match="replaced or removed"):
         run_monthly_stream(spark, str(source), state)
+
+
+def test_trends_read_the_facts_once(spark, sf_tiny):
+    # Everything after the stored period totals works without the source files.
+    assert sales_jobs.sales_trend(spark, sf_tiny).inputFiles() == []
+
+
+def test_slicer_year_reaches_the_scan(spark, sf_tiny, capsys):
+    sales_jobs.sales_slicer_filter(spark, sf_tiny).explain("formatted")
+    assert "GreaterThanOrEqual(order_date,2024-01-01)" in capsys.readouterr().out
