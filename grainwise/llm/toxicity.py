@@ -1,21 +1,22 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts are indexed by the terms that speak for toxicity in them: words
-and word beginnings whose texts are mostly labelled toxic. The index keeps, per
-term and block of examples, the largest weight. A document's search bounds the
-cosine within every block by these maxima, looks into blocks in falling order,
-and stops when no other block can hold a nearer example, so the nearest are exact.
-Examples vote by their similarity; held-out votes calibrate the score.
+Every labelled text is indexed by all of its words, weighted by TF-IDF with the
+frequencies of all documents. A document's cosine with each example is computed
+exactly: the commonest words, which nearly every example has, through one dense
+product for many documents at once, all others through their lists of examples.
+The nearest examples vote by their similarity. Words found mostly in toxic
+examples are a second signal, and votes among the examples calibrate the score.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,157 +25,183 @@ from grainwise.llm.models import bounded_sample, fit_logistic, logit, probabilit
 from grainwise.llm.storage import chunked, map_arrow, stored
 from grainwise.sources.tables import table_scan
 
-STEM = 4  # letters of a longer word that count as a term of their own
-BLOCK = 64  # examples per block of the index
-_WORD = re.compile(r"\w+")
+COMMON = 256  # terms whose weights are kept for every example
+TOGETHER = 32  # documents per dense product
+PIECE = 16  # examples per dense product; small products start no threads of their own
 
 
-def term_counts(text: str | None, only: set[str] | None = None) -> Counter:
-    """How often each word, in lower case, and each word beginning occurs.
+def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Distinct words of each text, in lower case, and how often they occur.
 
-    ``only`` restricts the terms. A beginning is marked by ``*``.
+    Returns parallel arrays of text number, word number and count, sorted by
+    text, and the words themselves.
     """
-    words = _WORD.findall((text or "").lower())
-    found: Counter = Counter()
-    # A text repeats most words, so terms are looked up once per distinct word.
-    for word in set(words):
-        for term in (word, word[:STEM] + "*") if len(word) > STEM else (word,):
-            if only is None or term in only:
-                found[term] += words.count(word) if only is not None else 1
-    return found
+    lower = pc.utf8_lower(pc.fill_null(texts, ""))
+    split = pc.split_pattern_regex(lower, pattern=r"[^\pL\pM\pN_]+")
+    owner = pc.list_parent_indices(split).to_numpy()
+    coded = pc.list_flatten(split).dictionary_encode()
+    words, size = coded.dictionary, max(len(coded.dictionary), 1)
+    pairs, counts = np.unique(
+        owner.astype(np.int64) * size + coded.indices.to_numpy(), return_counts=True
+    )
+    text, word = np.divmod(pairs, size)
+    blank = pc.index(words, "").as_py()  # before and after the first and last word
+    real = word != blank
+    return text[real], word[real], counts[real], words
 
 
 class ExampleIndex:
-    """Block-max inverted index of unit TF-IDF vectors.
+    """Inverted index of unit TF-IDF vectors.
 
-    ``examples`` are the term counts of each example; terms outside
-    ``frequencies`` (texts per term, of ``total``) are ignored.
+    ``example``, ``term`` and ``count`` are parallel arrays, one entry per
+    distinct term of an example, of ``size`` examples. ``idf`` holds a weight per
+    term and, last, that of terms that no example has; their number is -1.
     """
 
-    def __init__(self, examples: Sequence[Counter], frequencies: dict[str, int], total: int):
-        self.idf = {t: np.log((total + 1) / (n + 1)) + 1 for t, n in frequencies.items()}
-        self.size = len(examples)
-        postings: dict[str, list[tuple[int, float]]] = {}
-        for example, counts in enumerate(examples):
-            for term, weight in self.vector(counts).items():
-                postings.setdefault(term, []).append((example, weight))
-        #: Per term: blocks, largest weight in each, first posting of each and the end.
-        self.blocks: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        self.postings: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for term, found in postings.items():
-            ids, weights = np.array([x[0] for x in found]), np.array([x[1] for x in found])
-            blocks, starts = np.unique(ids // BLOCK, return_index=True)
-            self.blocks[term] = (
-                blocks, np.maximum.reduceat(weights, starts), np.append(starts, len(ids))
-            )
-            self.postings[term] = (ids, weights)
-
-    def vector(self, counts: Counter) -> dict[str, float]:
-        """Unit vector of (1 + ln tf) * idf."""
-        weights = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items() if t in self.idf}
-        norm = np.sqrt(sum(w * w for w in weights.values()))
-        return {t: float(w / norm) for t, w in weights.items()}
-
-    def nearest(self, counts: Counter, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine above zero, ties to the lower number."""
-        query = {t: w for t, w in self.vector(counts).items() if t in self.blocks}
-        bounds = np.zeros(self.size // BLOCK + 1)
-        for term, weight in query.items():
-            blocks, largest, _ = self.blocks[term]
-            bounds[blocks] += weight * largest
-        ids, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            # Rounding may leave a bound a little under the score that it bounds.
-            if bounds[block] == 0 or bounds[block] < least - 1e-9:
-                break
-            cosines = np.zeros(BLOCK)
-            for term, weight in query.items():
-                blocks, _, starts = self.blocks[term]
-                at = int(np.searchsorted(blocks, block))
-                if at < len(blocks) and blocks[at] == block:
-                    part = slice(starts[at], starts[at + 1])
-                    examples, weights = self.postings[term]
-                    cosines[examples[part] - block * BLOCK] += weight * weights[part]
-            hits = np.nonzero(cosines)[0]
-            ids = np.concatenate([ids, hits + block * BLOCK])
-            scores = np.concatenate([scores, cosines[hits]])
-            order = np.lexsort((ids, -scores.round(12)))[:k]
-            ids, scores = ids[order], scores[order]
-            if len(ids) == k:
-                least = scores[-1]
-        return ids, scores
+    def __init__(
+        self, example: np.ndarray, term: np.ndarray, count: np.ndarray, size: int, idf: np.ndarray
+    ):
+        self.size, self.idf = size, idf
+        order = np.lexsort((example, term))
+        self.examples = example[order].astype(np.int64)
+        self.weights = self.unit(example, term, count, size)[order]
+        self.lengths = np.bincount(term, minlength=len(idf))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        common = np.argsort(-self.lengths, kind="stable")[:COMMON]
+        self.column = np.full(len(idf), -1)
+        self.column[common] = np.arange(len(common))
+        self.dense = np.zeros((size // PIECE + 1, len(common), PIECE))
+        for row, t in enumerate(common):
+            part = slice(self.starts[t], self.starts[t] + self.lengths[t])
+            piece, place = np.divmod(self.examples[part], PIECE)
+            self.dense[piece, row, place] = self.weights[part]
+        self.lengths[common] = 0
+
+    def unit(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
+        """Entries of the texts' unit vectors of (1 + ln tf) * idf."""
+        weights = (1 + np.log(count)) * self.idf[term]
+        return weights / np.sqrt(np.bincount(text, weights**2, minlength=n))[text]
+
+    def nearest(
+        self, text: np.ndarray, term: np.ndarray, count: np.ndarray, n: int, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per text, the ``k`` examples of highest cosine above zero, ties to the lower number.
+
+        The arrays describe ``n`` texts as those of the examples, sorted by text.
+        """
+        weights = self.unit(text, term, count, n)
+        ends = np.searchsorted(text, np.arange(n + 1))
+        for first in range(0, n, TOGETHER):
+            last = min(first + TOGETHER, n)
+            part = slice(ends[first], ends[last])
+            column = self.column[term[part]]
+            common = column >= 0
+            left = np.zeros((last - first, self.dense.shape[1]))
+            left[text[part][common] - first, column[common]] = weights[part][common]
+            cosines = np.matmul(left, self.dense)
+            for row in range(first, last):
+                part = slice(ends[row], ends[row + 1])
+                known = cosines[:, row - first].reshape(-1)[: self.size]
+                yield self._best(known, term[part], weights[part], k)
+
+    def _best(
+        self, cosines: np.ndarray, term: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        lengths = self.lengths[term]
+        before = np.cumsum(lengths) - lengths
+        at = np.repeat(self.starts[term] - before, lengths) + np.arange(lengths.sum())
+        products = self.weights[at] * np.repeat(weights, lengths)
+        cosines = cosines + np.bincount(self.examples[at], products, minlength=self.size)
+        least = np.partition(cosines, -k)[-k] if self.size > k else 0.0
+        # Rounding may part equal cosines, so all near the last place are compared.
+        hits = np.nonzero((cosines > 0) & (cosines >= least - 1e-9))[0]
+        best = hits[np.lexsort((hits, -cosines[hits].round(12)))[:k]]
+        return best, cosines[best]
 
 
 class NeighbourVote:
-    """Calibrated share of toxic neighbours, weighted by similarity."""
+    """Calibrated vote of the nearest examples, beside the share of telling words.
 
-    def __init__(self, index: ExampleIndex, labels: np.ndarray, base: float, k: int):
-        self.index, self.labels, self.base, self.k = index, labels, base, k
-        self.weights = np.array([1.0, 0.0])
+    ``example``, ``term``, ``count`` and ``idf`` are those of the index, and
+    ``telling`` marks the terms that speak for toxicity. Only the counts travel,
+    in small types; a worker builds the index from them when it first needs it.
+    """
 
-    def share(self, ids: np.ndarray, scores: np.ndarray) -> float:
+    def __init__(
+        self, example: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray,
+        words: pa.Array, ids: np.ndarray, labels: np.ndarray, telling: np.ndarray, k: int,
+    ):
+        order = np.argsort(term, kind="stable")
+        self.examples = example.astype(np.min_scalar_type(len(ids)))[order]
+        self.counts = count.astype(np.min_scalar_type(count.max(initial=1)))[order]
+        self.lengths = np.bincount(term, minlength=len(words))
+        self.idf, self.words, self.ids, self.labels = idf, words, ids, labels
+        self.telling, self.k = telling, k
+        self.base = labels.mean() if len(labels) else 0.0
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        term = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        examples, counts = self.examples.astype(np.int64), self.counts.astype(np.int64)
+        return ExampleIndex(examples, term, counts, len(self.ids), self.idf)
+
+    def judge(
+        self, texts: pa.Array, own: Sequence[int] | None = None
+    ) -> Iterator[tuple[list[float], np.ndarray, np.ndarray]]:
+        """Both signals of each text, and its nearest examples with their cosines.
+
+        ``own`` are the ids of texts that are examples and may not vote for themselves.
+        """
+        text, word, count, words = term_counts(texts)
+        known = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy()
+        term, n = known[word], len(texts)
+        total = np.bincount(text, count, minlength=n)
+        telling = np.bincount(text, count * self.telling[term], minlength=n) / np.maximum(total, 1)
+        more = self.k + (own is not None)
+        for row, (found, cosines) in enumerate(self.index.nearest(text, term, count, n, more)):
+            if own is not None:
+                rest = self.ids[found] != own[row]
+                found, cosines = found[rest], cosines[rest]
+            found, cosines = found[: self.k], cosines[: self.k]
+            signals = [self.share(found, cosines), float(np.log(telling[row] + 0.003))]
+            yield signals, found, cosines
+
+    def share(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """Log odds of the vote; the base rate counts as one distant neighbour."""
         prior = 0.2
-        share = (scores @ self.labels[ids] + prior * self.base) / (scores.sum() + prior)
+        share = (cosines @ self.labels[found] + prior * self.base) / (cosines.sum() + prior)
         share = min(max(share, 1e-6), 1 - 1e-6)
         return float(np.log(share / (1 - share)))
 
-    def calibrate(self, examples: Sequence[Counter], others: np.ndarray) -> None:
-        """Fit the score on every example's vote without itself.
-
-        ``others`` holds the labels of sampled texts without any indexed term.
-        """
-        votes = []
-        for own, counts in enumerate(examples):
-            ids, scores = self.index.nearest(counts, self.k + 1)
-            rest = ids != own
-            votes.append(self.share(ids[rest][: self.k], scores[rest][: self.k]))
-        nothing = self.share(np.zeros(0, np.int64), np.zeros(0))
-        x = np.array(votes + [nothing] * len(others))[:, None]
-        self.weights = fit_logistic(x, np.concatenate([self.labels, others]))
-
-    def score(self, ids: np.ndarray, scores: np.ndarray) -> float:
-        return float(probability(logit(np.array([self.share(ids, scores)]), self.weights)))
 
+def telling_terms(toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Which terms have mostly toxic texts, beyond chance, given their text counts."""
+    z, n = 2.0, np.maximum(total, 1)
+    share = toxic / n
+    spread = z * np.sqrt(share * (1 - share) / n + z * z / (4 * n * n))
+    return (share + z * z / (2 * n) - spread) / (1 + z * z / n) > 0.5
 
-def telling_terms(sample: DataFrame, max_terms: int) -> dict[str, int]:
-    """Terms whose texts are mostly toxic, beyond chance, with their text counts.
 
-    ``sample`` has ``label`` and ``text``. Equal texts count once per task.
-    """
+def document_frequencies(texts: DataFrame, words: pa.Array) -> tuple[np.ndarray, int]:
+    """In how many of all texts each of ``words`` occurs, and the number of texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        texts: dict[str, int] = {}
-        for batch in batches:
-            texts.update(zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()))
-        total: Counter = Counter()
-        toxic: Counter = Counter()
-        for text, label in texts.items():
-            terms = term_counts(text)
-            total.update(terms.keys())
-            if label:
-                toxic.update(terms.keys())
-        yield {
-            "term": list(toxic),
-            "toxic": list(toxic.values()),
-            "total": [total[t] for t in toxic],
-        }
-        clean = [t for t in total if t not in toxic]
-        yield {"term": clean, "toxic": [0] * len(clean), "total": [total[t] for t in clean]}
-
-    z = 2.0
-    share = F.col("toxic") / F.col("total")
-    spread = z * F.sqrt(share * (1 - share) / F.col("total") + z * z / (4 * F.col("total") ** 2))
-    least = (share + z * z / (2 * F.col("total")) - spread) / (1 + z * z / F.col("total"))
-    terms = (
-        map_arrow(sample, count, "term string, toxic bigint, total bigint")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .where(least > 0.5)
-        .orderBy(least.desc(), "term")
-        .limit(max_terms)
-    )
-    return {row["term"]: row["total"] for row in terms.collect()}
+        total = np.zeros(len(shared.value) + 1, np.int64)  # the last counts the texts
+        for batch in chunked(batches, "text"):
+            _, word, _, found = term_counts(batch.column("text"))
+            known = pc.fill_null(pc.index_in(found, value_set=shared.value), -1).to_numpy()
+            times = np.bincount(word, minlength=len(found))
+            total[known[known >= 0]] += times[known >= 0]
+            total[-1] += batch.num_rows
+        term = np.nonzero(total)[0]
+        yield {"term": term, "texts": total[term]}
+
+    counts = map_arrow(texts, count, "term bigint, texts bigint").groupBy("term")
+    rows = counts.agg(F.sum("texts").alias("texts")).toArrow()
+    total = np.zeros(len(words) + 1, np.int64)
+    total[rows["term"].to_numpy()] = rows["texts"].to_numpy()
+    return total[:-1], int(total[-1])
 
 
 def toxicity_scores(
@@ -186,7 +213,6 @@ def toxicity_scores(
     carry: Sequence[str] | None = None,
     neighbours: int = 10,
     max_examples: int = 20_000,
-    max_terms: int = 4_000,
 ) -> DataFrame:
     """Score how toxic every whole text is, between 0 and 1.
 
@@ -195,9 +221,10 @@ def toxicity_scores(
     them are used, so the index that every task receives is bounded. Returns,
     per row of ``docs``, the struct ``row`` of its columns (or of those in
     ``carry``), ``score``, ``predicted`` (1 from one half on) and ``evidence``:
-    the nearest examples with their label and cosine. Texts without a telling
-    term, NULL and empty ones included, have no evidence and score the rate of
-    such texts; without any labels every score is near zero.
+    the nearest examples with their label and cosine. Words that no example has
+    weigh as much as one found in a single document. Texts that share no word
+    with any example, NULL and empty ones included, have no evidence; without
+    any toxic example every score is near zero.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
@@ -207,25 +234,25 @@ def toxicity_scores(
     sample = stored(
         docs.join(chosen, F.col(id_col) == F.col("id")).select("id", "label", text), "examples"
     )
-    terms = telling_terms(sample.select("label", "text"), max_terms)
-    vote, example_ids = _fit(sample, terms, neighbours)
-    shared = docs.sparkSession.sparkContext.broadcast((vote, example_ids))
+    vote = _index(sample, docs.select(text), neighbours)
+    shared = docs.sparkSession.sparkContext.broadcast(vote)
+    weights = _calibrate(sample, shared)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        vote, example_ids = shared.value
-        only = set(vote.index.idf)
+        vote = shared.value
         for batch in chunked(batches, "text"):
-            out: dict = {"row": batch.column("row"), "score": [], "predicted": [], "evidence": []}
-            for value in batch.column("text").to_pylist():
-                ids, cosines = vote.index.nearest(term_counts(value, only), vote.k)
-                p = vote.score(ids, cosines)
-                out["score"].append(p)
-                out["predicted"].append(int(p >= 0.5))
-                found = zip(example_ids[ids].tolist(), vote.labels[ids].tolist(), cosines.tolist())
-                out["evidence"].append(
-                    [{"example_id": i, "label": int(y), "cosine": c} for i, y, c in found]
-                )
-            yield out
+            signals, evidence = [], []
+            for signal, found, cosines in vote.judge(batch.column("text")):
+                signals.append(signal)
+                near = zip(vote.ids[found].tolist(), vote.labels[found].tolist(), cosines.tolist())
+                evidence.append([{"example_id": i, "label": int(y), "cosine": c} for i, y, c in near])
+            p = probability(logit(np.array(signals), weights))
+            yield {
+                "row": batch.column("row"),
+                "score": p,
+                "predicted": (p >= 0.5).astype(np.int32),
+                "evidence": evidence,
+            }
 
     rows = docs.select(F.struct(*(carry or docs.columns)).alias("row"), text)
     schema = StructType([rows.schema["row"]]).add("score", "double").add("predicted", "integer")
@@ -235,31 +262,61 @@ def toxicity_scores(
     return map_arrow(rows, score, StructType([*schema, *evidence]))
 
 
-def _fit(sample: DataFrame, terms: dict[str, int], k: int) -> tuple[NeighbourVote, np.ndarray]:
-    """Index and calibrate on the sampled texts, reduced to ``terms`` by the executors."""
-    only = set(terms)
+def _index(sample: DataFrame, texts: DataFrame, k: int) -> NeighbourVote:
+    """Index all words of the sampled texts, which the executors count."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            counts = [term_counts(x, only) for x in batch.column("text").to_pylist()]
+        for batch in chunked(batches, "text"):
+            text, word, count, words = term_counts(batch.column("text"))
+            ends = pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32())
             yield {
                 "id": batch.column("id"),
                 "label": batch.column("label"),
-                "terms": [list(x) for x in counts],
-                "counts": [list(x.values()) for x in counts],
+                "print": batch.column("print"),
+                "words": pa.ListArray.from_arrays(ends, words.take(pa.array(word))),
+                "counts": pa.ListArray.from_arrays(ends, pa.array(count, pa.int32())),
             }
 
-    schema = "id bigint, label int, terms array<string>, counts array<bigint>"
-    rows = map_arrow(sample, reduce, schema).orderBy("id").toArrow().to_pylist()
-    found = [row for row in rows if row["terms"]]
-    examples = [Counter(dict(zip(row["terms"], row["counts"]))) for row in found]
-    index = ExampleIndex(examples, terms, len(rows))
-    labels = np.array([row["label"] for row in found], float)
-    others = np.array([row["label"] for row in rows if not row["terms"]], float)
-    base = sum(row["label"] for row in rows) / max(len(rows), 1)
-    vote = NeighbourVote(index, labels, base, k)
-    vote.calibrate(examples, others)
-    return vote, np.array([row["id"] for row in found], np.int64)
+    schema = "id bigint, label int, print bigint, words array<string>, counts array<int>"
+    marked = sample.select("id", "label", "text", F.xxhash64("text").alias("print"))
+    rows = map_arrow(marked, reduce, schema).toArrow().sort_by("id").combine_chunks()
+    column = {name: _whole(rows[name]) for name in rows.column_names}
+    example = pc.list_parent_indices(column["words"]).to_numpy()
+    coded = pc.list_flatten(column["words"]).dictionary_encode()
+    words, term = coded.dictionary, coded.indices.to_numpy()
+    count = pc.list_flatten(column["counts"]).to_numpy()
+    labels = column["label"].to_numpy().astype(float)
+
+    # A text that was copied often says no more about its words than one.
+    once = np.zeros(len(labels), bool)
+    once[np.unique(column["print"].to_numpy(), return_index=True)[1]] = True
+    single = once[example]
+    total = np.bincount(term[single], minlength=len(words))
+    toxic = np.bincount(term[single], labels[example[single]], minlength=len(words))
+    telling = np.append(telling_terms(toxic, total), False)
+
+    frequencies, n = document_frequencies(texts, words)
+    idf = np.log((n + 1) / (np.append(frequencies, 1) + 1)) + 1
+    ids = column["id"].to_numpy()
+    return NeighbourVote(example, term, count, idf, words, ids, labels, telling, k)
+
+
+def _whole(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+
+
+def _calibrate(sample: DataFrame, shared: Broadcast) -> np.ndarray:
+    """Weights of both signals, from every example judged without itself."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in chunked(batches, "text"):
+            judged = shared.value.judge(batch.column("text"), batch.column("id").to_pylist())
+            signals = np.array([signal for signal, _, _ in judged])
+            yield {"label": batch.column("label"), "near": signals[:, 0], "told": signals[:, 1]}
+
+    rows = map_arrow(sample, judge, "label int, near double, told double").toArrow()
+    signals = np.column_stack([rows["near"].to_numpy(), rows["told"].to_numpy()])
+    return fit_logistic(signals, rows["label"].to_numpy())
 
 
 def is_held_out(doc_id: str):

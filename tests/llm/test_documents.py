@@ -127,17 +127,34 @@ def test_nearest_examples_equal_brute_force():
     pick = np.random.default_rng(3)
     terms = [f"t{i}" for i in range(12)]
     examples = [Counter(pick.choice(terms, pick.integers(1, 9)).tolist()) for _ in range(300)]
-    index = ExampleIndex(examples, {t: sum(t in e for e in examples) for t in terms}, 300)
-    vectors = [index.vector(e) for e in examples]
-    for query in examples[:60]:
-        q = index.vector(query)
+    idf = np.append(1 + pick.random(12), 3.0)
+    entries = [(i, int(t[1:]), n) for i, e in enumerate(examples) for t, n in sorted(e.items())]
+    columns = [np.array(x) for x in zip(*entries)]
+    index = ExampleIndex(*columns, 300, idf)
+    vectors = []
+    for e in examples:
+        v = {t: (1 + np.log(n)) * idf[int(t[1:])] for t, n in e.items()}
+        norm = np.sqrt(sum(w * w for w in v.values()))
+        vectors.append({t: w / norm for t, w in v.items()})
+    for q, (ids, scores) in zip(vectors, index.nearest(*columns, 300, 7), strict=True):
         cosines = [round(sum(w * v.get(t, 0) for t, w in q.items()), 12) for v in vectors]
         best = sorted((i for i in range(300) if cosines[i]), key=lambda i: (-cosines[i], i))[:7]
-        ids, scores = index.nearest(query, 7)
         assert ids.tolist() == best
         assert np.allclose(scores, [cosines[i] for i in best])
 
 
+def test_clean_examples_and_plain_words_are_evidence(spark):
+    # Made up: no word is found mostly in toxic texts, and one toxic example is copied.
+    rows = [(i, invent(i, 40), "en", "s", 300) for i in range(60)]
+    rows += [(100, rows[7][1], "en", "s", 300), (101, rows[8][1], "en", "s", 300)]
+    labels = spark.createDataFrame([(i, int(i == 7)) for i in range(60)], "doc_id bigint, toxic int")
+    found = toxicity_scores(spark.createDataFrame(rows, DOCS), labels).collect()
+    nearest = {r.row.doc_id: r.evidence[0] for r in found if r.row.doc_id >= 100}
+    assert (nearest[100].example_id, nearest[100].label) == (7, 1)
+    assert (nearest[101].example_id, nearest[101].label) == (8, 0)
+    assert np.allclose([x.cosine for x in nearest.values()], 1)
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     # Made up: every third text holds mild stand-ins for insults, every fourth is shouted junk.
     rows = []
