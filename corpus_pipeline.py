@@ -33,10 +33,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = simhash_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of every near-duplicate group: the smallest id, rows without an id last.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+    groups = simhash_groups(keyed, id_col="row_key").select(
+        F.col("doc_id").alias("row_key"), "component_id"
+    )
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = (
+        keyed.select("doc_id", "row_key")
+        .join(groups, "row_key")
+        .groupBy("component_id")
+        .agg(F.min_by("row_key", rank).alias("row_key"))
+    )
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

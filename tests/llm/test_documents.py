@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import cut_repeats, drop_near_copies
 from grainwise.llm.bpe import ChunkEncoder, decode_documents, encode_documents
 from grainwise.llm.components import connected_components
 from grainwise.llm.packing import pack_documents
@@ -34,6 +35,17 @@ def library():
     return Tokenizer.from_file(default_tokenizer())
 
 
+def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
+    # Made-up texts: two without an id, one stored twice under the same id, one copied.
+    a, b, c, d = (invent(900 + i, 80) for i in range(4))
+    rows = [(None, a), (None, b), (7, c), (7, c), (9, d), (8, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], DOCS)
+    kept = drop_near_copies(spark, docs, "")
+    expected = Counter([(None, a), (None, b), (7, c), (8, d)])
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == expected
+    assert Counter((r.doc_id, r.text) for r in cut_repeats(spark, kept, "").collect()) == expected
+
+
 def _groups(links: list[tuple[int, int]], nodes: set[int]) -> dict[int, int]:
     low = {n: n for n in nodes}
     changed = True
