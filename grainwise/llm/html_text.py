@@ -40,13 +40,15 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold article text.
 OUTSIDE = frozenset("aside button footer form head nav select".split())
-#: Words in class, id or role that name something other than the article.
+#: Whole names in class, id or role of something other than the article.
 OTHER_PARTS = frozenset(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies footer "
     "menu nav navigation newsletter notice pagination popup promo related share sharing sidebar "
     "social sponsored subscribe toolbar widget".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: Elements that are not judged by their names.
+UNNAMED = ARTICLE | {"html", "body"}
 TAG_COST = 0.2
 
 
@@ -61,6 +63,19 @@ class Run:
     breaks: bool  # a tag that ends a line
 
 
+@dataclass
+class Element:
+    """An element of the page, below its parent."""
+
+    tag: str
+    kind: str = ""
+    inside: bool = False  # of an article element
+    outside: bool = False  # never article text, by its tag
+    named: bool = False  # as something other than the article
+    parent: Element | None = None
+    other: bool = False  # it or one around it is not article text
+
+
 @dataclass
 class Weights:
     """Score of a word by kind of block; unknown kinds score as ``default``."""
@@ -69,41 +84,53 @@ class Weights:
     default: float = 1.0
 
 
-def runs(page: str) -> Iterator[Run]:
-    """Split a page into texts and tags, each with the blocks it stands in."""
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, kind, inside, other
+def runs(page: str) -> list[Run]:
+    """Split a page into texts and tags, each with the blocks it stands in.
+
+    Names do not count for elements around the first article or main element,
+    so a wrapper's class never hides the article.
+    """
+    stack = [Element("")]
+    elements = stack[:]
+    found: list[tuple[Element, str, bool]] = []
+    seen: set[str] = set()
     last = 0
     for match in _TOKEN.finditer(page):
-        block, inside, other = stack[-1][1:] if stack else ("", False, False)
         if match.start() > last:
-            yield Run(page[last : match.start()], block, inside, other, False)
+            found.append((stack[-1], page[last : match.start()], False))
         last = match.end()
         tag = (match["tag"] or "").lower()
+        found.append((stack[-1], "", tag not in INLINE and bool(tag or match["raw"])))
         if match["close"]:
-            at = next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), None)
+            at = next((i for i in reversed(range(len(stack))) if stack[i].tag == tag), None)
             if at is not None:
                 del stack[at:]
         elif tag and tag not in INLINE and tag not in EMPTY:
-            named = " ".join(map("".join, _NAMED.findall(match["attributes"]))).lower()
-            words = re.findall(r"[a-z]+", named)
-            if tag == "p":  # a paragraph ends the one before it
-                while stack and stack[-1][0] == "p":
-                    stack.pop()
-                block, inside, other = stack[-1][1:] if stack else ("", False, False)
-            kind = f"{tag}.{words[0]}" if words else tag
-            inside = inside or tag in ARTICLE
-            leaves = tag in OUTSIDE or (tag == "header" and not inside)
-            other = other or leaves or not OTHER_PARTS.isdisjoint(words)
-            stack.append((tag, kind, inside, other))
-        yield Run("", block, inside, other, tag not in INLINE and bool(tag or match["raw"]))
+            while tag == "p" and stack[-1].tag == "p":  # a paragraph ends the one before it
+                stack.pop()
+            if tag in ARTICLE and tag not in seen:
+                seen.add(tag)
+                for around in stack:
+                    around.named = False
+            names = " ".join(map("".join, _NAMED.findall(match["attributes"]))).lower().split()
+            # Numbers in a name tell pages apart, not kinds of blocks.
+            kind = f"{tag}.{re.sub('[0-9]+', '', names[0])}" if names else tag
+            inside = stack[-1].inside or tag in ARTICLE
+            outside = tag in OUTSIDE or (tag == "header" and not inside)
+            named = tag not in UNNAMED and not OTHER_PARTS.isdisjoint(names)
+            stack.append(Element(tag, kind, inside, outside, named, stack[-1]))
+            elements.append(stack[-1])
     if last < len(page):
-        block, inside, other = stack[-1][1:] if stack else ("", False, False)
-        yield Run(page[last:], block, inside, other, False)
+        found.append((stack[-1], page[last:], False))
+    for element in elements:  # parents come first
+        above = element.parent is not None and element.parent.other
+        element.other = above or element.outside or element.named
+    return [Run(text, e.kind, e.inside, e.other, breaks) for e, text, breaks in found]
 
 
 def main_text(page: str | None, weights: Weights) -> str:
     """Text of the best region; empty if no region scores above zero."""
-    parts = list(runs(page or ""))
+    parts = runs(page or "")
     best = total = 0.0
     start, region = 0, (0, 0)
     for i, part in enumerate(parts):

@@ -106,3 +106,20 @@ def test_conversations_read_back_and_shared_turns_stand_once(spark):
 def test_escaping_is_reversible(text):
     assert unescape(escape(text)) == text
     assert "<|" not in escape(text) and "|>" not in escape(text)
+
+
+def test_names_of_wrappers_do_not_hide_the_article(spark):
+    # Made-up pages.
+    story = "The river rose in the night and the bridge was closed until noon."
+    effects = "Shops along the bank stayed shut and the market moved uphill."
+    pages = [
+        f"<body class='has-sidebar'><article><p>{story}</p></article></body>",
+        f"<div class='no-ads'><p>{story}</p></div>",
+        f"<body class='sidebar'><div class='social'><article><p>{story}</p></article></div></body>",
+        f"<article><p>{story}</p><section id='social-effects'><p>{effects}</p></section></article>",
+        f"<article><p>{story}</p></article><div class='comments'><article>First!</article></div>",
+    ]
+    rows = [(i, "u", page) for i, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert found == {0: story, 1: story, 2: story, 3: f"{story} {effects}", 4: story}
