@@ -45,10 +45,13 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).replace(b"\n", b" \xff ").split()
 
 
-def phrase_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """A hash of every run of ``size`` words."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    total = hashes[: max(len(words) - size + 1, 0)].copy()
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def phrase_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words, given the hash of each word."""
+    total = hashes[: max(len(hashes) - size + 1, 0)].copy()
     for i in range(1, size):
         total = (total ^ (total >> np.uint64(29))) * FACTOR + hashes[i : len(hashes) - size + 1 + i]
     return (total ^ (total >> np.uint64(32))) * FACTOR
@@ -67,7 +70,7 @@ def parse_chunks(docs: DataFrame, lang_col: str, text_col: str, overlap: int) ->
         for batch in chunked(batches, "text"):
             for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = split_words(text or b"") + end
-                cuts = np.flatnonzero(phrase_hashes(words, overlap) % np.uint64(CHUNK) == 0)
+                cuts = np.flatnonzero(phrase_hashes(word_hashes(words), overlap) % np.uint64(CHUNK) == 0)
                 start = 0
                 last = len(words) - overlap
                 for cut in [*cuts[(cuts > 0) & (cuts < last)].tolist(), *([last] if last else [])]:
@@ -126,7 +129,7 @@ def phrase_map(phrases: DataFrame) -> PhraseMap:
                 continue
             langs = [xxhash.xxh3_64_intdigest(x) for x in batch.column("lang").to_pylist()]
             words = [phrase.encode().split(b" ") for phrase in batch.column("phrase").to_pylist()]
-            hashes = np.concatenate([phrase_hashes(x, len(x)) for x in words])
+            hashes = np.concatenate([phrase_hashes(word_hashes(x), len(x)) for x in words])
             cells = np.unique(map_cells(np.array(langs, np.uint64), hashes))
             yield {"block": cells >> BLOCK_BITS, "cell": cells & ((1 << BLOCK_BITS) - 1)}
 
@@ -156,17 +159,18 @@ def count_phrases(chunks: DataFrame, size: int, overlap: int, shorter: PhraseMap
             weight = np.repeat(batch.column("n").to_numpy(), lengths)
             place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             # The phrase starts before the overlap, and has no end of a piece inside.
-            ends = np.cumsum([0, *(word == BREAK for word in words)])
+            hashes = word_hashes(words)
+            ends = np.concatenate([[0], np.cumsum(hashes == word_hashes([BREAK]))])
             at = np.flatnonzero(place < np.repeat(lengths, lengths) - overlap)
             at = at[ends[at + size] == ends[at]]
             if shorter is not None:
-                part = phrase_hashes(words, size - 1)
+                part = phrase_hashes(hashes, size - 1)
                 prints = np.array([xxhash.xxh3_64_intdigest(x) for x in names], np.uint64)
                 for step in (0, 1):
                     at = at[shorter.has(prints[code[at]], part[at + step])]
             if not len(at):
                 continue
-            same = phrase_hashes(words, size)[at] ^ code[at].astype(np.uint64)
+            same = phrase_hashes(hashes, size)[at] ^ code[at].astype(np.uint64)
             _, first, group = np.unique(same, return_index=True, return_inverse=True)
             total = np.zeros(len(first), np.int64)
             np.add.at(total, group, weight[at])
