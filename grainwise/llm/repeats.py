@@ -110,8 +110,11 @@ class Sketch:
 
     def __init__(self, bits: int, packed: bytes | None = None):
         self.bits = bits
-        data = zstd.decompress(packed) if packed else bytes((ROWS << bits) // 8)
-        self.bitmap = np.frombuffer(bytearray(data), np.uint8)
+        # Tasks only read the bitmap, so they use the unpacked bytes as they are.
+        if packed:
+            self.bitmap = np.frombuffer(zstd.decompress(packed), np.uint8)
+        else:
+            self.bitmap = np.zeros((ROWS << bits) // 8, np.uint8)
 
     def __reduce__(self):
         return Sketch, (self.bits, zstd.compress(self.bitmap))
