@@ -63,24 +63,37 @@ class ExampleIndex:
     ):
         self.size, self.idf = size, idf
         order = np.lexsort((example, term))
-        self.examples = example[order].astype(np.int64)
-        self.weights = self.unit(example, term, count, size)[order]
+        self.examples = example[order].astype(np.min_scalar_type(size))
+        self.counts = count[order].astype(np.min_scalar_type(count.max(initial=1)))
         self.lengths = np.bincount(term, minlength=len(idf))
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.ends = np.cumsum(self.lengths)
         common = np.argsort(-self.lengths, kind="stable")[:COMMON]
         self.column = np.full(len(idf), -1)
         self.column[common] = np.arange(len(common))
-        self.dense = np.zeros((size // PIECE + 1, len(common), PIECE))
-        for row, t in enumerate(common):
-            part = slice(self.starts[t], self.starts[t] + self.lengths[t])
-            piece, place = np.divmod(self.examples[part], PIECE)
-            self.dense[piece, row, place] = self.weights[part]
-        self.lengths[common] = 0
+        self.logs = np.append(0, 1 + np.log(np.arange(1, count.max(initial=1) + 1)))
 
-    def unit(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
-        """Entries of the texts' unit vectors of (1 + ln tf) * idf."""
-        weights = (1 + np.log(count)) * self.idf[term]
-        return weights / np.sqrt(np.bincount(text, weights**2, minlength=n))[text]
+    @cached_property
+    def scale(self) -> np.ndarray:
+        """What makes each example's vector one of length one."""
+        squares = np.zeros(self.size)
+        for first in range(0, len(self.idf), 10_000):  # a few terms at a time need little memory
+            terms = slice(first, first + 10_000)
+            lengths, ends = self.lengths[terms], self.ends[terms]
+            part = slice(ends[0] - lengths[0], ends[-1])
+            weights = np.repeat(self.idf[terms], lengths) * self.logs[self.counts[part]]
+            squares += np.bincount(self.examples[part], weights**2, minlength=self.size)
+        return 1 / np.sqrt(np.maximum(squares, 1e-300))
+
+    @cached_property
+    def dense(self) -> np.ndarray:
+        """Weights of the common terms in every example, but for what only depends on one of them."""
+        common = np.flatnonzero(self.column >= 0)
+        dense = np.zeros((self.size // PIECE + 1, len(common), PIECE))
+        for t in common:
+            part = slice(self.ends[t] - self.lengths[t], self.ends[t])
+            piece, place = np.divmod(self.examples[part], PIECE)
+            dense[piece, self.column[t], place] = self.logs[self.counts[part]]
+        return dense
 
     def nearest(
         self, text: np.ndarray, term: np.ndarray, count: np.ndarray, n: int, k: int
@@ -89,7 +102,8 @@ class ExampleIndex:
 
         The arrays describe ``n`` texts as those of the examples, sorted by text.
         """
-        weights = self.unit(text, term, count, n)
+        weights = (1 + np.log(count)) * self.idf[term]
+        weights *= self.idf[term] / np.sqrt(np.bincount(text, weights**2, minlength=n))[text]
         ends = np.searchsorted(text, np.arange(n + 1))
         for first in range(0, n, TOGETHER):
             last = min(first + TOGETHER, n)
@@ -107,11 +121,13 @@ class ExampleIndex:
     def _best(
         self, cosines: np.ndarray, term: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
+        rest = (self.column[term] < 0) & (term >= 0)
+        term, weights = term[rest], weights[rest]
         lengths = self.lengths[term]
-        before = np.cumsum(lengths) - lengths
-        at = np.repeat(self.starts[term] - before, lengths) + np.arange(lengths.sum())
-        products = self.weights[at] * np.repeat(weights, lengths)
+        at = np.repeat(self.ends[term] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        products = self.logs[self.counts[at]] * np.repeat(weights, lengths)
         cosines = cosines + np.bincount(self.examples[at], products, minlength=self.size)
+        cosines *= self.scale
         least = np.partition(cosines, -k)[-k] if self.size > k else 0.0
         # Rounding may part equal cosines, so all near the last place are compared.
         hits = np.nonzero((cosines > 0) & (cosines >= least - 1e-9))[0]
@@ -122,29 +138,17 @@ class ExampleIndex:
 class NeighbourVote:
     """Calibrated vote of the nearest examples, beside the share of telling words.
 
-    ``example``, ``term``, ``count`` and ``idf`` are those of the index, and
-    ``telling`` marks the terms that speak for toxicity. Only the counts travel,
-    in small types; a worker builds the index from them when it first needs it.
+    ``words`` are the index's terms, and ``telling`` marks those that speak for toxicity.
     """
 
     def __init__(
-        self, example: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray,
-        words: pa.Array, ids: np.ndarray, labels: np.ndarray, telling: np.ndarray, k: int,
+        self, index: ExampleIndex, words: pa.Array, ids: np.ndarray, labels: np.ndarray,
+        telling: np.ndarray, k: int,
     ):
-        order = np.argsort(term, kind="stable")
-        self.examples = example.astype(np.min_scalar_type(len(ids)))[order]
-        self.counts = count.astype(np.min_scalar_type(count.max(initial=1)))[order]
-        self.lengths = np.bincount(term, minlength=len(words))
-        self.idf, self.words, self.ids, self.labels = idf, words, ids, labels
+        self.index, self.words, self.ids, self.labels = index, words, ids, labels
         self.telling, self.k = telling, k
         self.base = labels.mean() if len(labels) else 0.0
 
-    @cached_property
-    def index(self) -> ExampleIndex:
-        term = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        examples, counts = self.examples.astype(np.int64), self.counts.astype(np.int64)
-        return ExampleIndex(examples, term, counts, len(self.ids), self.idf)
-
     def judge(
         self, texts: pa.Array, own: Sequence[int] | None = None
     ) -> Iterator[tuple[list[float], np.ndarray, np.ndarray]]:
@@ -229,11 +233,10 @@ def toxicity_scores(
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
     )
-    chosen = F.broadcast(bounded_sample(known, "id", max_examples))
     text = F.col(text_col).alias("text")
-    sample = stored(
-        docs.join(chosen, F.col(id_col) == F.col("id")).select("id", "label", text), "examples"
-    )
+    keyed = docs.select(F.col(id_col).alias("id"), text)
+    chosen = F.broadcast(bounded_sample(known, "id", max_examples))
+    sample = stored(keyed.join(chosen, "id").select("id", "label", "text"), "examples")
     vote = _index(sample, docs.select(text), neighbours)
     shared = docs.sparkSession.sparkContext.broadcast(vote)
     weights = _calibrate(sample, shared)
@@ -249,17 +252,29 @@ def toxicity_scores(
             p = probability(logit(np.array(signals), weights))
             yield {
                 "row": batch.column("row"),
+                "text": batch.column("text") if texts_too else pa.nulls(batch.num_rows, pa.string()),
                 "score": p,
                 "predicted": (p >= 0.5).astype(np.int32),
                 "evidence": evidence,
             }
 
-    rows = docs.select(F.struct(*(carry or docs.columns)).alias("row"), text)
-    schema = StructType([rows.schema["row"]]).add("score", "double").add("predicted", "integer")
+    # The text stands beside the row's other columns, so that it travels once.
+    names = list(carry or docs.columns)
+    texts_too = text_col in names
+    marker = F.lit(None).cast("string").alias(text_col)
+    rows = docs.select(
+        F.struct(*(marker if name == text_col else F.col(name) for name in names)).alias("row"), text
+    )
+    schema = StructType([rows.schema["row"]]).add("text", "string")
+    schema = schema.add("score", "double").add("predicted", "integer")
     evidence = StructType.fromDDL(
         "evidence array<struct<example_id: bigint, label: int, cosine: double>>"
     )
-    return map_arrow(rows, score, StructType([*schema, *evidence]))
+    scored = map_arrow(rows, score, StructType([*schema, *evidence]))
+    whole = F.struct(
+        *(F.col("text").alias(name) if name == text_col else F.col(f"row.`{name}`") for name in names)
+    )
+    return scored.select(whole.alias("row"), "score", "predicted", "evidence")
 
 
 def _index(sample: DataFrame, texts: DataFrame, k: int) -> NeighbourVote:
@@ -298,7 +313,8 @@ def _index(sample: DataFrame, texts: DataFrame, k: int) -> NeighbourVote:
     frequencies, n = document_frequencies(texts, words)
     idf = np.log((n + 1) / (np.append(frequencies, 1) + 1)) + 1
     ids = column["id"].to_numpy()
-    return NeighbourVote(example, term, count, idf, words, ids, labels, telling, k)
+    index = ExampleIndex(example, term, count, len(ids), idf)
+    return NeighbourVote(index, words, ids, labels, telling, k)
 
 
 def _whole(column: pa.ChunkedArray) -> pa.Array:
