@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from grainwise.operators.measures import ratio_sql
 from grainwise.operators.model import MetricModel
-from grainwise.sources.tables import write_table
+from grainwise.sources.stored import publish_stored
 
 
 def metric_total(model: MetricModel, measures: Sequence[str]) -> DataFrame:
@@ -70,16 +70,17 @@ def materialize_summary(
     model: MetricModel,
     dims: Sequence,
     measures: Sequence,
-    path: str,
-    partition_by: Sequence[str] | None = None,
+    base_dir: str,
+    name: str,
 ) -> DataFrame:
-    """Store a model query as a table, replacing it whole, and return it read back.
+    """Store a model query as the current version of ``name``, and return it read back.
 
     Column metadata (display names, formats, additivity) is kept in the
     Parquet schema, so a later roll-up can still refuse parts that do not
     add up.
     """
-    return write_table(model.query(dims, measures), path, partition_by)
+    summary = model.query(dims, measures)
+    return publish_stored(summary.sparkSession, base_dir, name, {name: summary})[name]
 
 
 def reaggregate(dataset: DataFrame, dims: Sequence[str], aggs: dict[str, str]) -> DataFrame:

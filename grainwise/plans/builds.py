@@ -17,25 +17,20 @@ from grainwise.plans.claims import CALENDAR_END, CALENDAR_START, load_claims
 from grainwise.plans.retail import SALES_AS_OF, load_retail, price_orders
 from grainwise.session import version_path, work_path
 from grainwise.sources.schemas import DECLARED
+from grainwise.sources.stored import publish_stored
 from grainwise.sources.tables import conform_schema, publish_view, row_count_audit, save_table
-from grainwise.sources.tables import write_table
 
 # Calendar span of the retail star.
 RETAIL_CALENDAR_START = "2023-01-01"
 
 
-def _write_all(root: str, tables: dict[str, DataFrame]) -> dict:
-    """Write the tables as concurrent Spark jobs; return each one read back."""
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        written = pool.map(lambda n: write_table(tables[n], f"{root}/{n}"), tables)
-        return dict(zip(tables, written))
-
-
 def retail_tables_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write accounts, products, reps, tickets, the calendar and the priced sales fact."""
     t = load_retail(spark, base_dir)
-    written = _write_all(
-        version_path(spark, base_dir, "retail"),
+    written = publish_stored(
+        spark,
+        base_dir,
+        "retail",
         {
             "accounts": conform_schema(t.accounts, DECLARED["accounts"]),
             "products": conform_schema(t.products, DECLARED["products"]),

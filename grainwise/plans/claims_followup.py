@@ -15,7 +15,8 @@ from grainwise.functions.dates import calendar_dim
 from grainwise.operators.definition import model_from_mapping
 from grainwise.plans.claims import CALENDAR_END, CALENDAR_START
 from grainwise.session import version_path
-from grainwise.sources.tables import publish_view, table_scan, write_table
+from grainwise.sources.stored import publish_stored
+from grainwise.sources.tables import table_scan, write_table
 
 OPEN_STATUSES = ["Pending", "Under Review", "Appealed"]
 
@@ -60,9 +61,10 @@ def judge_claims(claims: DataFrame, patients: DataFrame, procedures: DataFrame)
 
 
 def claims_current_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the current claims and the quarantined rows; report every received row by outcome.
+    """Store the current claims and the quarantined rows; report every received row by outcome.
 
-    The tables are published as views ``claims_current`` and ``claims_quarantine``.
+    ``read_stored`` gives both tables of ``claims_current`` to any session: the
+    one of that name and ``claims_quarantine``.
     """
     claims = table_scan(spark, base_dir, "claims")
     judged = write_table(
@@ -74,11 +76,12 @@ def claims_current_build(spark: SparkSession, base_dir: str) -> DataFrame:
         version_path(spark, base_dir, "claims_judged"),
         partition_by=["outcome"],
     )
-    publish_view(judged.where("outcome = 'current'").select(*claims.columns), "claims_current")
-    publish_view(
-        judged.where("outcome IN ('unmatched', 'conflict')").select(*claims.columns, "outcome"),
-        "claims_quarantine",
-    )
+    unusable = judged.where("outcome IN ('unmatched', 'conflict')")
+    tables = {
+        "claims_current": judged.where("outcome = 'current'").select(*claims.columns),
+        "claims_quarantine": unusable.select(*claims.columns, "outcome"),
+    }
+    publish_stored(spark, base_dir, "claims_current", tables)
     stays = F.struct("outcome", F.lit(1).cast("bigint").alias("n"))
     repeats = F.struct(F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("n"))
     parts = F.when(F.col("copies") > 1, F.array(stays, repeats)).otherwise(F.array(stays))
@@ -131,7 +134,7 @@ def denial_cases_build(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(status == "Paid", days).alias("recovery_days"),
         "billed_amount",
     )
-    return write_table(listed, version_path(spark, base_dir, "denial_cases"))
+    return publish_stored(spark, base_dir, "denial_cases", {"denial_cases": listed})["denial_cases"]
 
 
 def payer_denial_reasons(spark: SparkSession, base_dir: str) -> DataFrame:

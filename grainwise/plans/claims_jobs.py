@@ -29,7 +29,7 @@ from grainwise.operators.reports import formatted_metrics
 from grainwise.plans.claims import CLAIMS_MEASURE_NAMES, claim_detail, claims_model
 from grainwise.plans.claims import SUMMARY_DIMENSIONS, SUMMARY_MEASURES, claims_summary
 from grainwise.plans.claims import latest_claim_versions, load_claims
-from grainwise.session import checkpoint_dir, version_path
+from grainwise.session import checkpoint_dir
 from grainwise.sources.tables import publish_view, row_count_audit, table_scan
 
 # The exempt group: its members read protected patient columns unmasked.
@@ -267,11 +267,9 @@ def claims_summary_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def claims_summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the claims summary beside earlier versions and return it read back."""
+    """Store the claims summary as the current ``claims_summary`` and return it read back."""
     m = claims_model(load_claims(spark, base_dir), groups=EXEMPT)
-    return materialize_summary(
-        m, SUMMARY_DIMENSIONS, SUMMARY_MEASURES, version_path(spark, base_dir, "claims_summary")
-    )
+    return materialize_summary(m, SUMMARY_DIMENSIONS, SUMMARY_MEASURES, base_dir, "claims_summary")
 
 
 def masked_claim_detail(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +22,8 @@ from grainwise.operators.reports import category_breakdown, kpi_cards, measure_s
 from grainwise.operators.reports import monthly_series, slicer_filter, slicer_options, slicer_panel
 from grainwise.plans.retail import load_retail, price_orders, priced_orders_with_products
 from grainwise.plans.retail import sales_model, sales_model_full, sales_star
-from grainwise.session import version_path, work_path
-from grainwise.sources.tables import publish_view, table_scan, write_table
+from grainwise.sources.stored import publish_stored, read_stored
+from grainwise.sources.tables import publish_view, table_scan
 
 
 def _full_model(spark: SparkSession, base_dir: str):
@@ -41,9 +40,10 @@ def sales_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_fact_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Price orders, drop those after the cut-off and write the sales fact as a new version."""
+    """Price orders, drop those after the cut-off and store them as the current ``sales_fact``."""
     t = load_retail(spark, base_dir)
-    return write_table(price_orders(t.orders, t.products), version_path(spark, base_dir, "sales_fact"))
+    fact = price_orders(t.orders, t.products)
+    return publish_stored(spark, base_dir, "sales_fact", {"sales_fact": fact})["sales_fact"]
 
 
 def sales_enriched_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -389,18 +389,13 @@ def month_end_scorecard(
 ) -> DataFrame:
     """Store the scorecard of ``anchor`` beside those of other days, and return its rows.
 
-    The table is partitioned by anchor; a rerun replaces that partition alone.
+    A rerun replaces the rows of its anchor, also by none, and keeps all others.
     """
     t = load_retail(spark, base_dir)
     rows = scorecard(t.orders, t.products, t.reps, t.budgets, anchor)
-    source = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    path = work_path(spark, "scorecard", source)
-    (
-        rows.coalesce(1)  # one small row per category and territory
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("anchor_date")
-        .parquet(path)
-    )
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.where(F.col("anchor_date") == F.lit(anchor)).select(*rows.columns)
+    before = read_stored(spark, base_dir, "scorecard")
+    if before is not None:
+        rows = rows.unionByName(before.where(F.col("anchor_date") != F.lit(anchor)))
+    # One small row per anchor, category and territory.
+    stored = publish_stored(spark, base_dir, "scorecard", {"scorecard": rows.coalesce(1)})
+    return stored["scorecard"].where(F.col("anchor_date") == F.lit(anchor))

@@ -8,6 +8,7 @@ import pytest
 
 from grainwise.functions.dates import fiscal_calendar_dim
 from grainwise.operators.definition import model_from_mapping
+from grainwise.sources.stored import read_stored
 from grainwise.plans import expected_sql, sales_jobs
 from grainwise.plans.claims import CALENDAR_END, CALENDAR_START, CLAIMS_MEASURE_NAMES
 from grainwise.sources.tables import table_scan
@@ -97,6 +98,13 @@ def test_scorecard_keeps_other_anchors_and_replaces_its_own(spark, sf_tiny):
     second = sales_jobs.month_end_scorecard(spark, sf_tiny, november).collect()
     again = sales_jobs.month_end_scorecard(spark, sf_tiny, november)
     assert sorted(map(str, again.collect())) == sorted(map(str, second))
-    path = again.inputFiles()[0].split("/anchor_date=")[0]
-    kept = spark.read.parquet(path).where(f"anchor_date = DATE'{october}'")
+    kept = read_stored(spark, sf_tiny, "scorecard").where(f"anchor_date = DATE'{october}'")
     assert kept.count() == len(first) > 0
+
+
+def test_scorecard_rerun_without_rows_leaves_none(spark, sf_tiny, tmp_path, monkeypatch):
+    anchor = dt.date(2025, 9, 30)
+    assert sales_jobs.month_end_scorecard(spark, sf_tiny, anchor).count() > 0
+    monkeypatch.setattr(sales_jobs, "scorecard", lambda *a: nothing)
+    nothing = read_stored(spark, sf_tiny, "scorecard").limit(0)
+    assert sales_jobs.month_end_scorecard(spark, sf_tiny, anchor).count() == 0
