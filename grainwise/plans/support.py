@@ -16,6 +16,7 @@ from grainwise.operators.measures import measure_avg, measure_count, measure_fil
 from grainwise.operators.model import Dimension, MetricModel
 from grainwise.operators.ordering import with_position
 from grainwise.operators.reports import kpi_cards, monthly_series
+from grainwise.operators.similar_sets import similar_sets
 from grainwise.sources.tables import inline_lookup, publish_view, table_scan
 
 SUPPORT_MEASURE_NAMES = ["ticket_count", "avg_resolution_hours", "avg_csat", "open_tickets"]
@@ -242,3 +243,41 @@ def ticket_backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
             F.sum(F.col("created") - F.col("resolved")).over(so_far).alias("open_tickets"),
         )
     )
+
+
+def similar_tickets(spark: SparkSession, base_dir: str, percent: int = 80) -> DataFrame:
+    """How many other tickets use nearly the same words as each ticket, and the first of them.
+
+    Tickets with the same words are compared as one, so a report sent thousands
+    of times costs no more than one sent once.
+    """
+    runs = F.regexp_extract_all("issue_description", F.lit(r"([\p{L}\p{Nd}]+)"))
+    words = F.array_sort(F.array_distinct(F.transform(runs, F.lower)))
+    tickets = (
+        table_scan(spark, base_dir, "support_tickets", ["ticket_id", "issue_description"])
+        .groupBy("ticket_id")
+        .agg(F.min("issue_description").alias("issue_description"))
+        .select("ticket_id", F.coalesce(words, F.array().cast("array<string>")).alias("words"))
+    )
+    sets = (
+        tickets.where(F.size("words") > 0)
+        .groupBy("words")
+        .agg(F.min("ticket_id").alias("first_id"), F.count(F.lit(1)).alias("tickets"))
+    )
+    pairs = similar_sets(sets, "first_id", "words", percent)
+    both = pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    others = (
+        both.join(sets.select(F.col("first_id").alias("b"), F.col("tickets").alias("more")), "b")
+        .groupBy(F.col("a").alias("first_id"))
+        .agg(F.sum("more").alias("more"), F.min("b").alias("other_id"))
+    )
+    found = sets.join(others, "first_id", "left").select(
+        "words",
+        (F.col("tickets") - 1 + F.coalesce("more", F.lit(0))).alias("similar_tickets"),
+        F.least("first_id", "other_id").alias("first_ticket_id"),
+    )
+    return tickets.join(found, "words", "left").select(
+        "ticket_id",
+        F.coalesce("similar_tickets", F.lit(0)).cast("bigint").alias("similar_tickets"),
+        F.coalesce("first_ticket_id", "ticket_id").alias("first_ticket_id"),
+    )
