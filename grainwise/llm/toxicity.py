@@ -294,31 +294,36 @@ def _index(sample: DataFrame, texts: DataFrame, k: int) -> NeighbourVote:
 
     schema = "id bigint, label int, print bigint, words array<string>, counts array<int>"
     marked = sample.select("id", "label", "text", F.xxhash64("text").alias("print"))
-    rows = map_arrow(marked, reduce, schema).toArrow().sort_by("id").combine_chunks()
-    column = {name: _whole(rows[name]) for name in rows.column_names}
-    example = pc.list_parent_indices(column["words"]).to_numpy()
-    coded = pc.list_flatten(column["words"]).dictionary_encode()
-    words, term = coded.dictionary, coded.indices.to_numpy()
-    count = pc.list_flatten(column["counts"]).to_numpy()
-    labels = column["label"].to_numpy().astype(float)
+    rows = map_arrow(marked, reduce, schema).toArrow()
+    # Entries are many, so they are kept in small types and the words are dropped early.
+    ids, labels, prints = (rows[name].to_numpy() for name in ("id", "label", "print"))
+    lengths = pc.list_value_length(rows["words"]).to_numpy()
+    coded = _flat(rows["words"]).dictionary_encode()
+    words = coded.chunk(0).dictionary if coded.num_chunks else pa.array([], pa.string())
+    term = np.concatenate([np.zeros(0, np.int32), *(chunk.indices.to_numpy() for chunk in coded.chunks)])
+    count = _flat(rows["counts"]).to_numpy()
+    del rows, coded
+    order = np.argsort(ids, kind="stable")
+    number = np.empty(len(ids), np.int32)
+    number[order] = np.arange(len(ids))
+    example = np.repeat(number, lengths)
+    ids, labels, prints = ids[order], labels[order].astype(float), prints[order]
 
     # A text that was copied often says no more about its words than one.
     once = np.zeros(len(labels), bool)
-    once[np.unique(column["print"].to_numpy(), return_index=True)[1]] = True
-    single = once[example]
-    total = np.bincount(term[single], minlength=len(words))
-    toxic = np.bincount(term[single], labels[example[single]], minlength=len(words))
+    once[np.unique(prints, return_index=True)[1]] = True
+    total = np.bincount(term[once[example]], minlength=len(words))
+    toxic = np.bincount(term[(once & (labels == 1))[example]], minlength=len(words))
     telling = np.append(telling_terms(toxic, total), False)
 
     frequencies, n = document_frequencies(texts, words)
     idf = np.log((n + 1) / (np.append(frequencies, 1) + 1)) + 1
-    ids = column["id"].to_numpy()
     index = ExampleIndex(example, term, count, len(ids), idf)
     return NeighbourVote(index, words, ids, labels, telling, k)
 
 
-def _whole(column: pa.ChunkedArray) -> pa.Array:
-    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+def _flat(lists: pa.ChunkedArray) -> pa.ChunkedArray:
+    return pa.chunked_array([pc.list_flatten(x) for x in lists.chunks], lists.type.value_type)
 
 
 def _calibrate(sample: DataFrame, shared: Broadcast) -> np.ndarray:
