@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,13 @@ from grainwise.llm.models import bounded_sample
 from grainwise.llm.storage import chunked, map_arrow
 from grainwise.sources.tables import table_scan
 
+# A tag ends before the next "<" outside quotes; one that does not is text. The
+# scan thus never goes over the rest of a page again and again.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+)>"
+    r"|<[!?/][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -40,12 +43,19 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold article text.
 OUTSIDE = frozenset("aside button footer form head nav select".split())
-#: Whole names in class, id or role of something other than the article.
+#: Words in class, id or role that name something other than the article.
 OTHER_PARTS = frozenset(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies footer "
     "menu nav navigation newsletter notice pagination popup promo related share sharing sidebar "
     "social sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name, as in ``comment-list``, without changing it.
+BESIDE = frozenset(
+    "area bar block body bottom box button buttons container content feed form group header holder "
+    "icons inner item items left link links list panel post posts reader readers right row section "
+    "site slot stories thread top unit user users wrap wrapper".split()
+)
+_PARTS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 ARTICLE = frozenset(("article", "main"))
 #: Elements that are not judged by their names.
 UNNAMED = ARTICLE | {"html", "body"}
@@ -84,6 +94,17 @@ class Weights:
     default: float = 1.0
 
 
+@lru_cache(10_000)
+def names_other_part(name: str) -> bool:
+    """Whether a class, id or role names something other than the article.
+
+    ``user-comments`` does; ``no-ads`` and ``social-effects`` have a word that
+    makes them something else.
+    """
+    parts = {part.lower() for part in _PARTS.findall(name)}
+    return not OTHER_PARTS.isdisjoint(parts) and parts <= OTHER_PARTS | BESIDE
+
+
 def runs(page: str) -> list[Run]:
     """Split a page into texts and tags, each with the blocks it stands in.
 
@@ -91,6 +112,7 @@ def runs(page: str) -> list[Run]:
     so a wrapper's class never hides the article.
     """
     stack = [Element("")]
+    opened: Counter[str] = Counter()
     elements = stack[:]
     found: list[tuple[Element, str, bool]] = []
     seen: set[str] = set()
@@ -102,22 +124,25 @@ def runs(page: str) -> list[Run]:
         tag = (match["tag"] or "").lower()
         found.append((stack[-1], "", tag not in INLINE and bool(tag or match["raw"])))
         if match["close"]:
-            at = next((i for i in reversed(range(len(stack))) if stack[i].tag == tag), None)
-            if at is not None:
-                del stack[at:]
+            while opened[tag]:
+                opened[stack[-1].tag] -= 1
+                if stack.pop().tag == tag:
+                    break
         elif tag and tag not in INLINE and tag not in EMPTY:
             while tag == "p" and stack[-1].tag == "p":  # a paragraph ends the one before it
                 stack.pop()
+                opened[tag] -= 1
             if tag in ARTICLE and tag not in seen:
                 seen.add(tag)
                 for around in stack:
                     around.named = False
-            names = " ".join(map("".join, _NAMED.findall(match["attributes"]))).lower().split()
+            names = " ".join(map("".join, _NAMED.findall(match["attributes"]))).split()
             # Numbers in a name tell pages apart, not kinds of blocks.
-            kind = f"{tag}.{re.sub('[0-9]+', '', names[0])}" if names else tag
+            kind = f"{tag}.{re.sub('[0-9]+', '', names[0].lower())}" if names else tag
             inside = stack[-1].inside or tag in ARTICLE
             outside = tag in OUTSIDE or (tag == "header" and not inside)
-            named = tag not in UNNAMED and not OTHER_PARTS.isdisjoint(names)
+            named = tag not in UNNAMED and any(map(names_other_part, names))
+            opened[tag] += 1
             stack.append(Element(tag, kind, inside, outside, named, stack[-1]))
             elements.append(stack[-1])
     if last < len(page):
@@ -147,7 +172,7 @@ def main_text(page: str | None, weights: Weights) -> str:
     return " ".join(html.unescape("".join(chosen)).split())
 
 
-def learn_weights(pages: DataFrame, max_pages: int = 2_000, max_kinds: int = 5_000) -> Weights:
+def learn_weights(pages: DataFrame, max_pages: int = 2_000) -> Weights:
     """Weigh kinds of blocks by how their words divide on both sides of article elements.
 
     ``pages`` has ``id`` and ``html``; at most ``max_pages`` that hold such an
@@ -174,8 +199,6 @@ def learn_weights(pages: DataFrame, max_pages: int = 2_000, max_kinds: int = 5_0
         map_arrow(sample, count, "kind string, outside bigint, inside bigint")
         .groupBy("kind")
         .agg(F.sum("outside").alias("outside"), F.sum("inside").alias("inside"))
-        .orderBy(F.desc(F.col("outside") + F.col("inside")), "kind")
-        .limit(max_kinds)
         .collect()
     )
     odds = {row["kind"]: math.log((row["inside"] + 1) / (row["outside"] + 1)) for row in counts}

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from grainwise.llm.chat import chat_trees, escape, parse, read_conversations, unescape
-from grainwise.llm.html_text import extract_text
+from grainwise.llm.html_text import Weights, extract_text, main_text
 from grainwise.llm.topk import top_inner_products
 from grainwise.llm.vectors import near_vectors
 
@@ -123,3 +125,20 @@ def test_names_of_wrappers_do_not_hide_the_article(spark):
     table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     found = {r.page_id: r.text for r in extract_text(table).collect()}
     assert found == {0: story, 1: story, 2: story, 3: f"{story} {effects}", 4: story}
+
+
+def test_unclosed_tags_are_read_once():
+    # Made up: pages whose tags never end.
+    for broken in ("<a ", "<div>", "</b ", "<a \"", "<p '", "<!x ", "<div></i>", "<a b=\"<a \" "):
+        page = "<article><p>Some first words here.</p></article>" + broken * (1_000_000 // len(broken))
+        start = time.process_time()
+        assert main_text(page, Weights()).startswith("Some first words here.")
+        assert time.process_time() - start < 5
+
+
+def test_compound_names_mark_other_parts():
+    for name in ("comment-list", "user-comments", "ad-banner", "related-posts", "cookie-banner", "commentList"):
+        page = f"<article><p>The story itself.</p><div class='x {name}'>Not part of it at all.</div></article>"
+        assert main_text(page, Weights()) == "The story itself."
+    for name in ("has-sidebar", "no-ads", "social-effects", "adept"):
+        assert main_text(f"<div><section id={name}>The story itself.</section></div>", Weights()) == "The story itself."
