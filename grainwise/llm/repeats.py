@@ -35,6 +35,7 @@ from grainwise.sources.tables import table_scan
 
 ROWS = 2  # counters per window
 BLOCK_BITS = 20  # cells per row of the sketch table, as a power of two
+TOGETHER = 1_000_000  # bytes of text whose windows are held at a time
 FLUSH = 4_000_000  # windows counted before a task emits its sketch so far
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd multipliers of the two window hashes
 
@@ -137,7 +138,7 @@ def repeat_sketch(texts: DataFrame, size: int, bits: int) -> Sketch:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held: list[np.ndarray] = []
-        for batch in chunked(batches, "text"):
+        for batch in chunked(batches, "text", TOGETHER):
             held += _cells(Windows(batch.column("text").to_pylist(), size).low, bits)
             if sum(map(len, held)) >= ROWS * FLUSH:
                 yield emit(held)
@@ -211,7 +212,7 @@ def remove_repeats(
     sketch = spark.sparkContext.broadcast(repeat_sketch(docs.select(text), size, sketch_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in chunked(batches, "text"):
+        for batch in chunked(batches, "text", TOGETHER):
             windows = Windows(batch.column("text").to_pylist(), size)
             found = sketch.value.repeats(windows.low)
             keys = batch.column("key").to_numpy(zero_copy_only=False)
@@ -222,7 +223,7 @@ def remove_repeats(
             }
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in chunked(batches, "text"):
+        for batch in chunked(batches, "text", TOGETHER):
             texts = batch.column("text").to_pylist()
             windows = Windows(texts, size)
             found = sketch.value.repeats(windows.low)
