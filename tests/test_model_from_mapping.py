@@ -11,6 +11,7 @@ from grainwise.operators.definition import model_from_mapping
 from grainwise.sources.stored import read_stored
 from grainwise.plans import expected_sql, sales_jobs
 from grainwise.plans.claims import CALENDAR_END, CALENDAR_START, CLAIMS_MEASURE_NAMES
+from grainwise.plans.retail import load_retail, price_orders, sales_star
 from grainwise.sources.tables import table_scan
 from tests.sqlcheck import compare
 
@@ -85,13 +86,60 @@ def test_synonyms_and_formats_are_kept(spark, sf_tiny):
     assert model.measure("total_billed").format == "$2c"
 
 
-def test_other_expressions_are_refused(spark, sf_tiny):
-    wrong = CLAIMS | {"measures": [{"name": "m", "expr": "billed_amount + 1"}]}
+@pytest.mark.parametrize("expr", ["billed_amount + 1", "SUM(billed_amount) / paid_amount", "1 + 1"])
+def test_other_expressions_are_refused(spark, expr):
+    wrong = CLAIMS | {"measures": [{"name": "m", "expr": expr}]}
     tables = dict.fromkeys(("claims", "patients", "procedures", "calendar"), spark.range(1))
     with pytest.raises(ValueError, match="neither an aggregate"):
         model_from_mapping(wrong, tables)
 
 
+SALES_MEASURES = {
+    "Total Revenue": "SUM(revenue)",
+    "Total Profit": "SUM(profit)",
+    "Total Cost": "SUM(cost)",
+    "Order Count": "COUNT(1)",
+    "Avg Order Value": "SUM(revenue) / NULLIF(COUNT(1), 0)",
+    "Profit Margin": "SUM(profit) / NULLIF(SUM(revenue), 0)",
+    "Revenue Completed": "SUM(revenue) FILTER (WHERE order_status = 'Completed')",
+    "Total Quantity": "SUM(quantity)",
+}
+
+
+@pytest.mark.parametrize("job", [sales_jobs.sales_metrics, sales_jobs.sales_metrics_full])
+def test_ratios_of_aggregates_give_the_sales_metrics(spark, sf_small, job):
+    retail, built = load_retail(spark, sf_small), job(spark, sf_small)
+    bare = job is sales_jobs.sales_metrics
+    sales = price_orders(retail.orders, retail.products) if bare else sales_star(retail)
+    columns = {name: name.lower().replace(" ", "_") for name in SALES_MEASURES}
+    wanted = [(column, name) for name, column in columns.items() if column in built.columns]
+    groups = [c for c in built.columns if c not in columns.values()]
+    definition = {
+        "source": "sales",
+        "dimensions": [{"name": c, "expr": c} for c in groups],
+        "measures": [{"name": n, "expr": e} for n, e in SALES_MEASURES.items()],
+    }
+    model = model_from_mapping(definition, {"sales": sales})
+    compare(model.query(groups, wanted), sf_small, expected_sql(job.__name__))
+
+
+def test_brackets_and_words_inside_texts_do_not_end_an_aggregate(spark):
+    rows = spark.createDataFrame([("a)", 2), ("sum(", 3), ("a)", 5)], "kind string, n int")
+    measures = {
+        "share": "100 * SUM(n) FILTER (WHERE kind IN ('a)')) / SUM(coalesce(n, 0))",
+        "kinds": "COUNT(DISTINCT kind) + MEASURE(`all rows`) - COUNT(*)",
+        "all rows": "count(*)",
+        "none": "SUM(n) / COUNT(1) FILTER (WHERE kind = 'sum')",
+    }
+    definition = {
+        "source": "rows",
+        "dimensions": [],
+        "measures": [{"name": n, "expr": e} for n, e in measures.items()],
+    }
+    result = model_from_mapping(definition, {"rows": rows}).query([], list(measures))
+    assert tuple(result.first()) == (70.0, 2.0, 3, None)
+
+
 def test_scorecard_keeps_other_anchors_and_replaces_its_own(spark, sf_tiny):
     october, november = dt.date(2025, 10, 31), dt.date(2025, 11, 18)
     first = sales_jobs.month_end_scorecard(spark, sf_tiny, october).collect()
