@@ -1,10 +1,10 @@
 """Quality scores by co-training a text classifier and a metadata classifier.
 
-Both views start from the labelled sample. In every round each view labels the
+Both views start from the labelled sample. In every round each view labels all
 unlabelled documents it is sure of, and the other view learns from them. The
 labelled rows that neither view learned from calibrate and combine the two.
-Models are fitted on the driver from a bounded sample; scoring is one pass over
-all documents without a shuffle.
+Tasks only send the sums that a step of the fit needs, whose size does not depend
+on the number of documents; scoring is one pass over all documents without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,12 +16,20 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grainwise.llm.models import bounded_sample, fit_logistic, logit, probability
-from grainwise.llm.storage import chunked, map_arrow
+from grainwise.llm.models import (
+    bounded_sample,
+    fit_logistic,
+    logit,
+    newton_step,
+    probability,
+    slopes,
+)
+from grainwise.llm.storage import chunked, map_arrow, stored
 from grainwise.sources.tables import table_scan
 
 #: Each ASCII symbol counts on its own; letters, digits and other bytes count as groups.
@@ -33,6 +41,7 @@ _GROUPS = [
     *[[b] for b in range(9, 127) if not chr(b).isalnum() and (b < 14 or b > 31)],
 ]
 BUCKETS = 32  # hashed values per metadata column
+VIEWS = ("text", "metadata")
 
 
 def text_features(text: bytes | None) -> np.ndarray:
@@ -72,30 +81,68 @@ class CoTrained:
 
 
 def co_train(
-    text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = 3, sure: float = 0.97
+    measured: DataFrame, widths: Sequence[int], max_labelled: int, rounds: int, sure: float
 ) -> CoTrained:
-    """Fit both views; ``labels`` is 1, 0 or, for an unlabelled row, NaN.
+    """Fit both views on the features of all documents.
 
-    Every third labelled row is kept for the combination.
+    ``measured`` has ``label`` (1, 0 or NULL), ``text`` and ``metadata``. Every
+    third labelled row is kept for the combination.
     """
-    known = np.nonzero(~np.isnan(labels))[0]
-    held, learned = known[::3], np.delete(known, np.s_[::3])
-    views = [text, metadata]
-    targets = [np.full(len(labels), np.nan), np.full(len(labels), np.nan)]
-    for target in targets:
-        target[learned] = labels[learned]
-    free = np.nonzero(np.isnan(labels))[0]
-    weights = []
+    order = (F.xxhash64("text", "metadata"), "label")
+    # One labelled id may stand in any number of rows.
+    known = measured.where("label IS NOT NULL").orderBy(*order).limit(max_labelled).toArrow()
+    labels = known.column("label").to_numpy()
+    views = _views(known, widths)
+    learned = np.arange(len(labels)) % 3 > 0
+    weights = [fit_logistic(view[learned], labels[learned]) for view in views]
+    free = measured.where("label IS NULL").select("text", "metadata")
     for _ in range(rounds):
-        weights = []
-        for view, target in zip(views, targets):
-            rows = np.nonzero(~np.isnan(target))[0]
-            weights.append(fit_logistic(view[rows], target[rows]))
-        for view, fitted, other in zip(views, weights, targets[::-1]):
-            p = probability(logit(view[free], fitted))
-            other[free] = np.where(p >= sure, 1, np.where(p <= 1 - sure, 0, np.nan))
+        taught = _exchange(free, widths, weights, sure)
+        for i, (count, slope, curve) in enumerate(taught):
+            own = slopes(views[i][learned], labels[learned], weights[i])
+            # However many they are, pseudo-labels weigh as much as the labelled rows.
+            share = learned.sum() / max(count, 1)
+            stepped, _ = newton_step(weights[i], own[0] + share * slope, own[1] + share * curve)
+            # Tasks finish in any order, which changes the last digits of their sums.
+            weights[i] = stepped.round(9)
     both = np.column_stack([logit(view, fitted) for view, fitted in zip(views, weights)])
-    return CoTrained(*weights, fit_logistic(both[held], labels[held]))
+    return CoTrained(*weights, fit_logistic(both[~learned], labels[~learned]))
+
+
+def _views(rows: pa.RecordBatch | pa.Table, widths: Sequence[int]) -> list[np.ndarray]:
+    """Feature matrices of both views."""
+    values = [pc.list_flatten(rows.column(name)) for name in VIEWS]
+    return [np.asarray(v, float).reshape(-1, width) for v, width in zip(values, widths)]
+
+
+def _exchange(
+    free: DataFrame, widths: Sequence[int], weights: list[np.ndarray], sure: float
+) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """What each view learns from the documents that the other is sure of.
+
+    Per view: their number, and the first and second derivatives of its loss.
+    """
+    sizes = [1 + len(w) + len(w) ** 2 for w in weights]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        sums = [np.zeros(size) for size in sizes]
+        for batch in batches:
+            views = _views(batch, widths)
+            guesses = [probability(logit(view, w)) for view, w in zip(views, weights)]
+            for total, view, w, p in zip(sums, views, weights, guesses[::-1]):
+                told = (p >= sure) | (p <= 1 - sure)
+                slope, curve = slopes(view[told], p[told] >= 0.5, w)
+                total += np.concatenate([[told.sum()], slope, curve.ravel()])
+        yield {"cell": np.arange(sum(sizes)), "value": np.concatenate(sums)}
+
+    cells = map_arrow(free, learn, "cell int, value double").groupBy("cell").agg(F.sum("value"))
+    found = cells.toArrow()
+    values = np.zeros(sum(sizes))
+    values[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    parts = np.split(values, [sizes[0]])
+    return [
+        (v[0], v[1 : len(w) + 1], v[len(w) + 1 :].reshape(len(w), -1)) for v, w in zip(parts, weights)
+    ]
 
 
 def quality_scores(
@@ -107,14 +154,18 @@ def quality_scores(
     metadata_cols: Sequence[str] = ("lang", "source"),
     label_col: str = "quality",
     carry: Sequence[str] | None = None,
-    max_sample: int = 10_000,
+    max_labelled: int = 10_000,
+    rounds: int = 3,
+    sure: float = 0.97,
 ) -> DataFrame:
     """Score the quality of every document between 0 and 1.
 
     ``labels`` has ``id_col`` and ``label_col`` (1 good, 0 bad; other values
-    are ignored). The models learn from at most ``max_sample`` labelled and as
-    many unlabelled documents. Returns, per row of ``docs``, the struct ``row``
-    of its columns (or of those in ``carry``), ``score``, ``text_score``,
+    are ignored; a document with both counts as bad). At most ``max_labelled`` labels
+    are used; all other documents are unlabelled ones, and in each of the ``rounds``
+    every one of them that a view scores ``sure`` or more, for either label, teaches
+    the other view. Returns, per row of ``docs``, the struct ``row`` of its columns
+    (or of those in ``carry``), ``score``, ``text_score``,
     ``metadata_score`` and ``kept``, true from a score of one half on. NULL
     texts count as empty and NULL metadata as a value of its own. Without
     labels every score is one half and all documents are kept.
@@ -144,23 +195,13 @@ def quality_scores(
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")
     )
-    free = docs.select(F.col(id_col).alias("id")).join(known, "id", "left_anti")
-    chosen = bounded_sample(known, "id", max_sample).unionByName(
-        bounded_sample(free, "id", max_sample).withColumn("label", F.lit(None).cast("double"))
-    )
-    # At most 2 * max_sample ids and labels are broadcast.
-    sample = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id")).select("label", *inputs)
-    measured = map_arrow(
-        sample, measure, "label double, text array<double>, metadata array<double>"
-    ).toArrow()
-    width = (len(text_features(b"")), len(metadata_features(0, *metadata_cols)))
-    model = co_train(
-        *[
-            np.array(measured.column(c).to_pylist(), float).reshape(-1, n)
-            for c, n in zip(("text", "metadata"), width)
-        ],
-        np.array(measured.column("label").to_pylist(), float),
-    )
+    # At most max_labelled ids and labels are broadcast.
+    chosen = bounded_sample(known, "id", max_labelled).groupBy("id").agg(F.min("label").alias("label"))
+    inputs_by_id = docs.select(F.col(id_col).alias("id"), *inputs)
+    labelled = inputs_by_id.join(F.broadcast(chosen), "id", "left").drop("id")
+    measured = map_arrow(labelled, measure, "label double, text array<float>, metadata array<float>")
+    widths = (len(text_features(b"")), len(metadata_features(0, *metadata_cols)))
+    model = co_train(stored(measured, "quality-features"), widths, max_labelled, rounds, sure)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in chunked(batches, "text"):

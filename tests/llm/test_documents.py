@@ -195,3 +195,23 @@ def test_empty_tables(spark):
         pack_documents(docs), toxicity_scores(docs, labels), quality_scores(docs, labels),
     ):
         assert result.count() == 0
+
+
+def test_every_unlabelled_document_teaches_the_other_view(spark):
+    # Made-up texts: shouted ones are bad. Only unlabelled documents come from the two new
+    # sources, so what the metadata view knows about those was taught by the text view.
+    def row(i, source):
+        text = invent(3000 + i, 30)
+        return (i, text.upper() + "!!!" if i % 2 else text, "en", source, 200, i, "x")
+
+    rows = [row(i, "ab"[i % 2]) for i in range(90)] + [row(i, "cd"[i % 2]) for i in range(90, 12_000)]
+    clashing = spark.createDataFrame(rows, f"{DOCS}, id int, label string").repartition(4)
+    labels = spark.createDataFrame(
+        [(i, 1 - i % 2, 7) for i in range(90)] + [(4, 1, 7)], "doc_id bigint, quality int, id int"
+    )
+    found = quality_scores(clashing, labels).collect()
+    assert len(found) == len(rows) and found[0].row.label == "x"
+    assert all(r.kept == (r.row.doc_id % 2 == 0) for r in found)
+    new = [r for r in found if r.row.source in "cd"]
+    assert min(r.metadata_score for r in new if r.row.source == "c") > 0.9
+    assert max(r.metadata_score for r in new if r.row.source == "d") < 0.1
