@@ -47,12 +47,11 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 class TreeWriter:
     """Turns sorted conversations into tree nodes, one tree after another.
 
-    A tree that would grow beyond ``max_tokens`` is continued by a new one, which
-    repeats the turns that the next conversation needs.
+    Only the turns of the latest conversation are held, so a tree may grow to any size.
     """
 
-    def __init__(self, token_ids: TokenIds, first_tree: int, max_tokens: int):
-        self.token_ids, self.max_tokens = token_ids, max_tokens
+    def __init__(self, token_ids: TokenIds, first_tree: int):
+        self.token_ids = token_ids
         self.tree, self.size, self.nodes = first_tree - 1, 0, 0
         self.path: list[tuple[tuple[str, str], dict]] = []
         self.rows: list[dict] = []
@@ -63,8 +62,8 @@ class TreeWriter:
             if known != turn:
                 break
             shared += 1
-        if not shared or (shared < len(turns) and self.size >= self.max_tokens):
-            self.tree, self.size, self.nodes, shared = self.tree + 1, 0, 0, 0
+        if not shared:
+            self.tree, self.size, self.nodes = self.tree + 1, 0, 0
         del self.path[shared:]
         for role, text in turns[shared:]:
             self.path.append(((role, text), self.node(role, text)))
@@ -106,7 +105,6 @@ def chat_trees(
     role_col: str = "role",
     text_col: str = "text",
     tokenizer: str | None = None,
-    max_tokens: int = 65_536,
 ) -> tuple[DataFrame, DataFrame]:
     """Format conversations and merge those that begin alike.
 
@@ -119,8 +117,8 @@ def chat_trees(
     ``members`` names the last node of every conversation.
 
     Turns follow the turn number; rows that share one all stay, in the order of
-    role and text. NULL roles and texts count as empty. Rows without a
-    conversation id are one conversation of their own.
+    role and text. NULL roles and texts count as empty. Every row without a
+    conversation id is a conversation of its own.
     """
     path = tokenizer or default_tokenizer()
     turn = F.struct(
@@ -128,9 +126,12 @@ def chat_trees(
         F.coalesce(F.col(role_col), F.lit("")).alias("role"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
+    said = turns.select(F.col(conv_col).cast("bigint").alias("conv_id"), turn.alias("said"))
+    known = said.where("conv_id IS NOT NULL").groupBy("conv_id")
+    single = said.where("conv_id IS NULL").select("conv_id", F.array("said").alias("turns"))
     ordered = (
-        turns.groupBy(F.col(conv_col).cast("bigint").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        known.agg(F.sort_array(F.collect_list("said")).alias("turns"))
+        .unionByName(single)
         .withColumn("order", F.transform("turns", lambda t: F.xxhash64(t.role, t.text)))
         .repartitionByRange("order", "conv_id")
         .sortWithinPartitions("order", "conv_id")
@@ -138,7 +139,7 @@ def chat_trees(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        writer = TreeWriter(TokenIds(path), TaskContext.get().partitionId() << 40, max_tokens)
+        writer = TreeWriter(TokenIds(path), TaskContext.get().partitionId() << 40)
         names = [field.split()[0] for field in re.split(r", (?=\w+ )", TREE)]
         for batch in batches:
             for conv_id, roles, texts in zip(*(c.to_pylist() for c in batch.columns)):
