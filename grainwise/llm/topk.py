@@ -2,11 +2,12 @@
 
 Every component is a term, and its value in each vector is that vector's
 posting. For a query, a term's bound is the largest product it can add in a
-shard of vectors. Terms with small bounds, which together cannot lift the rest
-over the score to beat, are non-essential: scores are accumulated over the
-essential terms for all vectors, then the others are probed, largest bound
-first, only for vectors that can still compete. Shards are searched on their own
-and their best rows merged.
+shard of vectors. The terms of smallest bounds that together stay below the score
+to beat are non-essential: scores are accumulated over the essential terms for
+all vectors, then the others are probed, largest bound first, only for vectors
+that can still compete. Each shard starts with its longest vectors, whose scores
+give the first score to beat. Shards are searched on their own and their best rows
+merged.
 """
 
 from __future__ import annotations
@@ -22,50 +23,76 @@ from grainwise.llm.storage import map_arrow, stored
 from grainwise.sources.tables import table_scan
 
 SHARD = 8_192  # vectors in one packed row
+FIRST = 256  # vectors of a shard that are scored in full
+PROBE = 8  # non-essential terms probed at a time
 EXACT = 2**53  # whole numbers below this are exact as doubles
 
 
 class Shard:
-    """Vectors of one length as one posting array per component."""
+    """Vectors of one length as one posting array per component.
+
+    ``read`` counts the postings that queries have read.
+    """
 
     def __init__(self, ids: np.ndarray, values: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, postings = ids[order], values[order].T
-        self.largest, self.smallest = postings.max(axis=1), postings.min(axis=1)
+        length = np.square(values.astype(np.float64)).sum(axis=1)
+        order = np.lexsort((ids, -length))
+        self.ids, self.postings = ids[order], np.ascontiguousarray(values[order].T)
+        self.largest, self.smallest = self.postings.max(axis=1), self.postings.min(axis=1)
         # Products of doubles are several times faster than those of integers.
-        self.reach = float(np.abs(postings.astype(np.float64)).max(initial=0))
-        self.postings = np.ascontiguousarray(postings)
+        self.doubles = self.postings.astype(np.float64)
+        self.reach = float(np.abs(self.doubles).max(initial=0))
+        self.read = 0
 
     def top(self, own: int, query: np.ndarray, k: int, to_beat: float) -> tuple[np.ndarray, ...]:
         """Ids and scores of the best ``k`` other vectors that reach ``to_beat``.
 
-        Equal scores go to the smaller id.
+        Equal scores go to the smaller id; an id that repeats counts once, with its
+        best score.
         """
         exact = self.reach * float(np.abs(query.astype(np.float64)).sum()) < EXACT
-        kind = np.float64 if exact else object
-        bounds = np.maximum(query.astype(kind) * self.largest, query.astype(kind) * self.smallest)
-        order = np.argsort(bounds, kind="stable")[::-1]
-        # What the terms from each place on can still add.
-        rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)
-        alive = np.nonzero(self.ids != own)[0]
-        scores = np.zeros(len(alive), kind)
-        step, at = max(1, len(order) // 4), 0
-        while at < len(order) and len(alive):
-            terms = order[at : at + step]
-            scores = scores + query[terms].astype(kind) @ self.postings[np.ix_(terms, alive)]
-            at += step
-            left = rest[min(at, len(order))]
-            if len(scores) > k and at < len(order):
-                # The worst case of the k best so far raises the score to beat.
-                least = sum(self._least(query[t].astype(kind), t) for t in order[at:])
-                to_beat = max(to_beat, np.partition(scores, -k)[-k] + least)
-            competitive = scores + left >= to_beat
+        postings = self.doubles if exact else self.postings
+        query = query.astype(np.float64 if exact else object)
+        first = np.nonzero(self.ids[:FIRST] != own)[0]
+        first_scores = self._add(query, postings, slice(None), slice(0, FIRST))[first]
+        found = _best(self.ids[first], first_scores, k)
+        if len(found) == k:
+            to_beat = max(to_beat, first_scores[found[-1]])
+
+        bounds = np.maximum(query * self.largest, query * self.smallest)
+        terms = np.argsort(bounds, kind="stable")
+        # What the terms up to each place can add together.
+        sums = np.append(0, np.cumsum(bounds[terms]))
+        left = int(np.argmax(np.append(sums[1:] >= to_beat, True)))
+        scores = self._add(query, postings, terms[left:], slice(FIRST, None))
+        alive = FIRST + np.arange(len(scores))
+        competitive = (self.ids[alive] != own) & (scores + sums[left] >= to_beat)
+        alive, scores = alive[competitive], scores[competitive]
+        while left and len(alive):
+            probed = terms[max(left - PROBE, 0) : left]
+            scores = scores + self._add(query, postings, probed, alive)
+            left -= len(probed)
+            competitive = scores + sums[left] >= to_beat
             alive, scores = alive[competitive], scores[competitive]
-        best = np.lexsort((self.ids[alive], -scores))[:k]
-        return self.ids[alive[best]], scores[best].astype(np.int64)
 
-    def _least(self, weight: float, term: int) -> float:
-        return min(weight * self.largest[term], weight * self.smallest[term])
+        every = np.append(first, alive)
+        scores = np.append(first_scores, scores)
+        best = _best(self.ids[every], scores, k)
+        best = best[scores[best] >= to_beat]
+        return self.ids[every[best]], scores[best].astype(np.int64)
+
+    def _add(self, query, postings, terms, vectors) -> np.ndarray:
+        """What some terms add to the scores of some vectors."""
+        chosen = postings[terms][:, vectors]
+        self.read += chosen.size
+        return query[terms] @ chosen
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` best scores of different ids, best first."""
+    order = np.lexsort((ids, -scores))
+    _, seen = np.unique(ids[order], return_index=True)
+    return order[np.sort(seen)[:k]]
 
 
 def top_inner_products(
@@ -80,7 +107,8 @@ def top_inner_products(
 
     Components become ``floor(scale * x)``; scores are exact. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller
-    id, and a query meets every row but those with its own id. Vectors that are
+    id, and a query meets every row but those with its own id. Rows that share an id
+    count as one, with the best score of any of them. Vectors that are
     NULL or empty, hold NULL or non-finite components or lack an id take no part,
     and vectors of different lengths do not meet. Queries and candidates meet in
     packed blocks of thousands of rows, so the number of block pairs, not of rows,
@@ -140,7 +168,9 @@ def top_inner_products(
     )
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (
-        found.withColumn("rank", F.row_number().over(best))
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grainwise.llm.chat import chat_trees, escape, parse, read_conversations, unescape
 from grainwise.llm.html_text import Weights, extract_text, main_text
-from grainwise.llm.topk import top_inner_products
+from grainwise.llm.topk import Shard, top_inner_products
 from grainwise.llm.vectors import near_vectors
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
@@ -64,6 +64,42 @@ def test_top_products_equal_brute_force(spark, rows):
     assert {tuple(r) for r in found} == want
 
 
+def test_repeated_ids_take_one_rank(spark):
+    rows = [(0, [1.0, 1.0], 0), (1, [2.0, 2.0], 0), (1, [3.0, 3.0], 0), (1, [3.0, 3.0], 0), (2, [1.0, 0.0], 0)]
+    df = spark.createDataFrame(rows + [(0, [-1.0, 0.0], 0)], VECTORS).repartition(2)
+    found = top_inner_products(df, F.col("vec_id") == 0, scale=1, k=2).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 1, 6), (0, 2, 2, 1)}
+
+
+@pytest.mark.parametrize("size", [1, 2**40])
+def test_terms_that_cannot_matter_are_skipped(size):
+    pick = np.random.default_rng(11)
+    values = pick.integers(-9, 10, (5_000, 32)) * np.where(np.arange(32) < 4, 40, 1)
+    ids = pick.permutation(5_000)
+    shard = Shard(ids, values * size)
+    query = values[17]
+    scores = values @ query
+    others = np.nonzero(ids != ids[17])[0]
+    want = others[np.lexsort((ids[others], -scores[others]))[:10]]
+    for to_beat in (-np.inf, scores[want[-1]] * size):
+        shard.read = 0
+        found, best = shard.top(ids[17], query, 10, to_beat)
+        assert found.tolist() == ids[want].tolist()
+        assert best.tolist() == [int(x) * size for x in scores[want]]
+        assert shard.read < 0.5 * values.size
+
+
+def test_empty_tables(spark):
+    vectors = spark.createDataFrame([], VECTORS)
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    for result in (
+        near_vectors(vectors), top_inner_products(vectors, F.col("vec_id") == 0),
+        extract_text(pages), read_conversations(*chat_trees(turns)),
+    ):
+        assert result.count() == 0
+
+
 def test_article_without_its_surroundings(spark):
     # Made-up pages.
     article = "<h1>Title &amp; more</h1><p>First <b>bo</b>ld line<br>goes on.<p>Second &lt;line&gt;\n here."
@@ -104,6 +140,23 @@ def test_conversations_read_back_and_shared_turns_stand_once(spark):
         assert n.position == sum(size for _, size in spans[:-1])
 
 
+def test_a_shared_beginning_stands_once_however_long_its_tree(spark):
+    # Made-up chats; the last rows lack a conversation id.
+    long = " ".join(f"word{i}" for i in range(2_000))
+    rows = [(c, t, r, x) for c in range(120) for t, r, x in ((0, "system", "be kind"), (1, "user", f"{c} {long}"))]
+    rows += [(None, t, "user", x) for t, x in enumerate("abb")]
+    df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    nodes, members = chat_trees(df)
+    kept = nodes.where("text LIKE '%be kind%'").select("tree_id").collect()
+    assert len(kept) == len({n.tree_id >> 40 for n in kept})
+    assert nodes.agg(F.max("start")).first()[0] > 65_536
+    found = read_conversations(nodes, members).collect()
+    assert sorted(parse(r.text)[0][1] for r in found if r.conv_id is None) == ["a", "b", "b"]
+    assert {r.conv_id: parse(r.text)[1][1] for r in found if r.conv_id is not None} == {
+        c: f"{c} {long}" for c in range(120)
+    }
+
+
 @pytest.mark.parametrize("text", ["<|", "|>", "<|>", "<\\|", "|\\\\>", "<<||>>", "\\", ""])
 def test_escaping_is_reversible(text):
     assert unescape(escape(text)) == text
