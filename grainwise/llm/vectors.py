@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from grainwise.llm.components import connected_components
 from grainwise.llm.storage import map_arrow, stored
@@ -56,15 +57,20 @@ class Tables:
         self.shifts = random.uniform(0, WIDTH, tables * projections)
         self.mixers = random.integers(1, 1 << 62, projections) * 2 + 1
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """Bucket of every vector in every table, one row per vector."""
-        steps = np.floor((units @ self.directions + self.shifts) / WIDTH).astype(np.int64)
-        return (steps.reshape(len(units), *self.shape) * self.mixers).sum(axis=2)
+    def buckets(self, units: np.ndarray, tables: int | None = None) -> np.ndarray:
+        """Bucket of every vector in the first tables, or in all; one row per vector."""
+        tables = self.shape[0] if tables is None else tables
+        used = slice(tables * self.shape[1])
+        steps = np.floor((units @ self.directions[:, used] + self.shifts[used]) / WIDTH)
+        steps = steps.astype(np.int64).reshape(len(units), tables, self.shape[1])
+        return (steps * self.mixers).sum(axis=2)
 
 
-def _matrix(cells: pa.Array) -> np.ndarray:
-    """Rows of equally long double vectors from their bytes."""
-    return np.frombuffer(b"".join(cells.to_pylist()), np.float64).reshape(len(cells), -1)
+def _units(matrix: np.ndarray) -> np.ndarray:
+    """Vectors of length one in double precision, also from very long or short ones."""
+    matrix = matrix.astype(np.float64)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple]:
@@ -104,16 +110,22 @@ def near_vectors(
     ``component_id`` (smallest id reachable by links) and ``kept``, true where
     both ids agree. Vectors that are NULL, zero or empty, or that hold NULL or
     non-finite components, link with nothing, and vectors link only with others
-    of their length. Ids should be unique; rows without one are left out.
+    of their length. Of rows that share an id only the first usable vector, in the
+    order of components, is compared; all get its result. Rows without an id are
+    left out.
     """
     ids = F.col(id_col).cast("bigint").alias("vec_id")
     every = vectors.where(F.col(id_col).isNotNull()).select(ids)
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
+    # Vectors travel in the precision they came in, and are made unit vectors in the tasks.
+    single = vectors.schema[vector_col].dataType == ArrayType(FloatType())
+    kind, element = (np.float32, "float") if single else (np.float64, "double")
     clean = (
-        vectors.select(ids, F.col(vector_col).cast("array<double>").alias("v"))
+        vectors.select(ids, F.col(vector_col).cast(f"array<{element}>").alias("v"))
         .where(F.col("vec_id").isNotNull() & (F.size("v") > 0))
         .where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-        .where(length > 0)
+        .where(F.exists("v", lambda x: x != 0))
+        .groupBy("vec_id")
+        .agg(F.min("v").alias("v"))
     )
     projections, tables = table_sizes(clean.count(), cosine, recall)
 
@@ -124,19 +136,17 @@ def near_vectors(
             for size in np.unique(lengths).tolist():
                 part = batch.filter(pa.array(lengths == size))
                 matrix = part.column("v").flatten().to_numpy().reshape(-1, size)
-                matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-                units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
                 index = known.setdefault(size, Tables(size, projections, tables))
                 yield {
                     "vec_id": part.column("vec_id"),
-                    "size": np.full(len(units), size),
-                    "unit": [row.tobytes() for row in units],
-                    "buckets": list(index.buckets(units)),
+                    "size": np.full(len(matrix), size),
+                    "vector": [row.tobytes() for row in matrix],
+                    "buckets": list(index.buckets(_units(matrix))),
                 }
 
-    schema = "vec_id bigint, size bigint, unit binary, buckets array<bigint>"
-    units = stored(map_arrow(clean, hashed, schema), "unit-vectors")
-    placed = units.select(
+    schema = "vec_id bigint, size bigint, vector binary, buckets array<bigint>"
+    hashes = stored(map_arrow(clean, hashed, schema), "hashed-vectors")
+    placed = hashes.select(
         "vec_id", "size", F.posexplode("buckets").alias("table", "bucket")
     )
     shared = (
@@ -149,19 +159,19 @@ def near_vectors(
     # A vector of part p meets those of part q in the cell (p, q), p <= q.
     part = F.pmod(F.xxhash64("vec_id"), "parts").cast("int")
     cells = (
-        units.select("vec_id", "size", "unit", F.posexplode("buckets").alias("table", "bucket"))
+        hashes.select("vec_id", "size", "vector", F.posexplode("buckets").alias("table", "bucket"))
         .join(shared, ["size", "table", "bucket"])
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("cell", F.struct(F.least("part", "other"), F.greatest("part", "other")))
         .withColumn("alone", F.col("part") == F.col("other"))
-        .select("size", "table", "bucket", "cell", "alone", "part", "vec_id", "unit")
+        .select("size", "table", "bucket", "cell", "alone", "part", "vec_id", "vector")
     )
     group = ["size", "table", "bucket", "cell"]
     sorted_cells = (
         cells.repartition(*group)
         .sortWithinPartitions(*group, "part")
-        .select("size", "table", "alone", "part", "vec_id", "unit", F.xxhash64(*group).alias("group"))
+        .select("size", "table", "alone", "part", "vec_id", "vector", F.xxhash64(*group).alias("group"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -185,7 +195,8 @@ def near_vectors(
         rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
         size, table = rows.column("size")[0].as_py(), rows.column("table")[0].as_py()
         parts, ids = rows.column("part").to_numpy(), rows.column("vec_id").to_numpy()
-        matrix = _matrix(rows.column("unit"))
+        matrix = np.frombuffer(b"".join(rows.column("vector").to_pylist()), kind)
+        matrix = _units(matrix.reshape(len(ids), -1))
         index = known.setdefault(size, Tables(size, projections, tables))
         cut = int(np.searchsorted(parts, parts[0], "right"))
         alone = rows.column("alone")[0].as_py()
@@ -195,9 +206,12 @@ def near_vectors(
             linked &= ~np.tri(cut, dtype=bool)
         if table and linked.any():
             # A pair counts in the first table that brings it together.
-            buckets = index.buckets(matrix)[:, :table]
-            for left, right in zip(buckets[a].T, buckets[b].T):
-                linked &= left[:, None] != right
+            sides = linked.any(axis=1).nonzero()[0], linked.any(axis=0).nonzero()[0]
+            fresh = linked[np.ix_(*sides)]
+            earlier = [index.buckets(matrix[x][hit], table) for x, hit in zip((a, b), sides)]
+            for left, right in zip(*(buckets.T for buckets in earlier)):
+                fresh &= left[:, None] != right
+            linked[np.ix_(*sides)] = fresh
         counts = np.zeros(len(ids), np.int64)
         counts[a] += linked.sum(axis=1)
         counts[b] += linked.sum(axis=0)

@@ -46,6 +46,15 @@ def test_links_equal_all_pairs(spark, rows):
     assert all(found[i].n_links == 0 and found[i].kept for i in found if i >= 1000)
 
 
+@pytest.mark.parametrize("element", ["float", "double"])
+def test_links_of_repeated_ids_and_extreme_lengths(spark, element):
+    tiny, huge = ([x * scale for x in (3.0, 4.0, 0.5)] for scale in (1e-30, 1e30))
+    rows = [(1, tiny), (2, huge), (2, huge), (2, None), (3, [4.0, -3.0, 0.0]), (3, [4.0, -3.0, 0.0])]
+    df = spark.createDataFrame(rows, f"vec_id bigint, embedding array<{element}>")
+    found = sorted(map(tuple, near_vectors(df).collect()))
+    assert found == [(1, 1, 1, True), *[(2, 1, 1, False)] * 3, *[(3, 0, 3, True)] * 2]
+
+
 def test_top_products_equal_brute_force(spark, rows):
     ids, vectors = _matrix(rows)
     values = np.floor(vectors * 1024).astype(np.int64)
