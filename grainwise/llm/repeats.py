@@ -245,7 +245,8 @@ def remove_repeats(
                 out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
             yield out
 
-    key = F.xxhash64(F.col(id_col).cast("string"))
+    # Ids may be missing or repeated, so the text tells such rows apart.
+    key = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col))
     alone = (
         map_arrow(docs.select(key.alias("key"), text), suspects, "low bigint, high int, key bigint")
         .groupBy("low", "high")

@@ -46,6 +46,24 @@ def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
     assert Counter((r.doc_id, r.text) for r in cut_repeats(spark, kept, "").collect()) == expected
 
 
+def test_a_column_named_like_the_row_key_keeps_its_values(spark):
+    rows = [(i, invent(950 + i, 60), "en", "s", 9, 100 - i) for i in range(5)]
+    docs = spark.createDataFrame([*rows, rows[2]], f"{DOCS}, row_key int")
+    assert sorted(map(tuple, drop_near_copies(spark, docs, "").collect())) == rows
+
+
+def test_repeats_without_ids_or_under_one_id(spark):
+    # Made-up texts of unlike words; two hold the same passage.
+    shared = invent(970, 40)
+    texts = [invent(960 + i, 60) for i in range(4)]
+    texts += [f"{texts[0][:50]} {shared}", f"{shared} {texts[1][:50]}"]
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id bigint, text string")
+        found = remove_repeats(docs.repartition(3), sketch_bits=20).collect()
+        want = [*texts[:4], texts[0][:50].strip(), texts[1][:50].strip()]
+        assert Counter(" ".join(r.text.split()) for r in found) == Counter(want)
+
+
 def _groups(links: list[tuple[int, int]], nodes: set[int]) -> dict[int, int]:
     low = {n: n for n in nodes}
     changed = True
