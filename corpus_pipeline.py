@@ -37,18 +37,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are told apart by a key of their own, as ids may be missing or repeated.
     """
-    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
-    groups = simhash_groups(keyed, id_col="row_key").select(
-        F.col("doc_id").alias("row_key"), "component_id"
-    )
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
+    groups = simhash_groups(keyed, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", key)
     kept = (
-        keyed.select("doc_id", "row_key")
-        .join(groups, "row_key")
+        keyed.select("doc_id", key)
+        .join(groups, key)
         .groupBy("component_id")
-        .agg(F.min_by("row_key", rank).alias("row_key"))
+        .agg(F.min_by(key, rank).alias(key))
     )
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    return keyed.join(kept, key, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
