@@ -73,6 +73,12 @@ def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of every run of equal values."""
+    edges = [0, *(np.nonzero(values[1:] != values[:-1])[0] + 1).tolist(), len(values)]
+    return list(zip(edges, edges[1:])) if len(values) else []
+
+
 def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple]:
     """Few links that connect the same vectors as all links of a matrix do."""
     rows, columns = linked.any(axis=1).nonzero()[0], linked.any(axis=0).nonzero()[0]
@@ -136,12 +142,13 @@ def near_vectors(
             for size in np.unique(lengths).tolist():
                 part = batch.filter(pa.array(lengths == size))
                 matrix = part.column("v").flatten().to_numpy().reshape(-1, size)
-                index = known.setdefault(size, Tables(size, projections, tables))
+                if size not in known:
+                    known[size] = Tables(size, projections, tables)
                 yield {
                     "vec_id": part.column("vec_id"),
                     "size": np.full(len(matrix), size),
                     "vector": [row.tobytes() for row in matrix],
-                    "buckets": list(index.buckets(_units(matrix))),
+                    "buckets": list(known[size].buckets(_units(matrix))),
                 }
 
     schema = "vec_id bigint, size bigint, vector binary, buckets array<bigint>"
@@ -176,38 +183,43 @@ def near_vectors(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         known: dict[int, Tables] = {}
-        held: list[pa.RecordBatch] = []
+        held: list[list[np.ndarray]] = []
         for batch in batches:
-            groups = batch.column("group").to_numpy()
-            ends = np.append(np.nonzero(np.diff(groups))[0] + 1, len(groups)).tolist()
-            start = 0
-            for end in ends:
-                piece = batch.slice(start, end - start)
-                if held and held[0].column("group")[0] != piece.column("group")[0]:
-                    yield links(held, known)
-                    held = []
-                held.append(piece)
-                start = end
+            # Most groups are small, so vectors are unpacked for a whole batch at once.
+            names = ("group", "size", "table", "alone", "part", "vec_id")
+            columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
+            groups, sizes = columns[:2]
+            for first, last in _runs(sizes):
+                cells = batch.column("vector").slice(first, last - first).to_pylist()
+                vectors = np.frombuffer(b"".join(cells), kind).reshape(len(cells), -1)
+                units = _units(vectors)
+                for start, end in _runs(groups[first:last]):
+                    piece = [c[first + start : first + end] for c in columns] + [units[start:end]]
+                    if held and held[0][0][0] != piece[0][0]:
+                        yield from links(held, known)
+                        held = []
+                    held.append(piece)
         if held:
-            yield links(held, known)
-
-    def links(held: list[pa.RecordBatch], known: dict[int, Tables]) -> dict:
-        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        size, table = rows.column("size")[0].as_py(), rows.column("table")[0].as_py()
-        parts, ids = rows.column("part").to_numpy(), rows.column("vec_id").to_numpy()
-        matrix = np.frombuffer(b"".join(rows.column("vector").to_pylist()), kind)
-        matrix = _units(matrix.reshape(len(ids), -1))
-        index = known.setdefault(size, Tables(size, projections, tables))
+            yield from links(held, known)
+
+    def links(held: list[list[np.ndarray]], known: dict[int, Tables]) -> Iterator[dict]:
+        whole = held[0] if len(held) == 1 else [np.concatenate(c) for c in zip(*held)]
+        _, sizes, numbers, alones, parts, ids, matrix = whole
+        size, table, alone = int(sizes[0]), int(numbers[0]), bool(alones[0])
         cut = int(np.searchsorted(parts, parts[0], "right"))
-        alone = rows.column("alone")[0].as_py()
         a, b = (slice(0, cut), slice(0, cut)) if alone else (slice(0, cut), slice(cut, None))
         linked = matrix[a] @ matrix[b].T >= cosine
         if alone:
             linked &= ~np.tri(cut, dtype=bool)
-        if table and linked.any():
+        if not linked.any():
+            return
+        if table:
             # A pair counts in the first table that brings it together.
             sides = linked.any(axis=1).nonzero()[0], linked.any(axis=0).nonzero()[0]
             fresh = linked[np.ix_(*sides)]
+            if size not in known:
+                known[size] = Tables(size, projections, tables)
+            index = known[size]
             earlier = [index.buckets(matrix[x][hit], table) for x, hit in zip((a, b), sides)]
             for left, right in zip(*(buckets.T for buckets in earlier)):
                 fresh &= left[:, None] != right
@@ -217,7 +229,7 @@ def near_vectors(
         counts[b] += linked.sum(axis=0)
         hit = np.nonzero(counts)[0]
         pairs = _spanning_links(linked, ids[a], ids[b])
-        return {
+        yield {
             "vec_id": [*ids[hit], *(x for x, _ in pairs)],
             "n": [*counts[hit], *[0] * len(pairs)],
             "other": [*[None] * len(hit), *(x for _, x in pairs)],
