@@ -261,6 +261,7 @@ class MetricModel:
         metadata: bool = True,
         grouping: str | None = None,
         level_column: str | None = None,
+        small_groups: bool = False,
     ) -> DataFrame:
         """Measures at the grain of ``dimensions``.
 
@@ -274,6 +275,9 @@ class MetricModel:
         each measure is evaluated from the rows at the subtotal's own grain.
         ``level_column`` then names a ``grouping_id()`` column that tells a
         subtotal from a NULL dimension value.
+
+        ``small_groups`` says that the grain is so fine that most groups hold few
+        rows. The result is the same, but several distinct counts need less shuffling.
         """
         groups = [self._resolve_group(g) for g in dimensions]
         outs = [self._resolve_measure(m) for m in measures]
@@ -352,7 +356,11 @@ class MetricModel:
             aggs.append(F.grouping_id().cast("int").alias(level_column))
         distinct = [m for m in base if m.distinct]
         if grouping is None and len(distinct) >= 2 and all(m.agg == "count" for m in distinct):
-            result = _staged_aggregate(rows, key_groups, group_cols, base, inputs, filters, aggs)
+            private = sorted({*inputs.values(), *filters.values()})
+            keyed = rows.select(*group_cols, *private)
+            names = [n for n, _ in key_groups]
+            aggregate = _aggregate_small_groups if small_groups and names else _aggregate_by_key
+            result = aggregate(keyed, names, base, inputs, filters, aggs)
         elif not aggs:
             result = rows.select(*group_cols).distinct()
         elif not group_cols:
@@ -490,10 +498,9 @@ class MetricModel:
             raise ValueError(f"lookups with repeated keys: {[r.join_name for r in bad]}")
 
 
-def _staged_aggregate(
+def _aggregate_by_key(
     rows: DataFrame,
-    groups: list[tuple[str, str | None]],
-    group_cols: list[Column],
+    names: list[str],
     base: list[Measure],
     inputs: dict[str, str],
     filters: dict[str, str],
@@ -501,19 +508,57 @@ def _staged_aggregate(
 ) -> DataFrame:
     """Aggregate several exact distinct counts without one row copy per count.
 
-    Spark evaluates k distinct aggregates by copying every row k times before
-    the shuffle. Here distinct counts over the same column share one copy:
-    each row is copied once per distinct column (a "branch"), stage one groups
-    by (grain, branch, key) and records, per key, whether any of its rows
-    matched each measure's filter, and stage two counts keys per grain.
-    Additive measures ride along in the first branch as partial aggregates,
-    so they cost nothing extra. Results and types equal the one-stage plan.
+    Distinct counts over the same column share one pass: it groups by (grain,
+    key), keeps in one number which measures' filters any row of the key passed,
+    and counts keys per grain. Additive measures have a pass of their own, as
+    their sums would otherwise be held once per key. A task so holds little more
+    than the keys it reads. The passes meet in one row per grain. Results and
+    types equal the one-stage plan.
+    """
+    result_types = {f.name: f.dataType for f in rows.groupBy(*names).agg(*plain_aggs).schema}
+    distinct = [m for m in base if m.distinct]
+    plain = [agg for m, agg in zip(base, plain_aggs) if not m.distinct]
+    passes = [rows.groupBy(*names).agg(*plain)] if plain else []
+    for key in dict.fromkeys(inputs[m.input] for m in distinct):
+        counted = [m for m in distinct if inputs[m.input] == key]
+        tests = list(dict.fromkeys(filters[m.where] for m in counted if m.where))
+        passed = sum((F.when(F.col(t), 1 << i).otherwise(0) for i, t in enumerate(tests)), F.lit(0))
+        keys = rows.select(*names, key, passed.cast("bigint").alias("__passed")).groupBy(*names, key)
+        keys = keys.agg(F.bit_or("__passed").alias("__passed")) if tests else keys.agg(F.lit(0).alias("__passed"))
+        counts = []
+        for m in counted:
+            count = F.count(key)
+            if m.where:
+                bit = F.col("__passed").bitwiseAND(1 << tests.index(filters[m.where])) != 0
+                count = F.count(F.when(bit, F.col(key)))
+            counts.append(count.alias(m.name))
+        passes.append(keys.groupBy(*names).agg(*counts))
+    together = passes[0]
+    for more in passes[1:]:
+        together = together.unionByName(more, allowMissingColumns=True)
+    # Each measure comes from one pass, so its only value is the greatest.
+    return together.groupBy(*names).agg(
+        *[F.max(m.name).cast(result_types[m.name]).alias(m.name) for m in base]
+    )
+
+
+def _aggregate_small_groups(
+    rows: DataFrame,
+    names: list[str],
+    base: list[Measure],
+    inputs: dict[str, str],
+    filters: dict[str, str],
+    plain_aggs: list[Column],
+) -> DataFrame:
+    """Like ``_aggregate_by_key``, for so fine a grain that most groups hold few rows.
+
+    Combining rows before the shuffle is then of no use, so every row is sent
+    once, to the task that has its group, and all measures are made there: rows
+    are copied once per distinct column (a "branch"), grouped by (grain, branch,
+    key) with each key's filters, and keys are counted per grain. A large group
+    is spilled like any other, but has only one task.
     """
-    names = [n for n, _ in groups]
-    result_types = {
-        f.name: f.dataType
-        for f in (rows.groupBy(*group_cols) if group_cols else rows.groupBy()).agg(*plain_aggs).schema
-    }
+    result_types = {f.name: f.dataType for f in rows.groupBy(*names).agg(*plain_aggs).schema}
     distinct = [m for m in base if m.distinct]
     plain = [m for m in base if not m.distinct]
     key_order: list[str] = []
@@ -523,8 +568,9 @@ def _staged_aggregate(
     key_order.sort(key=lambda k: -sum(1 for m in distinct if inputs[m.input] == k))
     branch_of = {k: i for i, k in enumerate(key_order)}
 
-    private = sorted({*inputs.values(), *filters.values()})
-    pre = rows.select(*group_cols, *private)
+    # Rows are far larger in memory than in shuffle files, by which Spark would merge partitions.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pre = rows.repartition(tasks, *names)
     if len(key_order) > 1:
         pre = pre.withColumn("__b", F.explode(F.array(*[F.lit(i) for i in range(len(key_order))])))
     else:
@@ -563,7 +609,7 @@ def _staged_aggregate(
     per_key = pre.groupBy(*names, "__b", *keys).agg(*stage1) if stage1 else (
         pre.select(*names, "__b", *keys).distinct()
     )
-    return per_key.groupBy(*names).agg(*stage2) if names else per_key.agg(*stage2)
+    return per_key.groupBy(*names).agg(*stage2)
 
 
 def _sort_col(spec: str | tuple[str, str]) -> Column:

@@ -343,3 +343,30 @@ def test_staged_plan_carries_averages_minimums_and_maximums(spark):
         assert g.avg_qty == (pytest.approx(sum(qty) / len(qty)) if qty else None)
         assert g.low == (min(amounts) if amounts else None)
         assert g.high == (max(done) if done else None)
+
+
+def _orders_model(fact):
+    return MetricModel(
+        source=fact,
+        dimensions=[Dimension("region", "region"), Dimension("status", "status")],
+        measures=[
+            measure_sum("revenue", "amount"),
+            measure_distinct("customers", "cust"),
+            measure_filtered_distinct("done_orders", "order_id", "status = 'Done'"),
+            measure_filtered_distinct("big_orders", "order_id", "qty > 2"),
+        ],
+    )
+
+
+def _aggregates_by_key(df, key):
+    """Lines of the optimized plan that group by ``key``."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    lines = [line for line in plan.splitlines() if "Aggregate [" in line]
+    return [line for line in lines if key in line.split("Aggregate [")[1].split("]")[0]]
+
+
+def test_sums_are_not_held_once_per_counted_key(spark):
+    m = _orders_model(spark.createDataFrame(ROWS, FACT))
+    by_region = m.query(["region"], ["revenue", "customers", "done_orders", "big_orders"])
+    keyed = _aggregates_by_key(by_region, "__in")
+    assert len(keyed) == 2 and not any("sum(" in line for line in keyed)
