@@ -333,7 +333,7 @@ SUMMARY_MEASURES = [
 
 def claims_summary(model: MetricModel) -> DataFrame:
     """Fixed-grain summary with plain columns, for tools that cannot ask for measures."""
-    return model.query(SUMMARY_DIMENSIONS, SUMMARY_MEASURES)
+    return model.query(SUMMARY_DIMENSIONS, SUMMARY_MEASURES, small_groups=True)
 
 
 def latest_claim_versions(claims: DataFrame) -> DataFrame:

@@ -370,3 +370,11 @@ def test_sums_are_not_held_once_per_counted_key(spark):
     by_region = m.query(["region"], ["revenue", "customers", "done_orders", "big_orders"])
     keyed = _aggregates_by_key(by_region, "__in")
     assert len(keyed) == 2 and not any("sum(" in line for line in keyed)
+
+
+def test_small_groups_give_the_same_rows_in_one_shuffle(spark):
+    m = _orders_model(spark.createDataFrame(ROWS * 2, FACT))
+    dims, measures = ["region", "status"], ["revenue", "customers", "done_orders", "big_orders"]
+    small = m.query(dims, measures, small_groups=True)
+    assert small._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(str, small.collect())) == sorted(map(str, m.query(dims, measures).collect()))
