@@ -72,6 +72,7 @@ def materialize_summary(
     measures: Sequence,
     base_dir: str,
     name: str,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Store a model query as the current version of ``name``, and return it read back.
 
@@ -79,7 +80,7 @@ def materialize_summary(
     Parquet schema, so a later roll-up can still refuse parts that do not
     add up.
     """
-    summary = model.query(dims, measures)
+    summary = model.query(dims, measures, small_groups=small_groups)
     return publish_stored(summary.sparkSession, base_dir, name, {name: summary})[name]
 
 

@@ -269,7 +269,9 @@ def claims_summary_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def claims_summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the claims summary as the current ``claims_summary`` and return it read back."""
     m = claims_model(load_claims(spark, base_dir), groups=EXEMPT)
-    return materialize_summary(m, SUMMARY_DIMENSIONS, SUMMARY_MEASURES, base_dir, "claims_summary")
+    return materialize_summary(
+        m, SUMMARY_DIMENSIONS, SUMMARY_MEASURES, base_dir, "claims_summary", small_groups=True
+    )
 
 
 def masked_claim_detail(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -495,7 +497,7 @@ def summary_rollup_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment and denial rates per facility region from the summary's additive parts."""
     m = claims_model(load_claims(spark, base_dir), groups=EXEMPT)
     parts = ["total_billed", "total_paid", "claim_count", "denied_claims"]
-    summary = m.query(SUMMARY_DIMENSIONS, parts)
+    summary = m.query(SUMMARY_DIMENSIONS, parts, small_groups=True)
     return rollup_ratio(
         summary,
         ["facility_region"],

@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from grainwise.operators.grouping import materialize_summary
 from grainwise.operators.ordering import with_position
 from grainwise.operators.periods import variance_metrics
 from grainwise.plans import claims_jobs, sales_jobs
@@ -112,3 +113,10 @@ def test_trends_read_the_facts_once(spark, sf_tiny):
 def test_slicer_year_reaches_the_scan(spark, sf_tiny, capsys):
     sales_jobs.sales_slicer_filter(spark, sf_tiny).explain("formatted")
     assert "GreaterThanOrEqual(order_date,2024-01-01)" in capsys.readouterr().out
+
+
+def test_a_stored_fine_summary_equals_the_query(spark, sf_tiny):
+    m = claims_model(load_claims(spark, sf_tiny))
+    dims, measures = ["claim_month", "specialty"], ["total_billed", "claim_count", "unique_patients"]
+    stored = materialize_summary(m, dims, measures, sf_tiny, "fine_summary", small_groups=True)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, m.query(dims, measures).collect()))
