@@ -378,3 +378,10 @@ def test_small_groups_give_the_same_rows_in_one_shuffle(spark):
     small = m.query(dims, measures, small_groups=True)
     assert small._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(map(str, small.collect())) == sorted(map(str, m.query(dims, measures).collect()))
+
+
+def test_a_grand_total_holds_no_sums_per_counted_key(spark):
+    m = _orders_model(spark.createDataFrame(ROWS, FACT))
+    total = m.query([], ["revenue", "customers", "done_orders", "big_orders"])
+    assert not any("sum(" in line for line in _aggregates_by_key(total, "__in"))
+    assert total.first().customers == len({row[1] for row in ROWS if row[1] is not None})
