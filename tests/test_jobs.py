@@ -459,3 +459,9 @@ def test_key_check_job_fails_on_a_repeated_patient_key(spark, sf_tiny):
         assert key_uniqueness_check(spark, sf_tiny).count() == len(KEY_CHECKS)
     finally:
         shutil.rmtree(base)
+
+
+def test_the_long_metric_table_keeps_no_sums_per_claim(spark, sf_tiny):
+    plan = claims_jobs.metric_table_long(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    keyed = [line for line in plan.splitlines() if "bit_or(" in line]
+    assert keyed and not any("sum(" in line for line in keyed)
