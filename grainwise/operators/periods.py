@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -292,17 +293,17 @@ def date_role_metrics(
 ) -> DataFrame:
     """The same aggregates by period of several date roles.
 
-    ``roles`` maps a role label to its date column. Rows are unpivoted to
-    (role, date) before one aggregation; a NULL date leaves the row out of
-    that role only.
+    ``roles`` maps a role label to its date column. Each role is aggregated for
+    itself, so a task that counts distinct keys holds those of one role only. A
+    NULL date leaves the row out of that role only.
     """
-    stacked = ", ".join(f"'{r}', `{c}`" for r, c in roles.items())
-    exploded = df.select(
-        *df.columns, F.expr(f"stack({len(roles)}, {stacked}) AS ({role_name}, __role_date)")
-    ).filter(F.col("__role_date").isNotNull())
-    return exploded.groupBy(
-        F.col(role_name), F.trunc(F.col("__role_date"), grain).alias(period_name)
-    ).agg(*[c.alias(n) for n, c in aggs.items()])
+    parts = [
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.lit(role).alias(role_name), F.trunc(F.col(column), grain).alias(period_name))
+        .agg(*[c.alias(n) for n, c in aggs.items()])
+        for role, column in roles.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def metric_table(

@@ -465,3 +465,8 @@ def test_the_long_metric_table_keeps_no_sums_per_claim(spark, sf_tiny):
     plan = claims_jobs.metric_table_long(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
     keyed = [line for line in plan.splitlines() if "bit_or(" in line]
     assert keyed and not any("sum(" in line for line in keyed)
+
+
+def test_date_roles_do_not_copy_rows_per_role(spark, sf_tiny):
+    plan = claims_jobs.claims_by_date_role(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Expand" not in plan
