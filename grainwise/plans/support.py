@@ -264,12 +264,8 @@ def similar_tickets(spark: SparkSession, base_dir: str, percent: int = 80) -> Da
         .groupBy("words")
         .agg(F.min("ticket_id").alias("first_id"), F.count(F.lit(1)).alias("tickets"))
     )
-    pairs = similar_sets(sets, "first_id", "words", percent)
-    both = pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-    others = (
-        both.join(sets.select(F.col("first_id").alias("b"), F.col("tickets").alias("more")), "b")
-        .groupBy(F.col("a").alias("first_id"))
-        .agg(F.sum("more").alias("more"), F.min("b").alias("other_id"))
+    others = similar_sets(sets, "first_id", "words", percent, weight="tickets").select(
+        F.col("key").alias("first_id"), "more", F.col("other").alias("other_id")
     )
     found = sets.join(others, "first_id", "left").select(
         "words",

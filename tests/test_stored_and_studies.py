@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grainwise.operators import similar_sets as similar_sets_module
 from grainwise.operators.changes import changed_parts, compare_rows, part_checks
 from grainwise.operators.disclosure import release_levels
 from grainwise.operators.similar_sets import similar_sets
@@ -224,6 +225,23 @@ def test_similar_sets_equal_all_pairs(spark):
     assert got == {(i, j) for i, j in pairs if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])} != set()
 
 
+def test_totals_of_similar_sets_equal_all_pairs_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets_module, "BLOCK", 7)
+    monkeypatch.setattr(similar_sets_module, "CELLS", 120)
+    pick = np.random.default_rng(8)
+    sets = list({frozenset(pick.choice(30, pick.integers(20, 31), replace=False).tolist()) for _ in range(120)})
+    rows = [(i, [f"w{x}" for x in s], i % 5 + 1) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "id bigint, words array<string>, n int")
+    near = {
+        i: [j for j, t in enumerate(sets) if i != j and 5 * len(s & t) >= 4 * len(s | t)]
+        for i, s in enumerate(sets)
+    }
+    got = {r.key: (r.more, r.other) for r in similar_sets(table, "id", "words", 80, weight="n").collect()}
+    assert got == {i: (sum(j % 5 + 1 for j in js), min(js)) for i, js in near.items() if js} != {}
+    pairs = [tuple(sorted(r)) for r in similar_sets(table, "id", "words", 80).collect()]
+    assert sorted(pairs) == sorted((i, j) for i, js in near.items() for j in js if i < j)
+
+
 def test_resubmissions_after_a_restart_with_late_rows(spark, tmp_path):
     start, hour = dt.datetime(2025, 1, 1, tzinfo=dt.UTC), dt.timedelta(hours=1)
     rows = [(i, 1, start + 24 * i * hour, "Denied") for i in range(300)]
