@@ -96,8 +96,15 @@ def load_claims_until(spark: SparkSession, base_dir: str, load_date: dt.date) ->
     else:
         before |= {name: claims.limit(0) for name in ("claims_loaded", "conflicts")}
 
-    ids = new.select("claim_id").distinct()
-    held = {name: before[name].join(ids, "claim_id", "left_semi").select(*claims.columns) for name in
+    # Most new rows are of new claims. The few stored claims that have new rows are
+    # found by their ids and noted, so that Spark knows how few they are and need not
+    # shuffle the whole stored table to pick them.
+    stored_ids = before["claims_loaded"].select("claim_id").union(before["conflicts"].select("claim_id"))
+    touched = write_table(
+        stored_ids.join(new.select("claim_id"), "claim_id", "left_semi").distinct(),
+        version_path(spark, base_dir, "claims_touched"),
+    )
+    held = {name: before[name].join(touched, "claim_id", "left_semi").select(*claims.columns) for name in
             ("claims_loaded", "conflicts")}
     judged = write_table(
         judge_claims(
@@ -109,17 +116,25 @@ def load_claims_until(spark: SparkSession, base_dir: str, load_date: dt.date) ->
     )
 
     def merged(name: str, outcome: str) -> DataFrame:
-        untouched = before[name].join(ids, "claim_id", "left_anti").select(*claims.columns)
+        untouched = before[name].join(touched, "claim_id", "left_anti").select(*claims.columns)
         return untouched.unionByName(judged.where(F.col("outcome") == outcome).select(*claims.columns))
 
     now = judged.where("outcome = 'current'")
-    changes = compare_rows(held["claims_loaded"], now, "claim_id", claims.columns)
     billed = F.coalesce("new.billed_amount", F.lit(0)) - F.coalesce("old.billed_amount", F.lit(0))
+    again = now.join(touched, "claim_id", "left_semi")
+    first = now.join(touched, "claim_id", "left_anti").select(
+        F.lit("added").alias("change"), F.col("billed_amount").alias("billed")
+    )
+    changes = (
+        compare_rows(held["claims_loaded"], again, "claim_id", claims.columns)
+        .select("change", billed.alias("billed"))
+        .unionByName(first)
+    )
     added, updated, removed = (
         F.count_if(F.col("change") == kind).alias(f"{kind}_claims") for kind in ("added", "changed", "removed")
     )
     log = (
-        changes.agg(added, updated, removed, F.coalesce(F.sum(billed), F.lit(0)).alias("billed"))
+        changes.agg(added, updated, removed, F.coalesce(F.sum("billed"), F.lit(0)).alias("billed"))
         .crossJoin(new.agg(F.count(F.lit(1)).alias("received_rows")))
         .select(
             F.lit(load_date).alias("load_date"),

@@ -84,19 +84,35 @@ def test_swapped_closes_swap_the_changes(spark, sf_tiny):
 
 
 def test_loads_in_steps_equal_one_load_and_repeat_without_effect(spark, sf_tiny, tmp_path):
-    copy = str(tmp_path / "tables")
+    # Loads are kept per source folder, so these have folders of their own.
+    source, copy = str(tmp_path / "steps"), str(tmp_path / "tables")
+    shutil.copytree(sf_tiny, source)
     shutil.copytree(sf_tiny, copy)
     steps = [dt.date(2023, 6, 30), dt.date(2025, 1, 31), dt.date(2026, 12, 31)]
-    log = claims_loads.claims_incremental_load(spark, sf_tiny, steps).orderBy("load_date").collect()
-    versions = len(old_versions(spark, sf_tiny, "claims_loaded"))
-    assert claims_loads.claims_incremental_load(spark, sf_tiny, steps).orderBy("load_date").collect() == log
-    assert len(old_versions(spark, sf_tiny, "claims_loaded")) == versions
+    log = claims_loads.claims_incremental_load(spark, source, steps).orderBy("load_date").collect()
+    versions = len(old_versions(spark, source, "claims_loaded"))
+    assert claims_loads.claims_incremental_load(spark, source, steps).orderBy("load_date").collect() == log
+    assert len(old_versions(spark, source, "claims_loaded")) == versions
     claims_loads.claims_incremental_load(spark, copy, steps[-1:])
-    stepwise, once = (read_stored(spark, d, "claims_loaded") for d in (sf_tiny, copy))
+    stepwise, once = (read_stored(spark, d, "claims_loaded") for d in (source, copy))
     assert stepwise.exceptAll(once).isEmpty() and once.exceptAll(stepwise).isEmpty()
     assert log[-1].current_claims == once.count() > log[0].current_claims
     with pytest.raises(ValueError, match="before the last load"):
-        claims_loads.claims_incremental_load(spark, sf_tiny, [dt.date(2024, 1, 1)])
+        claims_loads.claims_incremental_load(spark, source, [dt.date(2024, 1, 1)])
+
+
+def test_a_load_does_not_shuffle_the_stored_claims(spark, sf_tiny, tmp_path, monkeypatch):
+    source = str(tmp_path / "tables")
+    shutil.copytree(sf_tiny, source)
+    claims_loads.claims_incremental_load(spark, source, [dt.date(2025, 6, 30)])
+    plans = []
+
+    def publish(spark, base_dir, name, tables):
+        plans.append(tables["claims_loaded"]._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(claims_loads, "publish_stored", publish)
+    claims_loads.load_claims_until(spark, source, dt.date(2026, 12, 31))
+    assert "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0]
 
 
 def test_patient_reach_is_within_three_percent_and_rolls_up_from_the_summary(spark, sf_small):
