@@ -359,7 +359,11 @@ class MetricModel:
             private = sorted({*inputs.values(), *filters.values()})
             keyed = rows.select(*group_cols, *private)
             names = [n for n, _ in key_groups]
-            aggregate = _aggregate_small_groups if small_groups and names else _aggregate_by_key
+            if small_groups and names:
+                keyed = keyed.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *names)
+            # Passes of their own would each join the lookups that the grain reads.
+            one_pass = small_groups or self._needed_joins([d.expr for d in dims])
+            aggregate = _aggregate_in_one_pass if one_pass else _aggregate_by_key
             result = aggregate(keyed, names, base, inputs, filters, aggs)
         elif not aggs:
             result = rows.select(*group_cols).distinct()
@@ -542,7 +546,7 @@ def _aggregate_by_key(
     )
 
 
-def _aggregate_small_groups(
+def _aggregate_in_one_pass(
     rows: DataFrame,
     names: list[str],
     base: list[Measure],
@@ -550,13 +554,11 @@ def _aggregate_small_groups(
     filters: dict[str, str],
     plain_aggs: list[Column],
 ) -> DataFrame:
-    """Like ``_aggregate_by_key``, for so fine a grain that most groups hold few rows.
+    """Like ``_aggregate_by_key``, reading the rows once.
 
-    Combining rows before the shuffle is then of no use, so every row is sent
-    once, to the task that has its group, and all measures are made there: rows
-    are copied once per distinct column (a "branch"), grouped by (grain, branch,
-    key) with each key's filters, and keys are counted per grain. A large group
-    is spilled like any other, but has only one task.
+    Rows are copied once per distinct column (a "branch"), grouped by (grain,
+    branch, key) with each key's filters, and keys are counted per grain. Rows
+    that already lie together by grain are not shuffled again.
     """
     result_types = {f.name: f.dataType for f in rows.groupBy(*names).agg(*plain_aggs).schema}
     distinct = [m for m in base if m.distinct]
@@ -568,9 +570,7 @@ def _aggregate_small_groups(
     key_order.sort(key=lambda k: -sum(1 for m in distinct if inputs[m.input] == k))
     branch_of = {k: i for i, k in enumerate(key_order)}
 
-    # Rows are far larger in memory than in shuffle files, by which Spark would merge partitions.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pre = rows.repartition(tasks, *names)
+    pre = rows
     if len(key_order) > 1:
         pre = pre.withColumn("__b", F.explode(F.array(*[F.lit(i) for i in range(len(key_order))])))
     else:
